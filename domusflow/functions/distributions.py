@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 _SPECIAL = "org.apache.commons.math3.special."
@@ -137,7 +138,7 @@ def student_t_quantile(p: float, dof: float) -> float:
     return q if p > 0.5 else -q
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _t_quantile_udf(p: pd.Series, dof: pd.Series) -> pd.Series:
     cache: dict = {}
     out = []
