@@ -12,10 +12,8 @@ beta function; it runs once per aggregated row, never per data row.
 from __future__ import annotations
 
 import math
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +21,6 @@ from pyspark.sql.functions import pandas_udf
 
 _SPECIAL = "org.apache.commons.math3.special."
 
-# Ship this module's code with the UDF, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _call(cls: str, method: str, *args: Column) -> Column:
     return F.reflect(F.lit(_SPECIAL + cls), F.lit(method), *[a.cast("double") for a in args]).cast(
