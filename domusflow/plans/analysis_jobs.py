@@ -399,3 +399,223 @@ def fitted_curve(spark: SparkSession, tables_dir: str, points: int = 100) -> Dat
 def exact_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact interpolated price quartiles of the analysis table."""
     return exact_quantiles(analysis(spark, tables_dir), "price", [0.25, 0.5, 0.75])
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) for the jobs whose
+# result SQL can state exactly; tests compare each job with its statement.
+
+ZONE_SHARE_SQL = """
+SELECT zone, count(*) AS listings,
+       count(*) / sum(count(*)) OVER () AS proportion,
+       round_even(100.0 * count(*) / sum(count(*)) OVER (), 2) AS percent
+FROM analysis_listings WHERE zone IS NOT NULL GROUP BY zone
+"""
+
+ZONE_MEAN_PRICE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY avg(price), zone) AS INTEGER) AS rank, zone,
+       count(*) AS listings, avg(price) AS mean_price
+FROM analysis_listings WHERE zone IS NOT NULL GROUP BY zone
+"""
+
+DUPLICATE_COUNT_SQL = """
+WITH g AS (SELECT count(*) AS c FROM analysis_listings
+           GROUP BY price, area, rooms, unit_price, zone, age_band, layout, tier)
+SELECT CAST(sum(c) AS BIGINT) AS rows, count(*) AS distinct_rows, CAST(sum(c) - count(*) AS BIGINT) AS duplicates FROM g
+"""
+
+DESCRIBE_NUMERIC_SQL = """
+WITH long AS (
+  SELECT 'price' AS column_name, price AS v FROM analysis_listings
+  UNION ALL SELECT 'area', area FROM analysis_listings
+  UNION ALL SELECT 'rooms', CAST(rooms AS DOUBLE) FROM analysis_listings
+  UNION ALL SELECT 'unit_price', unit_price FROM analysis_listings)
+SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS sd, min(v) AS min,
+       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM long WHERE v IS NOT NULL GROUP BY column_name
+"""
+
+DESCRIBE_TEXT_SQL = """
+WITH long AS (
+  SELECT 'zone' AS column_name, zone AS v FROM analysis_listings
+  UNION ALL SELECT 'age_band', age_band FROM analysis_listings
+  UNION ALL SELECT 'layout', layout FROM analysis_listings
+  UNION ALL SELECT 'tier', tier FROM analysis_listings),
+freq AS (SELECT column_name, v, count(*) AS c FROM long WHERE v IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY c DESC, v) AS r FROM freq)
+SELECT column_name, CAST(sum(c) AS BIGINT) AS n, count(*) AS distinct_values,
+       max(CASE WHEN r = 1 THEN v END) AS top, max(c) AS freq
+FROM ranked GROUP BY column_name
+"""
+
+SEGMENT_PRICE_STATS_SQL = """
+WITH tagged AS (
+  SELECT 'All' AS segment, unit_price AS x FROM analysis_listings
+  UNION ALL SELECT tier, unit_price FROM analysis_listings WHERE tier IS NOT NULL)
+SELECT segment, count(x) AS n, avg(x) AS mean, quantile_cont(x, 0.5) AS median, stddev_samp(x) AS sd, max(x) AS max
+FROM tagged WHERE x IS NOT NULL GROUP BY segment
+"""
+
+COLUMN_MINIMA_SQL = """
+SELECT min(id) AS id, min(price) AS price, min(area) AS area, min(rooms) AS rooms, min(unit_price) AS unit_price,
+       min(zone) AS zone, min(age_band) AS age_band, min(layout) AS layout, min(tier) AS tier
+FROM analysis_listings WHERE rooms = 2
+"""
+
+CROSSTAB_COUNTS_SQL = """
+WITH b AS (SELECT tier, layout FROM analysis_listings WHERE tier IS NOT NULL AND layout IS NOT NULL)
+SELECT r.tier, c.layout, count(b.tier) AS listings
+FROM (SELECT DISTINCT tier FROM b) r CROSS JOIN (SELECT DISTINCT layout FROM b) c
+LEFT JOIN b ON b.tier = r.tier AND b.layout = c.layout
+GROUP BY r.tier, c.layout
+"""
+
+CROSSTAB_MARGINS_SQL = """
+WITH b AS (SELECT tier, age_band FROM analysis_listings WHERE tier IS NOT NULL AND age_band IS NOT NULL),
+cells AS (
+  SELECT r.tier, c.age_band, count(b.tier) AS listings
+  FROM (SELECT DISTINCT tier FROM b) r CROSS JOIN (SELECT DISTINCT age_band FROM b) c
+  LEFT JOIN b ON b.tier = r.tier AND b.age_band = c.age_band GROUP BY r.tier, c.age_band)
+SELECT tier, age_band, listings FROM cells
+UNION ALL SELECT tier, 'All', CAST(sum(listings) AS BIGINT) FROM cells GROUP BY tier
+UNION ALL SELECT 'All', age_band, CAST(sum(listings) AS BIGINT) FROM cells GROUP BY age_band
+UNION ALL SELECT 'All', 'All', CAST(sum(listings) AS BIGINT) FROM cells HAVING count(*) > 0
+"""
+
+CROSSTAB_ROW_PERCENT_SQL = """
+WITH b AS (SELECT tier, age_band FROM analysis_listings WHERE tier IS NOT NULL AND age_band IS NOT NULL),
+cells AS (
+  SELECT r.tier, c.age_band, count(b.tier) AS listings
+  FROM (SELECT DISTINCT tier FROM b) r CROSS JOIN (SELECT DISTINCT age_band FROM b) c
+  LEFT JOIN b ON b.tier = r.tier AND b.age_band = c.age_band GROUP BY r.tier, c.age_band)
+SELECT tier, age_band, listings, 100.0 * listings / sum(listings) OVER (PARTITION BY tier) AS percent FROM cells
+"""
+
+PRICE_HISTOGRAM_SQL = """
+WITH v AS (SELECT price AS x FROM analysis_listings WHERE price IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 10 AS w FROM v),
+bins AS (SELECT CAST(b AS INTEGER) AS bin, lo + (b - 1) * w AS lower, lo + b * w AS upper, lo, hi
+         FROM r, range(1, 11) t(b) WHERE lo IS NOT NULL)
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM v WHERE CASE WHEN bins.lo = bins.hi THEN bins.bin = 1
+                                          WHEN bins.bin = 10 THEN x >= bins.lower
+                                          ELSE x >= bins.lower AND x < bins.upper END) AS listings
+FROM bins
+"""
+
+BOX_STATS_SQL = """
+WITH v AS (SELECT tier, unit_price AS x FROM analysis_listings WHERE tier IS NOT NULL AND unit_price IS NOT NULL),
+q AS (SELECT tier, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY tier)
+SELECT q.tier, n, q1, median, q3,
+       min(CASE WHEN x >= q1 - 1.5 * (q3 - q1) THEN x END) AS lower_whisker,
+       max(CASE WHEN x <= q3 + 1.5 * (q3 - q1) THEN x END) AS upper_whisker,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM v JOIN q USING (tier) GROUP BY q.tier, n, q1, median, q3
+"""
+
+AREA_PRICE_CELLS_SQL = """
+SELECT rooms, floor(area / 10) * 10 AS area_from, floor(price / 20000) * 20000 AS price_from, count(*) AS listings
+FROM analysis_listings WHERE rooms IS NOT NULL AND area IS NOT NULL AND price IS NOT NULL GROUP BY ALL
+"""
+
+CHEAPEST_LISTINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY price, id) AS INTEGER) AS position, *
+FROM analysis_listings WHERE price IS NOT NULL ORDER BY price, id LIMIT 10
+"""
+
+BUDGET_AREA_BY_ZONE_SQL = """
+WITH z AS (SELECT zone, count(*) AS listings, avg(unit_price) AS avg_unit_price, 100000 / avg(unit_price) AS area_for_budget
+           FROM analysis_listings WHERE zone IS NOT NULL AND unit_price IS NOT NULL GROUP BY zone)
+SELECT *, area_for_budget / min(area_for_budget) OVER () AS ratio_to_smallest FROM z
+"""
+
+IQR_OUTLIERS_SQL = """
+WITH f AS (SELECT quantile_cont(price, 0.25) - 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS lower_fence,
+                  quantile_cont(price, 0.75) + 1.5 * (quantile_cont(price, 0.75) - quantile_cont(price, 0.25)) AS upper_fence
+           FROM analysis_listings)
+SELECT id, price, lower_fence, upper_fence FROM analysis_listings, f
+WHERE price IS NULL OR price < lower_fence OR price > upper_fence
+"""
+
+IQR_CASCADE_SQL = """
+WITH f1 AS (SELECT quantile_cont(price, 0.25) AS a, quantile_cont(price, 0.75) AS b FROM analysis_listings),
+s1 AS (SELECT t.* FROM analysis_listings t, f1 WHERE price BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)),
+f2 AS (SELECT quantile_cont(area, 0.25) AS a, quantile_cont(area, 0.75) AS b FROM s1),
+s2 AS (SELECT s1.* FROM s1, f2 WHERE area BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)),
+f3 AS (SELECT quantile_cont(unit_price, 0.25) AS a, quantile_cont(unit_price, 0.75) AS b FROM s2)
+SELECT s2.* FROM s2, f3 WHERE unit_price BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)
+"""
+
+PLAUSIBILITY_VIOLATIONS_SQL = """
+SELECT id, 'small_expensive' AS rule, price, area, rooms FROM analysis_listings WHERE area < 40 AND price > 75000
+UNION ALL SELECT id, 'large_cheap', price, area, rooms FROM analysis_listings WHERE area > 80 AND price < 130000
+UNION ALL SELECT id, 'tiny', price, area, rooms FROM analysis_listings WHERE area < 20
+UNION ALL SELECT id, 'large_few_rooms', price, area, rooms FROM analysis_listings WHERE area > 70 AND rooms <= 2
+UNION ALL SELECT id, 'four_rooms', price, area, rooms FROM analysis_listings WHERE rooms = 4
+"""
+
+MOST_EXPENSIVE_LISTINGS_SQL = """
+SELECT * FROM analysis_listings WHERE price = (SELECT max(price) FROM analysis_listings)
+"""
+
+DESIGN_MATRIX_SQL = """
+SELECT id, 1.0 AS const, CAST(area AS DOUBLE) AS area, CAST(rooms AS DOUBLE) AS rooms,
+       CASE WHEN tier = 'Periferie' THEN 1.0 ELSE 0.0 END AS tier_periferie,
+       CASE WHEN tier = 'Premium' THEN 1.0 ELSE 0.0 END AS tier_premium,
+       CASE WHEN tier = 'Standard/Urban' THEN 1.0 ELSE 0.0 END AS tier_standard_urban
+FROM analysis_listings WHERE area IS NOT NULL AND rooms IS NOT NULL AND tier IS NOT NULL
+"""
+
+REGRESSION_BY_TIER_SQL = """
+SELECT tier, count(*) AS n, regr_intercept(price, area) AS intercept, regr_slope(price, area) AS slope,
+       CASE WHEN regr_syy(price, area) > 0 THEN 1 - (regr_syy(price, area) - regr_sxy(price, area) ^ 2 / regr_sxx(price, area))
+            / regr_syy(price, area) END AS r_squared
+FROM analysis_listings WHERE tier IS NOT NULL AND price IS NOT NULL AND area IS NOT NULL GROUP BY tier
+"""
+
+LOGLOG_REGRESSION_SQL = """
+WITH l AS (SELECT ln(price) AS y, ln(area) AS x FROM analysis_listings WHERE price > 0 AND area > 0),
+s AS (SELECT count(*) AS n, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS elasticity,
+             regr_syy(y, x) AS syy, regr_syy(y, x) - regr_sxy(y, x) ^ 2 / regr_sxx(y, x) AS sse FROM l)
+SELECT n, intercept, elasticity, 1 - sse / syy AS r_squared, n * (ln(2 * pi() * sse / n) + 1) + 4 AS aic FROM s
+"""
+
+CORRELATION_MATRIX_SQL = """
+WITH seg AS (
+  SELECT 'All' AS segment, price, area, CAST(rooms AS DOUBLE) AS rooms, unit_price FROM analysis_listings
+  UNION ALL SELECT 'Accesibil/Rezidential', price, area, CAST(rooms AS DOUBLE), unit_price
+  FROM analysis_listings WHERE tier = 'Accesibil/Rezidential'),
+long AS (
+  SELECT segment, row_number() OVER () AS rid, unnest(['price', 'area', 'rooms', 'unit_price']) AS name,
+         unnest([price, area, rooms, unit_price]) AS v FROM seg),
+pairs AS (
+  SELECT a.segment, a.name AS x, b.name AS y, a.v AS xv, b.v AS yv
+  FROM long a JOIN long b ON a.rid = b.rid)
+SELECT segment, x, y, regr_count(yv, xv) AS n,
+       CASE WHEN regr_count(yv, xv) >= 2 AND regr_sxx(yv, xv) > 0 AND regr_syy(yv, xv) > 0
+            THEN regr_sxy(yv, xv) / sqrt(regr_sxx(yv, xv) * regr_syy(yv, xv)) END AS r
+FROM pairs GROUP BY segment, x, y
+"""
+
+ASSOCIATION_STRENGTH_SQL = """
+WITH t AS (
+  SELECT 'tier_by_age_band' AS test, tier AS a, age_band AS b FROM analysis_listings
+  WHERE tier IS NOT NULL AND age_band IS NOT NULL
+  UNION ALL SELECT 'zone_by_rooms', zone, CAST(rooms AS VARCHAR) FROM analysis_listings
+  WHERE zone IS NOT NULL AND rooms IS NOT NULL),
+ra AS (SELECT test, a, count(*) AS rt FROM t GROUP BY ALL),
+cb AS (SELECT test, b, count(*) AS ct FROM t GROUP BY ALL),
+o AS (SELECT test, a, b, count(*) AS obs FROM t GROUP BY ALL),
+dims AS (SELECT test, count(*) AS n, count(DISTINCT a) AS r, count(DISTINCT b) AS c FROM t GROUP BY test),
+cells AS (
+  SELECT ra.test, coalesce(o.obs, 0) AS obs, rt * ct / n AS e, (r - 1) * (c - 1) AS dof, n, r, c
+  FROM ra JOIN cb USING (test) JOIN dims USING (test) LEFT JOIN o ON o.test = ra.test AND o.a = ra.a AND o.b = cb.b),
+chi AS (
+  SELECT test, n, r, c,
+         sum(CASE WHEN dof = 1 THEN greatest(abs(obs - e) - 0.5, 0) ^ 2 ELSE (obs - e) ^ 2 END / e) AS chi2
+  FROM cells GROUP BY test, n, r, c)
+SELECT test, n, chi2, sqrt(chi2 / (chi2 + n)) AS contingency_coefficient,
+       CASE WHEN least(r - 1, c - 1) > 0 THEN sqrt(chi2 / (n * least(r - 1, c - 1))) END AS cramers_v
+FROM chi
+"""

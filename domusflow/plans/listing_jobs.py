@@ -247,3 +247,172 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, counts = run_cleaning(raw(spark, tables_dir), rules_table(spark, tables_dir))
     rows = [(i, name, int(c)) for i, (name, c) in enumerate(zip(FUNNEL_STEPS, counts))]
     return spark.createDataFrame(rows, "step int, step_name string, rows bigint")
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) restating the
+# extraction rules; tests compare each job with its statement.
+
+_WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"
+
+# Every raw row with its features, as in the staging rules.
+_FEATURES_CTE = rf"""
+WITH base AS (
+  SELECT id, url, scraped_at, price_raw, description_raw,
+    CASE WHEN length(regexp_replace(price_raw, '[^0-9]', '', 'g')) > 0
+         THEN CAST(regexp_replace(price_raw, '[^0-9]', '', 'g') AS DOUBLE) END AS price,
+    CASE WHEN regexp_matches(lower(description_raw), '([0-9]+(?:\.[0-9]+)?){_WS}*m')
+         THEN TRY_CAST(regexp_extract(lower(description_raw), '([0-9]+(?:\.[0-9]+)?){_WS}*m', 1) AS DOUBLE) END AS area,
+    CASE WHEN regexp_matches(lower(description_raw), '([0-9]+){_WS}*camer')
+         THEN TRY_CAST(regexp_extract(lower(description_raw), '([0-9]+){_WS}*camer', 1) AS INTEGER) END AS rooms,
+    TRY_CAST(NULLIF(regexp_extract(description_raw, '((?:19|20)[0-9]{{2}})', 1), '') AS INTEGER) AS y0,
+    CASE WHEN description_raw IS NULL THEN 'Necunoscut' ELSE coalesce(
+      list_filter(
+        list_transform(
+          list_filter(string_split(description_raw, '|'), lambda s: contains(s, ',') AND contains(lower(s), 'zarvena')),
+          lambda s: regexp_replace(split_part(s, ',', 1), '^{_WS}+|{_WS}+$', '', 'g')),
+        lambda c: length(c) < 30 AND lower(c) <> 'zarvena')[1],
+      'Zarvena (General)') END AS locality
+  FROM raw_listings),
+feats AS (
+  SELECT base.*, CASE WHEN y0 BETWEEN 1950 AND 2026 THEN y0 END AS year_built,
+    coalesce((SELECT r.zone FROM zone_rules r WHERE contains(lower(base.locality), lower(r.keyword))
+              ORDER BY r.priority, r.zone LIMIT 1), 'gunoi') AS zone
+  FROM base),
+features AS (
+  SELECT feats.*,
+    coalesce((SELECT min(r.tier) FROM zone_rules r WHERE r.zone = feats.zone), 'Periferie') AS tier,
+    CASE WHEN price <> 0 AND area <> 0 THEN round_even(price / area, 2) END AS unit_price,
+    CASE WHEN year_built < 1977 THEN 'Vechi (Pre-1977)' WHEN year_built <= 2000 THEN 'Clasic (1977-2000)'
+         WHEN year_built IS NOT NULL THEN 'Nou (Post-2000)' END AS age_band,
+    CASE WHEN lower(description_raw) LIKE '%semidecomandat%' THEN 'Semidecomandat'
+         WHEN lower(description_raw) LIKE '%decomandat%' THEN 'Decomandat'
+         WHEN lower(description_raw) LIKE '%nedecomandat%' OR lower(description_raw) LIKE '%circular%' THEN 'Nedecomandat'
+         ELSE 'Nespecificat' END AS layout
+  FROM feats),
+staged AS (
+  SELECT id, url, scraped_at, price, area, rooms, unit_price, year_built, age_band, locality, zone, tier
+  FROM features WHERE price <> 0 AND area <> 0)
+"""
+
+STAGE_LISTINGS_SQL = _FEATURES_CTE + "SELECT * FROM staged"
+
+DEDUPE_STAGING_SQL = _FEATURES_CTE + """
+SELECT id, url, scraped_at, price, area, rooms, unit_price, year_built, age_band, locality, zone, tier FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY scraped_at, id) AS rn FROM staged) WHERE url IS NULL OR rn = 1
+"""
+
+IMPUTE_YEAR_BY_ZONE_SQL = _FEATURES_CTE + """
+, m AS (SELECT zone, avg(year_built) AS my FROM staged GROUP BY zone)
+SELECT id, zone, coalesce(year_built, CAST(round(my) AS INTEGER)) AS year_built,
+       year_built IS NULL AND my IS NOT NULL AS imputed,
+       CASE WHEN coalesce(year_built, round(my)) < 1977 THEN 'Vechi (Pre-1977)'
+            WHEN coalesce(year_built, round(my)) <= 2000 THEN 'Clasic (1977-2000)'
+            WHEN coalesce(year_built, round(my)) IS NOT NULL THEN 'Nou (Post-2000)' END AS age_band
+FROM staged JOIN m USING (zone)
+"""
+
+ZONE_PRICE_RANKING_SQL = _FEATURES_CTE + """
+, mapped AS (SELECT * FROM staged WHERE zone <> 'gunoi'),
+f AS (SELECT quantile_cont(price, 0.25) AS a, quantile_cont(price, 0.75) AS b FROM mapped),
+kept AS (SELECT mapped.* FROM mapped, f WHERE price BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a))
+SELECT CAST(row_number() OVER (ORDER BY avg(price), zone) AS INTEGER) AS rank, zone, count(*) AS listings,
+       avg(price) AS avg_price, avg(unit_price) AS avg_unit_price
+FROM kept GROUP BY zone
+"""
+
+LOCALITY_COUNTS_SQL = _FEATURES_CTE + "SELECT locality, zone, count(*) AS listings FROM features GROUP BY locality, zone"
+
+ZONE_MAPPING_COUNTS_SQL = _FEATURES_CTE + """
+SELECT zone, count(DISTINCT locality) AS localities, count(*) AS listings FROM features GROUP BY zone
+"""
+
+RARE_LOCALITIES_SQL = _FEATURES_CTE + """
+, c AS (SELECT locality, count(*) AS n FROM features GROUP BY locality)
+SELECT 5 AS threshold, count(*) AS distinct_localities, count(*) FILTER (WHERE n < 5) AS rare_localities FROM c
+"""
+
+LAYOUT_SHARES_SQL = _FEATURES_CTE + """
+SELECT layout, count(*) AS listings, round_even(100.0 * count(*) / sum(count(*)) OVER (), 2) AS percent
+FROM features GROUP BY layout
+"""
+
+_DECIMAL_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+PRICE_PARSER_COMPARISON_SQL = rf"""
+WITH p AS (
+  SELECT id, price_raw,
+    CASE WHEN length(regexp_replace(price_raw, '[^0-9]', '', 'g')) > 0
+         THEN CAST(regexp_replace(price_raw, '[^0-9]', '', 'g') AS DOUBLE) END AS price_digits,
+    regexp_replace(replace(replace(replace(price_raw, ' ', ''), '€', ''), ',', '.'), '^{_WS}+|{_WS}+$', '', 'g') AS s,
+    replace(replace(regexp_replace(price_raw, '{_WS}', '', 'g'), '€', ''), ',', '.') AS l0
+  FROM raw_listings),
+q AS (
+  SELECT *, CASE WHEN length(l0) - length(replace(l0, '.', '')) >= 2 THEN replace(l0, '.', '') ELSE l0 END AS l FROM p)
+SELECT id, price_raw, price_digits,
+  CASE WHEN price_raw IS NULL OR price_raw = 'N/A' OR NOT regexp_full_match(s, '{_DECIMAL_RE}') THEN NULL
+       ELSE CAST(s AS DOUBLE) END AS price_simple,
+  CASE WHEN price_raw IS NULL OR price_raw = 'N/A' OR NOT regexp_full_match(l, '{_DECIMAL_RE}') THEN NULL
+       ELSE CAST(l AS DOUBLE) END AS price_localized,
+  coalesce(price_digits = price_simple AND price_simple = price_localized, false) AS agree
+FROM q
+"""
+
+YEAR_COLLISION_AUDIT_SQL = _FEATURES_CTE + rf"""
+, pos AS (
+  SELECT id, year_built,
+    CASE WHEN regexp_matches(description_raw, '(?:19|20)[0-9]{{2}}')
+         THEN length(regexp_extract(description_raw, '(?s)^(.*?)(?:19|20)[0-9]{{2}}', 1)) + 1 END AS ypos,
+    CASE WHEN regexp_matches(description_raw, '[0-9]+{_WS}*€/m²')
+         THEN length(regexp_extract(description_raw, '(?s)^(.*?)[0-9]+{_WS}*€/m²', 1)) + 1 END AS upos,
+    NULLIF(regexp_extract(description_raw, '([0-9]+){_WS}*€/m²', 1), '') AS urun
+  FROM features)
+SELECT id, year_built, TRY_CAST(urun AS INTEGER) AS card_unit_price,
+       coalesce(ypos >= upos AND ypos + 4 <= upos + length(urun), false) AS from_unit_price
+FROM pos
+"""
+
+LAST_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id) AS INTEGER) AS position, *
+FROM (SELECT * FROM raw_listings ORDER BY id DESC LIMIT 5)
+"""
+
+CSV_ROUNDTRIP_SQL = """
+SELECT id, title_raw, NULLIF(price_raw, 'N/A') AS price_raw, description_raw, url, scraped_at FROM raw_listings
+"""
+
+# The cleaning job: each IQR step's quartiles come from the rows the
+# previous step left.
+_CLEAN_CTE = _FEATURES_CTE + """
+, s1 AS (SELECT * FROM features WHERE price_raw <> 'N/A' AND year_built IS NOT NULL),
+s2 AS (SELECT * FROM s1 WHERE price IS NOT NULL AND rooms IS NOT NULL),
+s3 AS (SELECT * FROM s2 WHERE zone <> 'gunoi'),
+s5 AS (SELECT min(id) AS id, price, area, rooms, unit_price, zone, age_band, layout, tier FROM s3
+       GROUP BY price, area, rooms, unit_price, zone, age_band, layout, tier),
+f6 AS (SELECT quantile_cont(price, 0.25) AS a, quantile_cont(price, 0.75) AS b FROM s5),
+s6 AS (SELECT s5.* FROM s5, f6 WHERE price BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)),
+f7 AS (SELECT quantile_cont(area, 0.25) AS a, quantile_cont(area, 0.75) AS b FROM s6),
+s7 AS (SELECT s6.* FROM s6, f7 WHERE area BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)),
+f8 AS (SELECT quantile_cont(unit_price, 0.25) AS a, quantile_cont(unit_price, 0.75) AS b FROM s7),
+s8 AS (SELECT s7.* FROM s7, f8 WHERE unit_price BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)),
+s9 AS (SELECT * FROM s8 WHERE NOT coalesce(area < 40 AND price > 75000, false)
+         AND NOT coalesce(area > 80 AND price < 130000, false) AND NOT coalesce(area < 20, false)
+         AND NOT coalesce(area > 70 AND rooms <= 2, false) AND NOT coalesce(rooms = 4, false)),
+f10 AS (SELECT quantile_cont(unit_price, 0.25) AS a, quantile_cont(unit_price, 0.75) AS b FROM s9),
+s10 AS (SELECT s9.* FROM s9, f10 WHERE unit_price BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a)),
+f11 AS (SELECT quantile_cont(area, 0.25) AS a, quantile_cont(area, 0.75) AS b FROM s10),
+s11 AS (SELECT s10.* FROM s10, f11 WHERE area BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a))
+"""
+
+CLEAN_LISTINGS_SQL = _CLEAN_CTE + "SELECT id, price, area, rooms, unit_price, zone, age_band, layout, tier FROM s11"
+
+CLEANING_FUNNEL_SQL = _CLEAN_CTE + """
+SELECT * FROM (VALUES
+  (0, 'raw', (SELECT count(*) FROM features)), (1, 'price_and_year', (SELECT count(*) FROM s1)),
+  (2, 'price_and_rooms', (SELECT count(*) FROM s2)), (3, 'mapped_zone', (SELECT count(*) FROM s3)),
+  (4, 'layout', (SELECT count(*) FROM s3)), (5, 'dedupe', (SELECT count(*) FROM s5)),
+  (6, 'iqr_price', (SELECT count(*) FROM s6)), (7, 'iqr_area', (SELECT count(*) FROM s7)),
+  (8, 'iqr_unit_price', (SELECT count(*) FROM s8)), (9, 'plausibility_rules', (SELECT count(*) FROM s9)),
+  (10, 'iqr_unit_price_again', (SELECT count(*) FROM s10)), (11, 'iqr_area_again', (SELECT count(*) FROM s11))
+) AS t(step, step_name, rows)
+"""
