@@ -35,8 +35,10 @@ def strip_leading(text: Column, chars: str) -> Column:
 
 
 def _first_group(text: Column, pattern: str, group: int = 1) -> Column:
-    found = F.regexp_extract(text, pattern, group)
-    return F.when(text.rlike(pattern), found)
+    """The group of the leftmost match; null when nothing matches. Every
+    pattern here captures at least one character, so an empty extract means
+    no match and one regex pass suffices."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
 def extract_area(text: Column) -> Column:

@@ -63,7 +63,11 @@ def zone_price_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price and unit price per mapped zone, cheapest first, after one
     IQR filter on price over all mapped staging rows."""
     staged = staging.stage_listings(raw(spark, tables_dir), rules_table(spark, tables_dir))
-    mapped = staged.filter(F.col("zone") != F.lit(DEFAULT_RULES.unmapped_zone))
+    # Quartiles read their input twice (sketch, then exact ranks) and the
+    # filter once more: extract the features once, into the checkpoint folder.
+    mapped = cut_lineage(
+        staged.filter(F.col("zone") != F.lit(DEFAULT_RULES.unmapped_zone)).select("zone", "price", "unit_price")
+    )
     fences = iqr_fences(mapped, "price").select("lower_fence", "upper_fence")
     # One fence row: a broadcast side of proven size.
     kept = mapped.crossJoin(F.broadcast(fences)).filter(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from domusflow.config import DEFAULT_RULES, ListingRules
 from domusflow.functions import prices, text
 from domusflow.operators.zones import map_zones
+from domusflow.session import cut_lineage, spread_for_cpu
 from domusflow.sources.tables import STAGING_SCHEMA, conform
 
 
@@ -22,7 +23,7 @@ def listing_features(
 ) -> DataFrame:
     """Every raw row with its parsed features; nothing is dropped."""
     desc = F.col("description_raw")
-    feats = raw.select(
+    feats = spread_for_cpu(raw).select(
         "id",
         "url",
         "scraped_at",
@@ -83,28 +84,30 @@ def dedupe_staging(staged: DataFrame) -> DataFrame:
     """One row per non-null URL, the earliest scrape (then smallest id);
     rows without a URL all pass through.
 
-    The choice is a `min_by` aggregate of the whole row on the URL: one
-    shuffle with a map-side partial aggregate, so a URL repeated by every
-    poll (a pinned listing may be a tenth of the table) is reduced to one
-    row per map task before it moves, and no task holds a whole URL group.
+    One `min_by` aggregate of the whole row, keyed by the URL, or by the row's
+    own id when the URL is missing: a single shuffle whose map-side partial
+    aggregate reduces a URL repeated by every poll (a pinned listing may be a
+    tenth of the table) to one row per task before it moves, so no task holds
+    a whole URL group.
     """
     cols = [f.name for f in STAGING_SCHEMA.fields]
-    keyed = staged.filter(F.col("url").isNotNull())
-    first = keyed.groupBy("url").agg(
+    key = F.struct(F.col("url"), F.when(F.col("url").isNull(), F.col("id")).alias("_own"))
+    first = staged.groupBy(key.alias("_key")).agg(
         F.min_by(F.struct(*cols), F.struct("scraped_at", "id")).alias("_row")
     )
-    kept = first.select("_row.*")
-    return conform(kept.unionByName(staged.filter(F.col("url").isNull())), STAGING_SCHEMA)
+    return conform(first.select("_row.*"), STAGING_SCHEMA)
 
 
 def impute_year_by_zone(staged: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
     """Fill a missing year with the zone's mean year, rounded, and re-band it.
 
-    Zone means are one small aggregate (one row per zone) joined back by
-    broadcast: the zone count is bounded by the rule table.
+    The narrow (id, zone, year) projection is materialised once; zone means
+    are one small aggregate (one row per zone, bounded by the rule table)
+    joined back by broadcast.
     """
-    means = staged.groupBy("zone").agg(F.avg("year_built").alias("_mean_year"))
-    out = staged.join(F.broadcast(means), "zone", "left")
+    rows = cut_lineage(staged.select("id", "zone", "year_built"))
+    means = rows.groupBy("zone").agg(F.avg("year_built").alias("_mean_year"))
+    out = rows.join(F.broadcast(means), "zone", "left")
     year = F.coalesce(F.col("year_built"), F.round("_mean_year").cast("int"))
     return out.select(
         "id",

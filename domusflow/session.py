@@ -33,13 +33,34 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/domusflow/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise `df` as a Parquet table in the shared checkpoint folder
+    and continue from it: later reads recompute nothing upstream, survive the
+    loss of any executor, and get column pruning and filter pushdown."""
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def utc_month(spark: SparkSession, ts: Column) -> Column:
     """`YYYY-MM` of an instant in UTC, whatever the session time zone."""
     zone = spark.conf.get("spark.sql.session.timeZone")
     return F.date_format(F.to_utc_timestamp(ts, zone), "yyyy-MM")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (regular expressions, HTML parsing) at
+    least one task per core.
+
+    A large table already scans as many splits as the cluster has cores and
+    is returned unchanged, with no shuffle. Only an input of fewer splits
+    than cores (a few large row groups) is spread round-robin first, which
+    costs one small shuffle and buys the idle cores.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
