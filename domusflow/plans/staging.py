@@ -21,20 +21,27 @@ from domusflow.sources.tables import STAGING_SCHEMA, conform
 def listing_features(
     raw: DataFrame, zone_rules: DataFrame, rules: ListingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every raw row with its parsed features; nothing is dropped."""
+    """Every raw row with its parsed features; nothing is dropped.
+
+    The extracted features leave a one-element `inline` generator, so later
+    filters on them (non-zero price and area, mapped zone) stay above it:
+    without it the optimizer inlines each extraction into the pushed-down
+    filter and evaluates every regular expression twice per row.
+    """
     desc = F.col("description_raw")
-    feats = spread_for_cpu(raw).select(
-        "id",
-        "url",
-        "scraped_at",
-        "price_raw",
-        "description_raw",
+    extracted = F.struct(
+        F.col("id"),
+        F.col("url"),
+        F.col("scraped_at"),
+        F.col("price_raw"),
+        F.col("description_raw"),
         prices.price_digits(F.col("price_raw")).alias("price"),
         text.extract_area(desc).alias("area"),
         text.extract_rooms(desc).alias("rooms"),
         text.extract_year(desc, rules).alias("year_built"),
         text.extract_locality(desc, rules).alias("locality"),
     )
+    feats = spread_for_cpu(raw).select(F.inline(F.array(extracted)))
     feats = map_zones(feats, "locality", zone_rules, rules)
     return feats.withColumn("unit_price", text.unit_price(F.col("price"), F.col("area"))).withColumn(
         "age_band", text.age_band(F.col("year_built"), rules)
