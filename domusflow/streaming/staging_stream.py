@@ -6,9 +6,9 @@ file sink commits each micro-batch once, so every raw row is staged exactly
 once across batches and restarts, late rows included (staging needs no
 event-time state, so nothing is dropped for lateness).
 
-The deduplicating variant keeps the first landed row per URL forever: a
-per-URL flag in the state store (keyed, so it spreads across tasks and
-checkpoints with the query) remembers every URL already written.
+The deduplicating variant keeps the first landed row per URL forever: the
+streaming deduplication's state store (keyed by URL, so it spreads across
+tasks and checkpoints with the query) remembers every URL already written.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from domusflow.config import DEFAULT_RULES, ListingRules
 from domusflow.plans import staging
@@ -56,33 +55,15 @@ def start_staging(
     return _trigger(writer.outputMode("append"), available_now, interval).start()
 
 
-_SEEN_STATE = T.StructType([T.StructField("first_id", T.LongType())])
-
-
 def _first_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: per input partition, only the smallest-id row of each
-    URL moves on (rows without a URL all do), so a URL repeated by every poll
-    reaches its state task once per partition, not once per row."""
+    """Per partition, only the smallest-id row of each URL moves on (rows
+    without a URL all do)."""
     for pdf in batches:
         keyed = pdf[pdf["url"].notna()]
         firsts = keyed.loc[keyed.groupby("url", sort=False)["id"].idxmin()] if len(keyed) else keyed
         yield pd.concat([firsts, pdf[pdf["url"].isna()]], ignore_index=True)
 
 
-def _first_per_url(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-id row of a URL the first time the URL is seen."""
-    first = None
-    for pdf in batches:
-        if state.exists or not len(pdf):
-            continue
-        cand = pdf.loc[[pdf["id"].idxmin()]]
-        if first is None or cand["id"].iloc[0] < first["id"].iloc[0]:
-            first = cand
-    if first is not None:
-        state.update((int(first["id"].iloc[0]),))
-        yield first
-
-
 def start_dedupe_staging(
     spark: SparkSession,
     source: str,
@@ -97,9 +78,17 @@ def start_dedupe_staging(
     """Stage raw rows and keep only the first landed row per URL, forever;
     rows without a URL all pass through."""
     staged = staging.stage_listings(read_raw_stream(spark, source, files), zone_rules, rules)
-    staged = staged.mapInPandas(_first_in_partition, STAGING_SCHEMA)
-    keyed = staged.filter(F.col("url").isNotNull()).groupBy("url").applyInPandasWithState(
-        _first_per_url, STAGING_SCHEMA, _SEEN_STATE, "append", GroupStateTimeout.NoTimeout
+    # Map-side combine, then one shuffle by URL and a second combine: each
+    # URL now has exactly one row (its smallest id) in the micro-batch, so the
+    # built-in deduplication, whose state remembers every URL ever written,
+    # keeps the first landed row. A URL repeated by every poll moves at most
+    # once per input partition.
+    keyed = (
+        staged.filter(F.col("url").isNotNull())
+        .mapInPandas(_first_in_partition, STAGING_SCHEMA)
+        .repartition("url")
+        .mapInPandas(_first_in_partition, STAGING_SCHEMA)
+        .dropDuplicates(["url"])
     )
     out = keyed.unionByName(staged.filter(F.col("url").isNull()))
     writer = out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
