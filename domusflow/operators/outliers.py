@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domusflow.operators.quantiles import DEFAULT_ACCURACY, iqr_fences, within
-from domusflow.session import cut_lineage
 
 
 def fences_of(df: DataFrame, col: str, k: float = 1.5, accuracy: int = DEFAULT_ACCURACY):
@@ -51,13 +50,15 @@ def iqr_cascade_steps(
 ) -> DataFrame:
     """Apply IQR filters in order, each with fences of the rows left so far.
 
-    Each step's survivors are checkpointed, so the next step's fences and
-    filter read a materialised table. When `counts` is a list, the row count
-    after each step is appended.
+    Each step collects its two fences and adds them to the plan as literals,
+    so step n is the input plus n literal filters: later steps re-read the
+    input, never re-aggregate earlier steps. Give an input whose lineage is
+    cheap to re-read (a table scan or a materialised step). When `counts` is
+    a list, the row count after each step is appended.
     """
     current = df
     for col in cols:
-        current = cut_lineage(iqr_filter(current, col, k))
+        current = iqr_filter(current, col, k)
         if counts is not None:
             counts.append(current.count())
     return current

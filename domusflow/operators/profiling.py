@@ -221,32 +221,36 @@ def crosstab_row_percent(df: DataFrame, row: str, col: str) -> DataFrame:
     )
 
 
+def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """Bin 1..bins of x over [lo, hi] in equal widths: left-closed, the last
+    closed at both ends; everything in bin 1 when lo = hi. The division's
+    rounding is corrected so that lo + (b−1)·w ≤ x < lo + b·w holds exactly."""
+    w = (hi - lo) / bins
+
+    def lower(b):
+        return lo + (b - 1) * w
+
+    guess = F.least(F.greatest(F.floor((x - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
+    fixed = F.when(x < lower(guess), guess - 1).when(x >= lower(guess + 1), guess + 1).otherwise(guess)
+    return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
+
+
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bins over [min, max]; left-closed, the last closed at both
     ends; empty bins present."""
     vals = df.select(F.col(col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
     rng = vals.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    w = (F.col("_hi") - F.col("_lo")) / bins
-    guess = F.floor((F.col("_x") - F.col("_lo")) / w).cast("int") + 1
-
-    def lower(b):
-        return F.col("_lo") + (b - 1) * w
-
-    # Correct the division's rounding so that lower <= x < upper holds exactly.
-    b0 = F.least(F.greatest(guess, F.lit(1)), F.lit(bins))
-    b1 = F.when(F.col("_x") < lower(b0), b0 - 1).when(F.col("_x") >= lower(b0 + 1), b0 + 1).otherwise(b0)
-    bin_ = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(F.greatest(b1, F.lit(1)), F.lit(bins)))
-    counts = vals.crossJoin(F.broadcast(rng)).groupBy(bin_.alias("bin")).agg(
-        F.count(F.lit(1)).alias("listings")
-    )
-    grid = rng.filter(F.col("_lo").isNotNull()).select(
-        "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
-    )
+    lo, hi = F.col("_lo"), F.col("_hi")
+    w = (hi - lo) / bins
+    bin_ = equal_width_bin(F.col("_x"), lo, hi, bins)
+    # The range is one row: a broadcast side of proven size.
+    counts = vals.crossJoin(F.broadcast(rng)).groupBy(bin_.alias("bin")).agg(F.count(F.lit(1)).alias("listings"))
+    grid = rng.filter(lo.isNotNull()).select("_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(counts, "bin", "left")
     return out.select(
         "bin",
-        lower(F.col("bin")).alias("lower"),
-        (F.col("_lo") + F.col("bin") * w).alias("upper"),
+        (lo + (F.col("bin") - 1) * w).alias("lower"),
+        (lo + F.col("bin") * w).alias("upper"),
         F.coalesce("listings", F.lit(0).cast("bigint")).alias("listings"),
     )
 

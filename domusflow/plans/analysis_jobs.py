@@ -280,8 +280,8 @@ def residual_spread(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
     infl = regression.with_influence(df, _multiple_model(df))
     rng = infl.agg(F.min("fitted").alias("_lo"), F.max("fitted").alias("_hi"))
     w = (F.col("_hi") - F.col("_lo")) / bins
-    guess = F.floor((F.col("fitted") - F.col("_lo")) / w).cast("int") + 1
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(F.greatest(guess, F.lit(1)), F.lit(bins)))
+    b = profiling.equal_width_bin(F.col("fitted"), F.col("_lo"), F.col("_hi"), bins)
+    # The fitted range is one row: a broadcast side of proven size.
     binned = infl.crossJoin(F.broadcast(rng)).withColumn("bin", b)
     out = binned.groupBy("bin", "_lo", "_hi").agg(
         F.count(F.lit(1)).alias("n"),

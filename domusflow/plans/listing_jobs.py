@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from domusflow.config import DEFAULT_RULES, ListingRules
 from domusflow.functions import prices, text
 from domusflow.operators import ordering, profiling
-from domusflow.operators.outliers import fences_of, iqr_cascade_steps, rule_filter
+from domusflow.operators.outliers import iqr_cascade_steps, rule_filter
 from domusflow.operators.quantiles import iqr_fences, within
 from domusflow.plans import staging
 from domusflow.session import cut_lineage, utc_month, work_folder
@@ -204,12 +204,13 @@ FUNNEL_STEPS = [
 ]
 
 
-def run_cleaning(raw_df: DataFrame, zone_rules: DataFrame, rules: ListingRules = DEFAULT_RULES):
-    """The cleaning job: returns (analysis rows, rows left after each step).
+def run_cleaning(raw_df: DataFrame, zone_rules: DataFrame, rules: ListingRules = DEFAULT_RULES, with_counts: bool = True):
+    """The cleaning job: returns (analysis rows, rows left after each step,
+    or None without `with_counts`).
 
-    Steps 1–5 are one projection, one filter and one grouping; the five IQR
-    steps and the rules then run on checkpointed survivors with literal
-    fences.
+    Features are extracted once and materialised; steps 1–5 are one filter
+    and one grouping over them, materialised again; the five IQR steps and
+    the rules then add literal filters to that table.
     """
     feats = staging.listing_features(raw_df, zone_rules, rules)
     layout = text.classify_layout(F.col("description_raw"))
@@ -218,32 +219,31 @@ def run_cleaning(raw_df: DataFrame, zone_rules: DataFrame, rules: ListingRules =
     s3 = F.col("zone") != F.lit(rules.unmapped_zone)
     tagged = feats.withColumn("layout", layout).withColumn("_s1", F.coalesce(s1, F.lit(False)))
     tagged = tagged.withColumn("_s2", F.col("_s1") & s2).withColumn("_s3", F.col("_s2") & s3)
-    tagged = cut_lineage(tagged.drop("description_raw"))
-    early = tagged.agg(
-        F.count(F.lit(1)), F.count_if("_s1"), F.count_if("_s2"), F.count_if("_s3")
-    ).collect()[0]
-    counts = [int(early[0]), int(early[1]), int(early[2]), int(early[3]), int(early[3])]
+    tagged = cut_lineage(tagged.drop("description_raw", "price_raw", "url", "scraped_at", "locality"), "cleaning")
     keys = ["price", "area", "rooms", "unit_price", "zone", "age_band", "layout", "tier"]
     # Equal feature rows keep the smallest id: a grouping with a partial
     # aggregate, so repeated listings collapse before the shuffle. The tier
     # follows from the zone and rides along as a key.
     deduped = tagged.filter("_s3").groupBy(*keys).agg(F.min("id").alias("id"))
-    current = cut_lineage(conform(deduped, ANALYSIS_SCHEMA))
-    counts.append(current.count())
-    step_counts: list = []
+    current = cut_lineage(conform(deduped, ANALYSIS_SCHEMA), "cleaning")
+    counts = None
+    if with_counts:
+        early = tagged.agg(F.count(F.lit(1)), F.count_if("_s1"), F.count_if("_s2"), F.count_if("_s3")).first()
+        counts = [int(early[0]), int(early[1]), int(early[2]), int(early[3]), int(early[3]), current.count()]
+    step_counts = [] if with_counts else None
     current = iqr_cascade_steps(current, ["price", "area", "unit_price"], rules.iqr_k, step_counts)
-    current = cut_lineage(rule_filter(current, rules.plausibility_rules))
-    step_counts.append(current.count())
+    current = rule_filter(current, rules.plausibility_rules)
+    if with_counts:
+        step_counts.append(current.count())
     current = iqr_cascade_steps(current, ["unit_price", "area"], rules.iqr_k, step_counts)
-    return current, counts + step_counts
+    return current, (counts + step_counts if with_counts else None)
 
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw listings to the analysis table, written under the work folder."""
-    cleaned, counts = run_cleaning(raw(spark, tables_dir), rules_table(spark, tables_dir))
+    cleaned, _ = run_cleaning(raw(spark, tables_dir), rules_table(spark, tables_dir), with_counts=False)
     target = work_folder(spark, "analysis_listings")
     cleaned.write.parquet(target)
-    log.info("cleaning funnel: %s", dict(zip(FUNNEL_STEPS, counts)))
     return spark.read.parquet(target)
 
 

@@ -83,3 +83,40 @@ def test_staging_matches_rules(spark, tables):
         assert s["age_band"] == P.age_band(P.year(t))
         assert s["unit_price"] == pytest.approx(P.unit_price(price, area), abs=0.011)
     assert expected == len(got)
+
+
+def _strict_rules(t):
+    """Plain statement of the strict extraction rules."""
+    import re
+
+    if t is None:
+        return None, None, None, "Nespecificat"
+    low = t.lower()
+    m = re.search(r"(?<![0-9])([0-9]+(?:[.,][0-9]+)?)\s*m(?:²|p)", low)
+    area = float(m.group(1).replace(",", ".")) if m else None
+    year = None
+    for y in re.finditer(r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])(?!\s*€)", low):
+        if 1950 <= int(y.group(1)) <= 2026:
+            year = int(y.group(1))
+            break
+    if "nedecomandat" in low or "circular" in low:
+        layout = "Nedecomandat"
+    elif "semidecomandat" in low:
+        layout = "Semidecomandat"
+    elif "decomandat" in low:
+        layout = "Decomandat"
+    else:
+        layout = "Nespecificat"
+    return area, P.rooms(t), year, layout
+
+
+def test_strict_features_match_rules(spark, tables):
+    d = F.col("description_raw")
+    rows = (
+        _raw(spark, tables)
+        .select("description_raw", text.strict_area(d).alias("a"), text.extract_rooms(d).alias("r"),
+                text.strict_year(d).alias("y"), text.strict_layout(d).alias("l"))
+        .collect()
+    )
+    for r in rows:
+        assert (r["a"], r["r"], r["y"], r["l"]) == _strict_rules(r["description_raw"]), r["description_raw"]
