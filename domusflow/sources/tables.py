@@ -80,3 +80,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to its types."""
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def sql_over_frame(df: DataFrame, query: str, name: str = "listings") -> DataFrame:
+    """Run Spark SQL over a DataFrame registered as the temporary view `name`
+    (spot-check and sampling queries written as SQL)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
