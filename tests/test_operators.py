@@ -85,3 +85,13 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert back[1] == orig[1]
     assert back[2]["price_raw"] is None and back[2]["description_raw"] in ("", None)
     assert back[2]["scraped_at"] == orig[2]["scraped_at"]
+
+
+def test_csv_reader_skips_byte_order_mark(spark):
+    folder = tempfile.mkdtemp(prefix="csv-bom-")
+    # Made-up export with a UTF-8 byte-order mark and a quoted multi-line field.
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8-sig") as f:
+        f.write('id,title_raw,price_raw,description_raw,url,scraped_at\n')
+        f.write('7,Titlu,N/A,"a\nb",https://imobil.example/x,2026-03-01T10:00:00.000000Z\n')
+    row = read_csv(spark, folder, RAW_LISTINGS_SCHEMA).first()
+    assert row["id"] == 7 and row["price_raw"] is None and row["description_raw"] == "a\nb"
