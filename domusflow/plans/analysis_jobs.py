@@ -402,7 +402,7 @@ def exact_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) for the jobs whose
+# Result SQL (DuckDB, over views named after the tables) for the jobs whose
 # result SQL can state exactly; tests compare each job with its statement.
 
 ZONE_SHARE_SQL = """

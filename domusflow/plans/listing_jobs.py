@@ -254,7 +254,7 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB, over views named after the tables) restating the
+# Result SQL (DuckDB, over views named after the tables) restating the
 # extraction rules; tests compare each job with its statement.
 
 _WS = r"[\s\x{0B}\p{Z}\x{1C}-\x{1F}\x{85}]"

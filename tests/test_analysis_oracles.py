@@ -1,4 +1,4 @@
-"""Analysis-table jobs against their reference SQL, on two table folders."""
+"""Analysis-table jobs against their result SQL, on two table folders."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder_name, name):
+def test_matches_result_sql(spark, data_root, folder_name, name):
     job, sql, key = CASES[name]
     folder = os.path.join(data_root, folder_name)
     assert_same(job(spark, folder), folder, sql, key, rel=1e-7)
