@@ -124,15 +124,18 @@ def welch(df: DataFrame, col: str, group_col: str, first, second, test: str) ->
     return out.withColumn("p_value", p).withColumn("significant", F.col("p_value") < ALPHA)
 
 
-def _anova_from_groups(groups: DataFrame) -> DataFrame:
-    """F statistic from per-group n, mean and population variance."""
-    g = groups.agg(
+def _anova_from_groups(groups: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """F statistic per `keys` from per-group n, mean and population variance."""
+    keys = list(keys)
+    g = groups.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("n").alias("n"),
         (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_grand"),
     )
-    # One row per group: the grand mean joins as a one-row broadcast.
-    parts = groups.withColumnRenamed("n", "_ni").crossJoin(F.broadcast(g)).groupBy("groups", "n").agg(
+    # One row per group: the grand means join as a small broadcast side.
+    joined = groups.withColumnRenamed("n", "_ni")
+    joined = joined.join(F.broadcast(g), keys) if keys else joined.crossJoin(F.broadcast(g))
+    parts = joined.groupBy(*keys, "groups", "n").agg(
         F.sum(F.col("_ni") * F.pow(F.col("mean") - F.col("_grand"), 2)).alias("ssb"),
         F.sum(F.col("_ni") * F.col("var_pop")).alias("ssw"),
     )
@@ -140,6 +143,7 @@ def _anova_from_groups(groups: DataFrame) -> DataFrame:
     df2 = F.col("n") - F.col("groups")
     stat = (F.col("ssb") / df1) / (F.col("ssw") / df2)
     return parts.select(
+        *keys,
         F.col("groups").cast("int").alias("groups"),
         F.col("n").cast("bigint").alias("n"),
         stat.alias("statistic"),
@@ -166,17 +170,30 @@ def levene(
 ) -> DataFrame:
     """Levene's test centred on group medians (Brown–Forsythe): ANOVA of
     |x − median of its group|."""
-    vals = df.select(F.col(group_col).alias("_g"), F.col(col).cast("double").alias("_x")).filter(
-        F.col("_g").isNotNull() & F.col("_x").isNotNull()
+    return levene_tests(df, col, [(test, group_col, levels)], accuracy)
+
+
+def levene_tests(df: DataFrame, col: str, specs: Sequence[tuple], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Several Levene tests in one scan. specs: (test, group column, levels or
+    None for every non-null level). Each row is tagged with every
+    (test, group) it belongs to; medians, deviations and group moments are
+    then computed for all tests at once."""
+    x = F.col(col).cast("double")
+    tags = []
+    for test, group_col, levels in specs:
+        g = F.col(group_col).cast("string")
+        member = g.isNotNull() if levels is None else g.isin([str(v) for v in levels])
+        tags.append(F.when(member & x.isNotNull(), F.struct(F.lit(test).alias("test"), g.alias("_g"))))
+    vals = df.select(F.explode(F.array_compact(F.array(*tags))).alias("_t"), x.alias("_x")).select("_t.*", "_x")
+    med = quantile_columns(vals, "_x", {"_med": 0.5}, ["test", "_g"], accuracy).drop("n")
+    # One median per (test, group): a small side, joined back to the rows.
+    z = vals.join(med, ["test", "_g"]).select("test", "_g", F.abs(F.col("_x") - F.col("_med")).alias("_z"))
+    moments = z.groupBy("test", "_g").agg(
+        F.count("_z").alias("n"), F.avg("_z").alias("mean"), F.var_pop("_z").alias("var_pop")
     )
-    if levels is not None:
-        vals = vals.filter(F.col("_g").isin(list(levels)))
-    med = quantile_columns(vals, "_x", {"_med": 0.5}, ["_g"], accuracy).drop("n")
-    # One median per group: a small side, joined back to the rows.
-    z = vals.join(med, "_g").select("_g", F.abs(F.col("_x") - F.col("_med")).alias("_z"))
-    res = _anova_from_groups(_moments(z, "_g", "_z"))
+    res = _anova_from_groups(moments, ["test"])
     return res.select(
-        F.lit(test).alias("test"), "groups", "n", "statistic", "df1", "df2", "p_value",
+        "test", "groups", "n", "statistic", "df1", "df2", "p_value",
         (F.col("p_value") >= ALPHA).alias("equal_variance"),
     )
 

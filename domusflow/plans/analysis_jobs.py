@@ -163,11 +163,15 @@ def one_sample_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def levene_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = analysis(spark, tables_dir)
-    return (
-        inference.levene(df, "unit_price", "age_band", [BAND_NEW, BAND_OLD], "new_vs_old")
-        .unionByName(inference.levene(df, "unit_price", "tier", None, "all_tiers"))
-        .unionByName(inference.levene(df, "unit_price", "tier", [AFFORDABLE, STANDARD], "accesibil_vs_standard"))
+    """Three median-centred Levene tests in one pass over the table."""
+    return inference.levene_tests(
+        analysis(spark, tables_dir),
+        "unit_price",
+        [
+            ("new_vs_old", "age_band", [BAND_NEW, BAND_OLD]),
+            ("all_tiers", "tier", None),
+            ("accesibil_vs_standard", "tier", [AFFORDABLE, STANDARD]),
+        ],
     )
 
 

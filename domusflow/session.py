@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
 
-    Reliable checkpoints and the tables jobs write between steps live there,
-    so they survive the loss of any executor.
+    Intermediate tables and job outputs live there, so they survive the loss
+    of any executor.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if sc.getCheckpointDir() is None:
-        if not configured:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every "
-                "executor can reach"
-            )
-        sc.setCheckpointDir(configured)
-    return (configured or sc.getCheckpointDir()).rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        try:
+            sc = spark.sparkContext
+            configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+        except Exception:
+            configured = None
+    if not configured:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    return configured.rstrip("/")
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -60,7 +58,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's splits.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
