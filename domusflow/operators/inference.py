@@ -35,10 +35,10 @@ def chi_square(df: DataFrame, row: str, col: str, test: str) -> DataFrame:
     # Level tables have one row per category level: small broadcast sides.
     full = cells.join(F.broadcast(rt), row).join(F.broadcast(ct), col).crossJoin(F.broadcast(tot))
     dof = (F.col("row_levels") - 1) * (F.col("col_levels") - 1)
-    e = F.col("_rt") * F.col("_ct") / F.col("n")
+    e = F.try_divide(F.col("_rt") * F.col("_ct"), F.col("n"))
     diff = F.abs(F.col("_o") - e)
     diff = F.when(dof == 1, F.greatest(diff - 0.5, F.lit(0.0))).otherwise(diff)
-    stat = full.groupBy("n", "row_levels", "col_levels").agg(F.sum(diff * diff / e).alias("chi2"))
+    stat = full.groupBy("n", "row_levels", "col_levels").agg(F.sum(F.try_divide(diff * diff, e)).alias("chi2"))
     dof = ((F.col("row_levels") - 1) * (F.col("col_levels") - 1)).cast("int")
     p = F.when(dof > 0, chi2_sf(F.col("chi2"), dof))
     return stat.select(
@@ -60,8 +60,8 @@ def association(chi: DataFrame) -> DataFrame:
         "test",
         "n",
         "chi2",
-        F.sqrt(F.col("chi2") / (F.col("chi2") + F.col("n"))).alias("contingency_coefficient"),
-        F.when(m > 0, F.sqrt(F.col("chi2") / (F.col("n") * m))).alias("cramers_v"),
+        F.sqrt(F.try_divide(F.col("chi2"), F.col("chi2") + F.col("n"))).alias("contingency_coefficient"),
+        F.when(m > 0, F.sqrt(F.try_divide(F.col("chi2"), F.col("n") * m))).alias("cramers_v"),
     )
 
 
@@ -85,7 +85,7 @@ def mean_interval(df: DataFrame, col: str, segment_col: str, level: float = 0.95
     ok = F.col("n") >= 2
     sd = F.when(ok, F.col("_sd"))
     q = t_quantile(F.lit(0.5 + level / 2), F.col("n") - 1)
-    half = q * sd / F.sqrt(F.col("n"))
+    half = F.try_divide(q * sd, F.sqrt(F.col("n")))
     return m.select(
         "segment", "n", "mean", sd.alias("sd"),
         F.when(ok, F.col("mean") - half).alias("lower"),
@@ -98,7 +98,7 @@ def t_test_one(df: DataFrame, col: str, mus: Sequence[float]) -> DataFrame:
     x = F.col(col).cast("double")
     m = df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("_sd"))
     mu_tab = m.select("*", F.explode(F.array(*[F.lit(float(v)) for v in mus])).alias("mu"))
-    t = (F.col("mean") - F.col("mu")) / (F.col("_sd") / F.sqrt(F.col("n")))
+    t = F.try_divide(F.col("mean") - F.col("mu"), F.try_divide(F.col("_sd"), F.sqrt(F.col("n"))))
     p = t_two_sided(F.abs(F.col("t")), F.col("dof"))
     return mu_tab.select("mu", "n", "mean", t.alias("t"), (F.col("n") - 1).alias("dof")).select(
         "mu", "n", "mean", "t", "dof", p.alias("p_value")
@@ -115,10 +115,13 @@ def welch(df: DataFrame, col: str, group_col: str, first, second, test: str) ->
         F.count(a).alias("n1"), F.count(b).alias("n2"), F.avg(a).alias("mean1"), F.avg(b).alias("mean2"),
         F.var_samp(a).alias("_v1"), F.var_samp(b).alias("_v2"),
     )
-    v1 = F.col("_v1") / F.col("n1")
-    v2 = F.col("_v2") / F.col("n2")
-    t = (F.col("mean1") - F.col("mean2")) / F.sqrt(v1 + v2)
-    dof = (v1 + v2) * (v1 + v2) / (v1 * v1 / (F.col("n1") - 1) + v2 * v2 / (F.col("n2") - 1))
+    v1 = F.try_divide(F.col("_v1"), F.col("n1"))
+    v2 = F.try_divide(F.col("_v2"), F.col("n2"))
+    t = F.try_divide(F.col("mean1") - F.col("mean2"), F.sqrt(v1 + v2))
+    dof = F.try_divide(
+        (v1 + v2) * (v1 + v2),
+        F.try_divide(v1 * v1, F.col("n1") - 1) + F.try_divide(v2 * v2, F.col("n2") - 1),
+    )
     out = m.select(F.lit(test).alias("test"), "n1", "n2", "mean1", "mean2", t.alias("t"), dof.alias("dof"))
     p = t_two_sided(F.abs(F.col("t")), F.col("dof"))
     return out.withColumn("p_value", p).withColumn("significant", F.col("p_value") < ALPHA)
@@ -130,7 +133,7 @@ def _anova_from_groups(groups: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     g = groups.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("n").alias("n"),
-        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_grand"),
+        F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n")).alias("_grand"),
     )
     # One row per group: the grand means join as a small broadcast side.
     joined = groups.withColumnRenamed("n", "_ni")
@@ -141,7 +144,7 @@ def _anova_from_groups(groups: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
     df1 = F.col("groups") - 1
     df2 = F.col("n") - F.col("groups")
-    stat = (F.col("ssb") / df1) / (F.col("ssw") / df2)
+    stat = F.try_divide(F.try_divide(F.col("ssb"), df1), F.try_divide(F.col("ssw"), df2))
     return parts.select(
         *keys,
         F.col("groups").cast("int").alias("groups"),
@@ -250,8 +253,8 @@ def corr_test(df: DataFrame, pairs: Sequence[tuple], z: float = 1.959964) -> Dat
     base = df.agg(F.array(*aggs).alias("_a")).select(F.inline("_a"))
     ok = (F.col("n") >= 4) & (F.abs(F.col("r")) < 1)
     n, r = F.col("n"), F.col("r")
-    t = r * F.sqrt((n - 2) / (1 - r * r))
-    half = F.lit(z) / F.sqrt(n - 3)
+    t = r * F.sqrt(F.try_divide(n - 2, 1 - r * r))
+    half = F.try_divide(F.lit(z), F.sqrt(n - 3))
     out = base.select(
         "x", "y", "n", F.when(F.col("n") >= 2, r).alias("r"),
         F.when(ok, t).alias("t"),

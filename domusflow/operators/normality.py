@@ -43,23 +43,27 @@ def omnibus(df: DataFrame, col: str) -> DataFrame:
     g1 = F.col("skewness")
     b2 = F.col("excess_kurtosis") + 3.0
     # Skewness score.
-    y = g1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    y = g1 * F.sqrt(F.try_divide((n + 1) * (n + 3), 6.0 * (n - 2)))
+    beta2 = F.try_divide(3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3), (n - 2) * (n + 5) * (n + 7) * (n + 9))
     w2 = -1 + F.sqrt(2 * (beta2 - 1))
-    delta = 1 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2 / (w2 - 1))
+    delta = F.try_divide(F.lit(1.0), F.sqrt(0.5 * F.log(w2)))
+    alpha = F.sqrt(F.try_divide(F.lit(2.0), w2 - 1))
     y = F.when(y == 0, F.lit(1.0)).otherwise(y)
-    z_skew = delta * F.log(y / alpha + F.sqrt(F.pow(y / alpha, 2) + 1))
+    ya = F.try_divide(y, alpha)
+    z_skew = delta * F.log(ya + F.sqrt(F.pow(ya, 2) + 1))
     # Kurtosis score.
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (b2 - e) / F.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + F.sqrt(1 + 4.0 / (sqrtbeta1 * sqrtbeta1)))
-    term1 = 1 - 2 / (9 * a)
-    denom = 1 + x * F.sqrt(2 / (a - 4.0))
-    term2 = F.signum(denom) * F.when(denom != 0, F.pow((1 - 2 / a) / F.abs(denom), 1 / 3.0))
-    z_kurt = (term1 - term2) / F.sqrt(2 / (9 * a))
+    e = F.try_divide(3.0 * (n - 1), n + 1)
+    varb2 = F.try_divide(24.0 * n * (n - 2) * (n - 3), (n + 1) * (n + 1) * (n + 3) * (n + 5))
+    x = F.try_divide(b2 - e, F.sqrt(varb2))
+    sqrtbeta1 = F.try_divide(6.0 * (n * n - 5 * n + 2), (n + 7) * (n + 9)) * F.sqrt(
+        F.try_divide(6.0 * (n + 3) * (n + 5), n * (n - 2) * (n - 3))
+    )
+    inv = F.try_divide(F.lit(1.0), sqrtbeta1)
+    a = 6.0 + 8.0 * inv * (2.0 * inv + F.sqrt(1 + 4.0 * inv * inv))
+    term1 = 1 - F.try_divide(F.lit(2.0), 9 * a)
+    denom = 1 + x * F.sqrt(F.try_divide(F.lit(2.0), a - 4.0))
+    term2 = F.signum(denom) * F.pow(F.try_divide(1 - F.try_divide(F.lit(2.0), a), F.abs(denom)), 1 / 3.0)
+    z_kurt = F.try_divide(term1 - term2, F.sqrt(F.try_divide(F.lit(2.0), 9 * a)))
     ok = F.col("n") >= 8
     out = m.select(
         "n", F.when(ok, z_skew).alias("z_skew"), F.when(ok, z_kurt).alias("z_kurt")
@@ -73,7 +77,7 @@ def qq_points(df: DataFrame, col: str) -> DataFrame:
     ranked = global_row_number(vals, "sample", name="i")
     n = vals.agg(F.count(F.lit(1)).alias("_n"))
     a = F.when(F.col("_n") <= 10, F.lit(3.0 / 8.0)).otherwise(F.lit(0.5))
-    p = (F.col("i") - a) / (F.col("_n") + 1 - 2 * a)
+    p = F.try_divide(F.col("i") - a, F.col("_n") + 1 - 2 * a)
     return ranked.crossJoin(F.broadcast(n)).select("i", "sample", normal_quantile(p).alias("theoretical"))
 
 
@@ -110,7 +114,7 @@ def shapiro_wilk(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     stats = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("_mean"))
     scored = ranked.join(stats, by) if by else ranked.crossJoin(F.broadcast(stats))
     n = F.col("n").cast("double")
-    m = normal_quantile((F.col("_i") - 0.375) / (n + 0.25))
+    m = normal_quantile(F.try_divide(F.col("_i") - 0.375, n + 0.25))
     scored = scored.withColumn("_m", m)
     sums = scored.groupBy(*by, "n").agg(
         F.sum(F.col("_m") * F.col("_m")).alias("_ssm"),
@@ -118,16 +122,18 @@ def shapiro_wilk(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
         F.max(F.when(F.col("_i") == F.col("n") - 1, F.col("_m"))).alias("_mn1"),
         F.sum(F.pow(F.col("_x") - F.col("_mean"), 2)).alias("_ss"),
     )
-    u = 1 / F.sqrt(n)
+    u = F.try_divide(F.lit(1.0), F.sqrt(n))
     rsm = F.sqrt(F.col("_ssm"))
-    an = _poly(_C1, u) + F.col("_mn") / rsm
-    an1 = _poly(_C2, u) + F.col("_mn1") / rsm
+    an = _poly(_C1, u) + F.try_divide(F.col("_mn"), rsm)
+    an1 = _poly(_C2, u) + F.try_divide(F.col("_mn1"), rsm)
     big = F.col("n") > 5
     phi = F.when(
         big,
-        (F.col("_ssm") - 2 * F.col("_mn") * F.col("_mn") - 2 * F.col("_mn1") * F.col("_mn1"))
-        / (1 - 2 * an * an - 2 * an1 * an1),
-    ).otherwise((F.col("_ssm") - 2 * F.col("_mn") * F.col("_mn")) / (1 - 2 * an * an))
+        F.try_divide(
+            F.col("_ssm") - 2 * F.col("_mn") * F.col("_mn") - 2 * F.col("_mn1") * F.col("_mn1"),
+            1 - 2 * an * an - 2 * an1 * an1,
+        ),
+    ).otherwise(F.try_divide(F.col("_ssm") - 2 * F.col("_mn") * F.col("_mn"), 1 - 2 * an * an))
     coeffs = sums.withColumn("_an", an).withColumn("_an1", F.when(big, an1)).withColumn("_phi", phi)
     keys = [*by, "n"]
     # a_i: the extreme weights from the polynomials, the rest m_i/√phi.
@@ -139,17 +145,17 @@ def shapiro_wilk(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
         .when(i == 1, -F.col("_an"))
         .when(big & (i == nn - 1), F.col("_an1"))
         .when(big & (i == 2), -F.col("_an1"))
-        .otherwise(F.col("_m") / F.sqrt(F.col("_phi")))
+        .otherwise(F.try_divide(F.col("_m"), F.sqrt(F.col("_phi"))))
     )
     w = joined.groupBy(*keys, "_ss").agg(F.sum(weight * F.col("_x")).alias("_num"))
-    stat = F.least(F.pow(F.col("_num"), 2) / F.col("_ss"), F.lit(1.0))
+    stat = F.least(F.try_divide(F.pow(F.col("_num"), 2), F.col("_ss")), F.lit(1.0))
     out = w.withColumn("w", F.when(F.col("_ss") > 0, stat))
     # p-value (Royston 1995).
     lw = F.log(1 - F.col("w"))
     ln_n = F.log(n)
-    z_large = (lw - _poly(_MU_LARGE, ln_n)) / F.exp(_poly(_SIGMA_LARGE, ln_n))
+    z_large = F.try_divide(lw - _poly(_MU_LARGE, ln_n), F.exp(_poly(_SIGMA_LARGE, ln_n)))
     gamma = _poly(_GAMMA_SMALL, n)
-    z_small = (-F.log(gamma - lw) - _poly(_MU_SMALL, n)) / F.exp(_poly(_SIGMA_SMALL, n))
+    z_small = F.try_divide(-F.log(gamma - lw) - _poly(_MU_SMALL, n), F.exp(_poly(_SIGMA_SMALL, n)))
     p3 = F.greatest(
         F.lit(0.0),
         F.lit(6.0 / math.pi) * (F.asin(F.sqrt(F.col("w"))) - F.lit(math.asin(math.sqrt(0.75)))),

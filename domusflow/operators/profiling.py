@@ -145,7 +145,7 @@ def frequency_share(df: DataFrame, col: str) -> DataFrame:
     counts = value_counts(df, col)
     total = counts.agg(F.sum("listings").alias("_total"))
     out = counts.crossJoin(F.broadcast(total))
-    prop = F.col("listings") / F.col("_total")
+    prop = F.try_divide(F.col("listings"), F.col("_total"))
     return out.select(col, "listings", prop.alias("proportion"), round_half_even(prop * 100, 2).alias("percent"))
 
 
@@ -217,7 +217,7 @@ def crosstab_row_percent(df: DataFrame, row: str, col: str) -> DataFrame:
     cells = crosstab(df, row, col)
     totals = cells.groupBy(row).agg(F.sum("listings").alias("_row_total"))
     return cells.join(totals, row).select(
-        row, col, "listings", (100.0 * F.col("listings") / F.col("_row_total")).alias("percent")
+        row, col, "listings", F.try_divide(100.0 * F.col("listings"), F.col("_row_total")).alias("percent")
     )
 
 
@@ -230,7 +230,7 @@ def equal_width_bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     def lower(b):
         return lo + (b - 1) * w
 
-    guess = F.least(F.greatest(F.floor((x - lo) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
+    guess = F.least(F.greatest(F.floor(F.try_divide(x - lo, w)).cast("int") + 1, F.lit(1)), F.lit(bins))
     fixed = F.when(x < lower(guess), guess - 1).when(x >= lower(guess + 1), guess + 1).otherwise(guess)
     return F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
 
@@ -303,7 +303,7 @@ def kernel_density(values: DataFrame, col: str, points: int = 100) -> DataFrame:
         "x", F.col("_lo") + (F.col("j") - 1) * step
     )
     contrib = vals.crossJoin(F.broadcast(grid)).groupBy("j", "x", "_n", "_b").agg(
-        F.sum(F.exp(-F.pow(F.col("x") - F.col("_e"), 2) / (2 * F.col("_b") * F.col("_b")))).alias("_s")
+        F.sum(F.exp(-F.try_divide(F.pow(F.col("x") - F.col("_e"), 2), 2 * F.col("_b") * F.col("_b")))).alias("_s")
     )
-    dens = F.col("_s") / (F.col("_n") * F.col("_b") * F.lit((2 * 3.141592653589793) ** 0.5))
+    dens = F.try_divide(F.col("_s"), F.col("_n") * F.col("_b") * F.lit((2 * 3.141592653589793) ** 0.5))
     return contrib.select(F.col("j").cast("int").alias("j"), "x", dens.alias("density"))

@@ -188,7 +188,7 @@ def coefficient_table(spark: SparkSession, model: LinearModel, level: float = 0.
     base = spark.createDataFrame(rows, "position int, term string, estimate double, std_error double")
     dof = F.lit(model.dof_resid)
     q = t_quantile(F.lit(0.5 + level / 2), dof)
-    t = F.col("estimate") / F.col("std_error")
+    t = F.try_divide(F.col("estimate"), F.col("std_error"))
     return base.select(
         "position", "term", "estimate", "std_error", t.alias("t_value"),
         t_two_sided(F.abs(t), dof).alias("p_value"),
@@ -200,13 +200,15 @@ def coefficient_table(spark: SparkSession, model: LinearModel, level: float = 0.
 def fit_statistics(spark: SparkSession, model: LinearModel) -> DataFrame:
     """R², adjusted R², F test, log-likelihood, AIC, BIC, condition number."""
     n, k, sse, sst = model.n, model.k, model.sse, model.sst
-    r2 = 1.0 - sse / sst if sst > 0 else float("nan")
-    adj = 1.0 - (1.0 - r2) * (n - 1) / (n - k)
-    f = ((sst - sse) / (k - 1)) / (sse / (n - k)) if k > 1 and sse > 0 else float("nan")
-    ll = -n / 2.0 * (math.log(2 * math.pi * sse / n) + 1.0)
+    r2 = 1.0 - sse / sst if sst > 0 else None
+    adj = 1.0 - (1.0 - r2) * (n - 1) / (n - k) if r2 is not None else None
+    f = ((sst - sse) / (k - 1)) / (sse / (n - k)) if k > 1 and sse > 0 else None
+    ll = -n / 2.0 * (math.log(2 * math.pi * sse / n) + 1.0) if sse > 0 else None
+    aic = -2 * ll + 2 * k if ll is not None else None
+    bic = -2 * ll + k * math.log(n) if ll is not None else None
     eig = np.linalg.eigvalsh(model.xtx)
-    cond = math.sqrt(eig.max() / eig.min()) if eig.min() > 0 else float("inf")
-    row = [(n, k, r2, adj, f, ll, -2 * ll + 2 * k, -2 * ll + k * math.log(n), cond)]
+    cond = math.sqrt(eig.max() / eig.min()) if eig.min() > 0 else None
+    row = [(n, k, r2, adj, f, ll, aic, bic, cond)]
     base = spark.createDataFrame(
         row,
         "n bigint, k int, r_squared double, adj_r_squared double, f_stat double, "
@@ -231,10 +233,10 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
     s = math.sqrt(model.s2)
     out = with_residuals(df, model).withColumn("leverage", model.leverage())
     one_minus = 1 - F.col("leverage")
-    std = F.when(one_minus > 0, F.col("residual") / (F.lit(s) * F.sqrt(one_minus)))
+    std = F.when(one_minus > 0, F.try_divide(F.col("residual"), F.lit(s) * F.sqrt(one_minus)))
     cooks = F.when(
         one_minus > 0,
-        F.col("residual") * F.col("residual") * F.col("leverage") / (F.lit(model.k * model.s2) * one_minus * one_minus),
+        F.try_divide(F.col("residual") * F.col("residual") * F.col("leverage"), F.lit(model.k * model.s2) * one_minus * one_minus),
     )
     return out.withColumn("std_residual", std).withColumn("cooks_d", cooks)
 
@@ -353,13 +355,13 @@ def simple_fit(df: DataFrame, y: Column, x: Column, by: Sequence[str] = ()) -> D
         F.avg("_y").alias("my"),
     )
     ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
-    slope = F.when(ok, F.col("sxy") / F.col("sxx"))
-    sse = F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")
+    slope = F.when(ok, F.try_divide(F.col("sxy"), F.col("sxx")))
+    sse = F.col("syy") - F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx"))
     return agg.select(
         *by, "n",
         F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
         slope.alias("slope"),
-        F.when(ok & (F.col("syy") > 0), 1 - sse / F.col("syy")).alias("r_squared"),
+        F.when(ok & (F.col("syy") > 0), 1 - F.try_divide(sse, F.col("syy"))).alias("r_squared"),
         F.when(ok, F.greatest(sse, F.lit(0.0))).alias("sse"),
         F.col("sxx"),
     )

@@ -68,7 +68,7 @@ def comparables(listings: DataFrame, requests: DataFrame, half_width: float = 5.
     return out.select(
         "request_id",
         F.coalesce("comparables", F.lit(0)).cast("bigint").alias("comparables"),
-        (F.col("_total") / F.col("comparables")).alias("mean_price"),
+        F.try_divide(F.col("_total"), F.col("comparables")).alias("mean_price"),
     )
 
 
@@ -80,7 +80,7 @@ def valuation_gaps(valued: DataFrame, comps: DataFrame) -> DataFrame:
     gap = F.abs(F.col("estimate") - F.col("comparable_mean"))
     return joined.select(
         "request_id", "estimate", "comparable_mean", gap.alias("abs_gap"),
-        F.when(F.col("comparable_mean") != 0, 100 * gap / F.col("comparable_mean")).alias("pct_gap"),
+        F.when(F.col("comparable_mean") != 0, F.try_divide(100 * gap, F.col("comparable_mean"))).alias("pct_gap"),
     )
 
 
@@ -89,6 +89,6 @@ def flag_overpriced(valued: DataFrame, margin: float = 0.2) -> DataFrame:
     ok = F.col("asking_price").isNotNull() & F.col("estimate").isNotNull() & (F.col("estimate") > 0)
     return valued.select(
         "request_id", "asking_price", "estimate",
-        F.when(ok, F.col("asking_price") / F.col("estimate")).alias("ratio"),
+        F.when(ok, F.try_divide(F.col("asking_price"), F.col("estimate"))).alias("ratio"),
         F.when(ok, F.col("asking_price") >= (1 + margin) * F.col("estimate")).alias("overpriced"),
     )

@@ -118,11 +118,11 @@ def cheapest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def budget_area_by_zone(spark: SparkSession, tables_dir: str, budget: float = 100_000.0) -> DataFrame:
     df = analysis(spark, tables_dir).filter(F.col("zone").isNotNull() & F.col("unit_price").isNotNull())
     zones = df.groupBy("zone").agg(F.count(F.lit(1)).alias("listings"), F.avg("unit_price").alias("avg_unit_price"))
-    zones = zones.withColumn("area_for_budget", F.lit(budget) / F.col("avg_unit_price"))
+    zones = zones.withColumn("area_for_budget", F.try_divide(F.lit(budget), F.col("avg_unit_price")))
     smallest = zones.agg(F.min("area_for_budget").alias("_min"))
     return zones.crossJoin(F.broadcast(smallest)).select(
         "zone", "listings", "avg_unit_price", "area_for_budget",
-        (F.col("area_for_budget") / F.col("_min")).alias("ratio_to_smallest"),
+        F.try_divide(F.col("area_for_budget"), F.col("_min")).alias("ratio_to_smallest"),
     )
 
 
@@ -218,11 +218,11 @@ def simple_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     from domusflow.functions.distributions import t_two_sided
 
     ok = (F.col("n") >= 3) & (F.col("sxx") > 0)
-    se = F.when(ok, F.sqrt(F.col("sse") / (F.col("n") - 2) / F.col("sxx")))
+    se = F.when(ok, F.sqrt(F.try_divide(F.try_divide(F.col("sse"), F.col("n") - 2), F.col("sxx"))))
     out = fit.select(
         "n", F.when(ok, F.col("intercept")).alias("intercept"), F.when(ok, F.col("slope")).alias("slope"),
         F.when(ok, F.col("r_squared")).alias("r_squared"), se.alias("slope_se"),
-    ).withColumn("slope_t", F.col("slope") / F.col("slope_se"))
+    ).withColumn("slope_t", F.try_divide(F.col("slope"), F.col("slope_se")))
     return out.withColumn("slope_p", t_two_sided(F.abs(F.col("slope_t")), F.col("n") - 2))
 
 
@@ -241,7 +241,7 @@ def multiple_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loglog_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = analysis(spark, tables_dir).filter((F.col("price") > 0) & (F.col("area") > 0))
     fit = regression.simple_fit(df, F.log("price"), F.log("area"))
-    aic = F.col("n") * (F.log(2 * 3.141592653589793 * F.col("sse") / F.col("n")) + 1) + 4
+    aic = F.col("n") * (F.log(F.try_divide(2 * 3.141592653589793 * F.col("sse"), F.col("n"))) + 1) + 4
     return fit.select("n", "intercept", F.col("slope").alias("elasticity"), "r_squared", aic.alias("aic"))
 
 
@@ -317,16 +317,16 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
         fit = regression.simple_fit(frame, y, x)
         return fit.select(
             F.lit(name).alias("model"), "n", F.lit(2).alias("k"), "r_squared",
-            (F.col("n") * (F.log(two_pi * F.col("sse") / F.col("n")) + 1) + 4).alias("aic"),
+            (F.col("n") * (F.log(F.try_divide(two_pi * F.col("sse"), F.col("n"))) + 1) + 4).alias("aic"),
         )
 
     model = _multiple_model(df)
     mult = spark.createDataFrame(
-        [("multiple", model.n, model.k, 1 - model.sse / model.sst, model.sse)],
+        [("multiple", model.n, model.k, 1 - model.sse / model.sst if model.sst > 0 else None, model.sse)],
         "model string, n bigint, k int, r_squared double, _sse double",
     ).select(
         "model", "n", "k", "r_squared",
-        (F.col("n") * (F.log(two_pi * F.col("_sse") / F.col("n")) + 1) + 2 * F.col("k")).alias("aic"),
+        (F.col("n") * (F.log(F.try_divide(two_pi * F.col("_sse"), F.col("n"))) + 1) + 2 * F.col("k")).alias("aic"),
     )
     pos = df.filter((F.col("price") > 0) & (F.col("area") > 0))
     rows = (
@@ -337,8 +337,8 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     n, k, r2 = F.col("n"), F.col("k"), F.col("r_squared")
     return rows.select(
         "model", "n", "k", "r_squared",
-        (1 - (1 - r2) * (n - 1) / (n - k)).alias("adj_r_squared"),
-        ((r2 / (k - 1)) / ((1 - r2) / (n - k))).alias("f_stat"),
+        (1 - F.try_divide((1 - r2) * (n - 1), n - k)).alias("adj_r_squared"),
+        F.try_divide(F.try_divide(r2, k - 1), F.try_divide(1 - r2, n - k)).alias("f_stat"),
         "aic",
     )
 
@@ -358,7 +358,7 @@ def durbin_watson(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = ordering.lag_pairs(res, "id", "e")
     num = pairs.agg(F.sum(F.pow(F.col("e") - F.col("prev"), 2)).alias("_num"))
     den = res.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("e") * F.col("e")).alias("_den"))
-    return den.crossJoin(num).select("n", (F.coalesce("_num", F.lit(0.0)) / F.col("_den")).alias("durbin_watson"))
+    return den.crossJoin(num).select("n", F.try_divide(F.coalesce("_num", F.lit(0.0)), F.col("_den")).alias("durbin_watson"))
 
 
 def jarque_bera(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,7 +128,7 @@ def layout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = layouts.groupBy("layout").agg(F.count(F.lit(1)).alias("listings"))
     total = counts.agg(F.sum("listings").alias("_total"))
     return counts.crossJoin(F.broadcast(total)).select(
-        "layout", "listings", profiling.round_half_even(100.0 * F.col("listings") / F.col("_total"), 2).alias("percent")
+        "layout", "listings", profiling.round_half_even(F.try_divide(100.0 * F.col("listings"), F.col("_total")), 2).alias("percent")
     )
 
 
