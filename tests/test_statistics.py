@@ -230,3 +230,69 @@ def test_qq_points_against_sorted_values(spark, mid_dir):
 
     n = len(qq)
     assert qq.theoretical.iloc[0] == pytest.approx(NormalDist().inv_cdf(0.5 / n), rel=1e-9)
+
+
+def test_simple_regression_and_prediction_intervals_against_numpy(spark, mid_dir, pdf):
+    d = pdf.dropna(subset=["price", "area"])
+    x, y = d.area.to_numpy(), d.price.to_numpy()
+    slope, intercept = np.polyfit(x, y, 1)
+    e = y - (intercept + slope * x)
+    se = math.sqrt((e @ e) / (len(x) - 2) / ((x - x.mean()) ** 2).sum())
+    got = A.simple_regression(spark, mid_dir).first()
+    assert got["slope"] == pytest.approx(slope, rel=1e-9) and got["intercept"] == pytest.approx(intercept, rel=1e-9)
+    assert got["slope_se"] == pytest.approx(se, rel=1e-9)
+
+    from domusflow.plans import valuation_jobs as V
+
+    m = pdf.dropna(subset=["price", "area", "rooms", "tier"])
+    levels = sorted(m.tier.unique())
+    X = np.column_stack([np.ones(len(m)), m.area, m.rooms] + [(m.tier == lv).astype(float) for lv in levels[1:]])
+    beta, *_ = np.linalg.lstsq(X, m.price.to_numpy(), rcond=None)
+    r = m.price.to_numpy() - X @ beta
+    s = math.sqrt(r @ r / (len(m) - X.shape[1]))
+    inv = np.linalg.inv(X.T @ X)
+    q = D.student_t_quantile(0.975, len(m) - X.shape[1])
+    reqs = spark.read.parquet(f"{mid_dir}/valuation_requests.parquet").dropDuplicates(["request_id"]).toPandas()
+    got = V.prediction_intervals(spark, mid_dir).toPandas().set_index("request_id")
+    for row in reqs.head(50).itertuples():
+        if pd_isna(row.area) or pd_isna(row.rooms):
+            assert pd_isna(got.loc[row.request_id].estimate)
+            continue
+        xv = np.array([1.0, row.area, row.rooms] + [1.0 if row.tier == lv else 0.0 for lv in levels[1:]])
+        h = xv @ inv @ xv
+        est = xv @ beta
+        g = got.loc[row.request_id]
+        assert g.estimate == pytest.approx(est, rel=1e-7)
+        assert g.mean_high - g.estimate == pytest.approx(q * s * math.sqrt(h), rel=1e-6)
+        assert g.obs_high - g.estimate == pytest.approx(q * s * math.sqrt(1 + h), rel=1e-6)
+
+
+def pd_isna(v):
+    return v is None or (isinstance(v, float) and math.isnan(v))
+
+
+def test_approximate_figures_keep_their_promises(spark, mid_dir):
+    import duckdb
+
+    got = A.approx_price_quantiles(spark, mid_dir).collect()
+    prices = np.sort(A.analysis(spark, mid_dir).filter("price IS NOT NULL").toPandas().price.to_numpy())
+    n = len(prices)
+    values = []
+    for r in got:
+        assert r["n"] == n and r["value"] in set(prices)
+        below, at_most = np.sum(prices < r["value"]), np.sum(prices <= r["value"])
+        assert below <= (r["p"] + 0.001) * n and at_most >= (r["p"] - 0.001) * n
+        values.append((r["p"], r["value"]))
+    assert [v for _, v in sorted(values)] == sorted(v for _, v in values)
+
+    from domusflow.plans import listing_jobs as L
+
+    months = {r["month"]: r for r in L.approx_distinct_listings(spark, mid_dir).collect()}
+    exact = duckdb.sql(
+        f"SELECT strftime(scraped_at AT TIME ZONE 'UTC', '%Y-%m') AS m, count(*) AS n, count(DISTINCT url) AS d "
+        f"FROM '{mid_dir}/raw_listings.parquet' GROUP BY 1"
+    ).fetchall()
+    assert len(months) == len(exact)
+    for m, n_rows, d in exact:
+        assert months[m]["rows"] == n_rows
+        assert abs(months[m]["distinct_urls"] - d) <= 0.05 * d
