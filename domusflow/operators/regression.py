@@ -71,7 +71,7 @@ class LinearModel:
     def s2(self) -> float:
         return self.sse / self.dof_resid if self.dof_resid > 0 else float("nan")
 
-    def design(self, strict_levels: bool = False) -> list:
+    def design(self) -> list:
         """(term, Column) pairs; an unknown or null level scores as baseline."""
         cols = []
         if self.intercept:

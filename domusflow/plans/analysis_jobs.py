@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from domusflow.config import DEFAULT_RULES
 from domusflow.operators import inference, normality, ordering, profiling, regression
 from domusflow.operators.outliers import iqr_cascade_steps, iqr_outliers_of, max_ties, rule_violations
-from domusflow.operators.quantiles import exact_quantiles
 from domusflow.sources.tables import read_table
 
 NUMERIC = ["price", "area", "rooms", "unit_price"]
@@ -400,11 +399,6 @@ def fitted_curve(spark: SparkSession, tables_dir: str, points: int = 100) -> Dat
     return lin.unionByName(log)
 
 
-def exact_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact interpolated price quartiles of the analysis table."""
-    return exact_quantiles(analysis(spark, tables_dir), "price", [0.25, 0.5, 0.75])
-
-
 # ----------------------------------------------------------------------------
 # Result SQL (DuckDB, over views named after the tables) for the jobs whose
 # result SQL can state exactly; tests compare each job with its statement.

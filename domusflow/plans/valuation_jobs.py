@@ -8,7 +8,6 @@ every scoring job loads the saved table, so scoring never refits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from domusflow.operators import regression, valuation
 from domusflow.plans.analysis_jobs import AGE, TIER, analysis
