@@ -16,30 +16,13 @@ from pyspark.sql import functions as F
 from domusflow.operators.quantiles import DEFAULT_ACCURACY, iqr_fences, within
 
 
-# Largest value count whose quartiles one task may compute with Spark's
-# exact `percentile` (its buffer holds every value of the group).
-SINGLE_TASK_VALUES = 200_000
-
-
 def fences_of(df: DataFrame, col: str, k: float = 1.5, accuracy: int = DEFAULT_ACCURACY):
     """(lower, upper) fences of the non-null values as Python floats, or
-    None when the column has no value.
-
-    The count decides the plan: up to SINGLE_TASK_VALUES values, Spark's
-    exact `percentile` answers in one aggregate with a buffer of proven size;
-    above it, the distributed bracketed quantiles do.
-    """
-    values = df.filter(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double")))
-    n = values.count()
-    if n == 0:
+    None when the column has no value."""
+    row = iqr_fences(df, col, k, accuracy=accuracy).first()
+    if row is None:
         return None
-    if n <= SINGLE_TASK_VALUES:
-        q1, q3 = values.agg(F.percentile(F.col(col).cast("double"), [0.25, 0.75])).first()[0]
-    else:
-        row = iqr_fences(values, col, k, accuracy=accuracy).first()
-        q1, q3 = row["q1"], row["q3"]
-    iqr = q3 - q1
-    return float(q1 - k * iqr), float(q3 + k * iqr)
+    return float(row["lower_fence"]), float(row["upper_fence"])
 
 
 def iqr_filter(df: DataFrame, col: str, k: float = 1.5, fences=None) -> DataFrame:

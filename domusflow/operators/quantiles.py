@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 20_000
 
+# Largest group whose quantiles one task may compute with Spark's exact
+# `percentile` (its buffer holds every value of the group).
+SINGLE_TASK_VALUES = 200_000
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -34,15 +38,34 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    single_task_values: int = SINGLE_TASK_VALUES,
 ) -> DataFrame:
     """One row per group and probability: `by..., p, n, value`.
 
     value is the linear interpolation between order statistics at position
     p·(n−1) (0-based) of the group's non-null values; groups with no value
     are absent.
+
+    The largest group size picks the plan (one small aggregate decides it):
+    when every group has at most `single_task_values` values, Spark's exact
+    `percentile` runs as one grouped aggregate with buffers of proven size;
+    otherwise the bracketed, distributed plan below runs.
     """
     by = list(by)
     probs = [float(p) for p in probs]
+    values = df.select(*by, F.col(value_col).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
+    )
+    largest = values.groupBy(*by).count().agg(F.max("count")).first()[0]
+    if largest is not None and largest <= single_task_values:
+        exact = values.groupBy(*by).agg(F.count("*").alias("n"), F.percentile("_v", probs).alias("_q"))
+        return exact.select(
+            *by, F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("value"))), "n"
+        ).select(*by, "p", "n", "value")
+    return _bracketed_quantiles(values.withColumnRenamed("_v", "_value"), "_value", probs, by, accuracy)
+
+
+def _bracketed_quantiles(df, value_col, probs, by, accuracy):
     delta = 5.0 / accuracy
     bracket = []
     for p in probs:

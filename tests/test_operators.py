@@ -23,11 +23,14 @@ from domusflow.sources.tables import RAW_LISTINGS_SCHEMA
 @given(
     values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=400),
     accuracy=st.sampled_from([10, 100, 100_000]),
+    single_task=st.sampled_from([0, 200_000]),
 )
-def test_exact_quantiles_match_numpy(spark, values, accuracy):
+def test_exact_quantiles_match_numpy(spark, values, accuracy, single_task):
     groups = [i % 3 for i in range(len(values))]
     df = spark.createDataFrame(list(zip(groups, [float(v) for v in values])), "g int, x double")
-    got = exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], by=["g"], accuracy=accuracy).collect()
+    got = exact_quantiles(
+        df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], by=["g"], accuracy=accuracy, single_task_values=single_task
+    ).collect()
     arr, grp = np.array(values, float), np.array(groups)
     for r in got:
         assert r["value"] == pytest.approx(np.quantile(arr[grp == r["g"]], r["p"]), abs=1e-9)
