@@ -1,8 +1,8 @@
 """Exact, distributed quantiles with linear interpolation.
 
 `percentile` keeps every distinct value of a group in one unspillable
-buffer, which does not hold for a whole large table. Here the exact answer
-comes from three bounded steps:
+buffer: fine for groups of bounded size, which use it, but not for a whole
+large table. Larger groups get the exact answer from three bounded steps:
 
 1. one aggregate per group: the count, min, max and a mergeable
    `percentile_approx` sketch of a narrow probability bracket around each

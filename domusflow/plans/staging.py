@@ -1,9 +1,10 @@
 """Raw listing rows to typed staging rows.
 
 `listing_features` is one projection over the raw table: every feature is a
-JVM expression and the zone lookup a compiled `CASE` chain, so the whole job
-is a single scan stage with no shuffle. Filters that follow are pushed into
-the same stage.
+JVM expression and the zone lookup a compiled `CASE` chain, so staging is a
+single scan stage with no shuffle (an input of fewer splits than cores is
+first spread over the cores). Filters that follow run in the same stage,
+after the features are computed once.
 """
 
 from __future__ import annotations
