@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from domusflow.config import DEFAULT_RULES, ListingRules
 from domusflow.functions import prices, text
 from domusflow.operators import ordering, profiling
-from domusflow.operators.outliers import iqr_cascade_steps, rule_filter
-from domusflow.operators.quantiles import iqr_fences, within
+from domusflow.operators.outliers import iqr_cascade_steps, iqr_filter, rule_filter
 from domusflow.plans import staging
 from domusflow.session import cut_lineage, utc_month, work_folder
 from domusflow.sources.files import append_table, read_csv, write_csv
@@ -68,11 +67,7 @@ def zone_price_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     mapped = cut_lineage(
         staged.filter(F.col("zone") != F.lit(DEFAULT_RULES.unmapped_zone)).select("zone", "price", "unit_price")
     )
-    fences = iqr_fences(mapped, "price").select("lower_fence", "upper_fence")
-    # One fence row: a broadcast side of proven size.
-    kept = mapped.crossJoin(F.broadcast(fences)).filter(
-        within(F.col("price"), F.col("lower_fence"), F.col("upper_fence"))
-    )
+    kept = iqr_filter(mapped, "price", DEFAULT_RULES.iqr_k)
     zones = kept.groupBy("zone").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("price").alias("avg_price"),
