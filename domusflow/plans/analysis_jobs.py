@@ -23,6 +23,7 @@ AFFORDABLE, STANDARD = "Accesibil/Rezidential", "Standard/Urban"
 
 
 def analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysis table of the folder."""
     return read_table(spark, tables_dir, "analysis_listings")
 
 
@@ -30,20 +31,24 @@ def analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose price is missing or outside the 1.5·IQR fences, with the fences."""
     return iqr_outliers_of(analysis(spark, tables_dir), "price")
 
 
 def iqr_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IQR filters on price, then area, then unit price, each on the rows left."""
     return iqr_cascade_steps(analysis(spark, tables_dir), ["price", "area", "unit_price"])
 
 
 def plausibility_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listing and implausibility rule it breaks."""
     return rule_violations(analysis(spark, tables_dir), DEFAULT_RULES.plausibility_rules).select(
         "id", "rule", "price", "area", "rooms"
     )
 
 
 def most_expensive_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing tied at the highest price."""
     return max_ties(analysis(spark, tables_dir), "price")
 
 
@@ -51,60 +56,74 @@ def most_expensive_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct value combinations (ignoring the id) and repeats."""
     return profiling.duplicate_count(analysis(spark, tables_dir), ignore=("id",))
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample sd, min, quartiles and max of each numeric column."""
     return profiling.describe_numeric(analysis(spark, tables_dir), NUMERIC)
 
 
 def describe_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, distinct values and most frequent value of each text column."""
     return profiling.describe_text(analysis(spark, tables_dir), TEXT)
 
 
 def segment_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-price count, mean, median, sd and max overall and per tier."""
     return profiling.segment_stats(analysis(spark, tables_dir), "unit_price", "tier")
 
 
 def column_minima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Independent minimum of every column among two-room listings."""
     return profiling.column_minima(analysis(spark, tables_dir), F.col("rooms") == 2)
 
 
 def zone_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per zone with their proportion and percentage."""
     return profiling.frequency_share(analysis(spark, tables_dir), "zone")
 
 
 def zone_mean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean asking price per zone, ranked cheapest first."""
     return profiling.ranked_group_mean(analysis(spark, tables_dir), "zone", "price", "mean_price")
 
 
 def crosstab_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier by layout counts, empty cells included."""
     return profiling.crosstab(analysis(spark, tables_dir), "tier", "layout")
 
 
 def crosstab_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier by age band counts with row, column and grand totals."""
     return profiling.crosstab_margins(analysis(spark, tables_dir), "tier", "age_band")
 
 
 def crosstab_row_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age-band mix within each tier, in percent of the tier."""
     return profiling.crosstab_row_percent(analysis(spark, tables_dir), "tier", "age_band")
 
 
 def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten equal-width price bins, empty bins included."""
     return profiling.histogram(analysis(spark, tables_dir), "price", 10)
 
 
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot figures of unit price per tier."""
     return profiling.box_stats(analysis(spark, tables_dir), "unit_price", "tier")
 
 
 def area_price_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per 10 m² × 20,000 EUR cell, split by rooms."""
     return profiling.scatter_cells(
         analysis(spark, tables_dir), "area", "price", "rooms", 10.0, 20000.0, "area_from", "price_from"
     )
 
 
 def cheapest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten cheapest listings, numbered."""
     df = analysis(spark, tables_dir)
     top = df.filter(F.col("price").isNotNull()).orderBy("price", "id").limit(10)
     from pyspark.sql import Window
@@ -115,6 +134,7 @@ def cheapest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def budget_area_by_zone(spark: SparkSession, tables_dir: str, budget: float = 100_000.0) -> DataFrame:
+    """Square metres EUR 100,000 buys per zone, relative to the dearest zone."""
     df = analysis(spark, tables_dir).filter(F.col("zone").isNotNull() & F.col("unit_price").isNotNull())
     zones = df.groupBy("zone").agg(F.count(F.lit(1)).alias("listings"), F.avg("unit_price").alias("avg_unit_price"))
     zones = zones.withColumn("area_for_budget", F.try_divide(F.lit(budget), F.col("avg_unit_price")))
@@ -143,6 +163,7 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chi_square_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-square independence tests: tier by age band, zone by rooms."""
     df = analysis(spark, tables_dir)
     return inference.chi_square(df, "tier", "age_band", "tier_by_age_band").unionByName(
         inference.chi_square(df, "zone", "rooms", "zone_by_rooms")
@@ -150,14 +171,17 @@ def chi_square_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def association_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contingency coefficient and Cramér's V of the two contingency tables."""
     return inference.association(chi_square_test(spark, tables_dir))
 
 
 def mean_confidence_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """95% interval of mean unit price overall and per tier."""
     return inference.mean_interval(analysis(spark, tables_dir), "unit_price", "tier")
 
 
 def one_sample_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-sided t-tests of mean unit price against 1700 and 1850."""
     return inference.t_test_one(analysis(spark, tables_dir), "unit_price", [1700.0, 1850.0])
 
 
@@ -175,6 +199,7 @@ def levene_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def welch_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Welch t-tests of unit price: new vs old buildings, affordable vs standard zones."""
     df = analysis(spark, tables_dir)
     return inference.welch(df, "unit_price", "age_band", BAND_NEW, BAND_OLD, "new_vs_old").unionByName(
         inference.welch(df, "unit_price", "tier", AFFORDABLE, STANDARD, "accesibil_vs_standard")
@@ -182,15 +207,18 @@ def welch_t_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anova_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-way ANOVA of unit price across tiers."""
     return inference.anova(analysis(spark, tables_dir), "unit_price", "tier")
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson matrix of price, area, rooms and unit price, overall and affordable tier."""
     segments = {"All": F.lit(True), AFFORDABLE: F.col("tier") == F.lit(AFFORDABLE)}
     return inference.corr_matrix(analysis(spark, tables_dir), NUMERIC, segments)
 
 
 def correlation_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tests and Fisher intervals of three price, area and rooms correlations."""
     return inference.corr_test(analysis(spark, tables_dir), [("price", "area"), ("price", "rooms"), ("area", "rooms")])
 
 
@@ -202,6 +230,7 @@ def _multiple_model(df: DataFrame) -> regression.LinearModel:
 
 
 def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regression design: constant, area, rooms and tier dummies."""
     df = analysis(spark, tables_dir)
     rows = df.filter(F.col("area").isNotNull() & F.col("rooms").isNotNull() & F.col("tier").isNotNull())
     levels = regression.category_levels(rows, "tier")
@@ -213,6 +242,7 @@ def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def simple_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price on area by least squares, with slope inference."""
     fit = regression.simple_fit(analysis(spark, tables_dir), F.col("price"), F.col("area"))
     from domusflow.functions.distributions import t_two_sided
 
@@ -226,6 +256,7 @@ def simple_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price on area fitted within each tier."""
     df = analysis(spark, tables_dir).filter(F.col("tier").isNotNull())
     return regression.simple_fit(df, F.col("price"), F.col("area"), by=["tier"]).select(
         "tier", "n", "intercept", "slope", "r_squared"
@@ -233,11 +264,13 @@ def regression_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multiple_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coefficient table of price on area, rooms and tier."""
     model = _multiple_model(analysis(spark, tables_dir))
     return regression.coefficient_table(spark, model).drop("position")
 
 
 def loglog_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log price on log area; the slope is the price elasticity of area."""
     df = analysis(spark, tables_dir).filter((F.col("price") > 0) & (F.col("area") > 0))
     fit = regression.simple_fit(df, F.log("price"), F.log("area"))
     aic = F.col("n") * (F.log(F.try_divide(2 * 3.141592653589793 * F.col("sse"), F.col("n"))) + 1) + 4
@@ -245,20 +278,24 @@ def loglog_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """R², adjusted R², F test, likelihood, AIC, BIC, condition number."""
     return regression.fit_statistics(spark, _multiple_model(analysis(spark, tables_dir)))
 
 
 def regression_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted price and residual of every row of the multiple regression."""
     df = analysis(spark, tables_dir)
     return regression.with_residuals(df, _multiple_model(df)).select("id", "price", "fitted", "residual")
 
 
 def leverage_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leverage and standardized residual of every row of the multiple regression."""
     df = analysis(spark, tables_dir)
     return regression.with_influence(df, _multiple_model(df)).select("id", "residual", "leverage", "std_residual")
 
 
 def cooks_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cook's distance, influence flags and rank of every row."""
     df = analysis(spark, tables_dir)
     model = _multiple_model(df)
     infl = regression.with_influence(df, model).select("id", "cooks_d")
@@ -273,12 +310,14 @@ def cooks_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def qq_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normal Q-Q points of the standardized residuals."""
     df = analysis(spark, tables_dir)
     infl = regression.with_influence(df, _multiple_model(df))
     return normality.qq_points(infl, "std_residual")
 
 
 def residual_spread(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Residual level and spread in ten bins of fitted price."""
     df = analysis(spark, tables_dir)
     infl = regression.with_influence(df, _multiple_model(df))
     rng = infl.agg(F.min("fitted").alias("_lo"), F.max("fitted").alias("_hi"))
@@ -301,6 +340,7 @@ def residual_spread(spark: SparkSession, tables_dir: str, bins: int = 10) -> Dat
 
 
 def error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample MAE and MSE of the multiple regression."""
     res = regression_residuals(spark, tables_dir)
     return res.agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs("residual")).alias("mae"),
@@ -309,6 +349,7 @@ def error_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit figures of the simple, multiple and log-log models side by side."""
     df = analysis(spark, tables_dir)
     two_pi = 2 * 3.141592653589793
 
@@ -353,6 +394,7 @@ def _simple_residuals(df: DataFrame) -> DataFrame:
 
 
 def durbin_watson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Durbin–Watson statistic of price-on-area residuals in id order."""
     res = _simple_residuals(analysis(spark, tables_dir))
     pairs = ordering.lag_pairs(res, "id", "e")
     num = pairs.agg(F.sum(F.pow(F.col("e") - F.col("prev"), 2)).alias("_num"))
@@ -361,10 +403,12 @@ def durbin_watson(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def jarque_bera(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jarque–Bera test of price-on-area residuals."""
     return normality.jarque_bera(_simple_residuals(analysis(spark, tables_dir)), "e")
 
 
 def omnibus_normality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """D'Agostino–Pearson test of price-on-area residuals."""
     return normality.omnibus(_simple_residuals(analysis(spark, tables_dir)), "e")
 
 
@@ -378,10 +422,12 @@ def shapiro_wilk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def residual_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of price-on-area residuals on 100 points."""
     return profiling.kernel_density(_simple_residuals(analysis(spark, tables_dir)), "e", 100)
 
 
 def fitted_curve(spark: SparkSession, tables_dir: str, points: int = 100) -> DataFrame:
+    """Fitted price on an even area grid for the linear and log-log models."""
     df = analysis(spark, tables_dir)
 
     def curve(name, frame, y, x, transform):

@@ -26,14 +26,17 @@ log = logging.getLogger(__name__)
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw listings table of the folder."""
     return read_table(spark, tables_dir, "raw_listings")
 
 
 def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone keyword rules of the folder."""
     return read_table(spark, tables_dir, "zone_rules")
 
 
 def features(spark: SparkSession, tables_dir: str, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
+    """Every raw row with its extracted features."""
     return staging.listing_features(raw(spark, tables_dir), rules_table(spark, tables_dir), rules)
 
 
@@ -51,10 +54,12 @@ def stage_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows, one per listing URL (earliest scrape), URL-less rows kept."""
     return staging.dedupe_staging(staging.stage_listings(raw(spark, tables_dir), rules_table(spark, tables_dir)))
 
 
 def impute_year_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging rows with missing years filled from their zone's mean year."""
     return staging.impute_year_by_zone(staging.stage_listings(raw(spark, tables_dir), rules_table(spark, tables_dir)))
 
 
@@ -84,10 +89,12 @@ def zone_price_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def locality_frequencies(feats: DataFrame) -> DataFrame:
     # The zone is a function of the locality, so grouping by both keeps one
     # row per locality.
+    """Rows per extracted locality, with the zone it maps to."""
     return feats.groupBy("locality", "zone").agg(F.count(F.lit(1)).alias("listings"))
 
 
 def locality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per extracted locality text over the raw table, with its zone."""
     return locality_frequencies(features(spark, tables_dir))
 
 
@@ -114,11 +121,13 @@ def zone_mapping_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rare_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many locality texts occur in fewer than five rows."""
     feats = raw(spark, tables_dir).select(text.extract_locality(F.col("description_raw")).alias("locality"))
     return profiling.rare_levels(feats, "locality", 5)
 
 
 def layout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and percentage per floor-plan layout."""
     layouts = raw(spark, tables_dir).select(text.classify_layout(F.col("description_raw")).alias("layout"))
     counts = layouts.groupBy("layout").agg(F.count(F.lit(1)).alias("listings"))
     total = counts.agg(F.sum("listings").alias("_total"))
@@ -128,6 +137,7 @@ def layout_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_parser_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three price readers side by side on every raw price text."""
     p = F.col("price_raw")
     out = raw(spark, tables_dir).select(
         "id",
@@ -141,6 +151,7 @@ def price_parser_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose year was read from the card's unit price."""
     d = F.col("description_raw")
     return raw(spark, tables_dir).select(
         "id",
@@ -151,6 +162,7 @@ def year_collision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strict_feature_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area, rooms, year and layout under the strict rules."""
     d = F.col("description_raw")
     return raw(spark, tables_dir).select(
         "id",
@@ -165,14 +177,17 @@ def strict_feature_extraction(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, position, row count and non-null count of each raw column."""
     return profiling.table_profile(raw(spark, tables_dir))
 
 
 def last_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last five raw rows in landing order."""
     return ordering.last_rows(raw(spark, tables_dir), 5, "id")
 
 
 def random_sample_rows(spark: SparkSession, tables_dir: str, seed: int = 20260201) -> DataFrame:
+    """Five raw rows drawn by a seeded hash, repeatable per seed."""
     return ordering.random_rows(raw(spark, tables_dir), 5, seed, "id")
 
 
@@ -243,6 +258,7 @@ def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows left after each step of the cleaning job."""
     _, counts = run_cleaning(raw(spark, tables_dir), rules_table(spark, tables_dir))
     rows = [(i, name, int(c)) for i, (name, c) in enumerate(zip(FUNNEL_STEPS, counts))]
     return spark.createDataFrame(rows, "step int, step_name string, rows bigint")

@@ -16,6 +16,7 @@ from domusflow.sources.tables import read_table
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valuation requests of the folder."""
     return valuation.distinct_requests(read_table(spark, tables_dir, "valuation_requests"))
 
 
@@ -28,6 +29,7 @@ def fit_and_save(spark: SparkSession, tables_dir: str) -> str:
 
 
 def fit_valuation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the valuation model; return its coefficient rows."""
     path = fit_and_save(spark, tables_dir)
     return spark.read.parquet(path).select("position", "term", "estimate", "std_error")
 
@@ -48,20 +50,24 @@ def value_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prediction_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates with 95% mean and 95%/99% prediction intervals per request."""
     model = regression.fit_ols(analysis(spark, tables_dir), "price", ["area", "rooms"], [TIER])
     return regression.prediction_frame(requests(spark, tables_dir), model, ["request_id"])
 
 
 def comparable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and mean price of comparable listings per request."""
     return valuation.comparables(analysis(spark, tables_dir), requests(spark, tables_dir))
 
 
 def validate_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap between each model valuation and its comparables' mean price."""
     comps = valuation.comparables(analysis(spark, tables_dir), requests(spark, tables_dir))
     return valuation.valuation_gaps(_valued(spark, tables_dir), comps)
 
 
 def flag_overpriced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests asking 20% or more above their valuation."""
     return valuation.flag_overpriced(_valued(spark, tables_dir))
 
 
