@@ -54,9 +54,11 @@ def test_random_rows_do_not_depend_on_partitioning(spark, mid_dir):
     assert len(a) == 5 and a == b and a != c
 
 
-def test_comparables_against_brute_force(spark, mid_dir):
-    listings = spark.read.parquet(f"{mid_dir}/analysis_listings.parquet")
-    reqs = valuation.distinct_requests(spark.read.parquet(f"{mid_dir}/valuation_requests.parquet"))
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_comparables_against_brute_force(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    listings = spark.read.parquet(f"{folder}/analysis_listings.parquet")
+    reqs = valuation.distinct_requests(spark.read.parquet(f"{folder}/valuation_requests.parquet"))
     got = {r["request_id"]: r for r in valuation.comparables(listings, reqs).collect()}
     lp = listings.toPandas().dropna(subset=["price", "tier", "rooms", "area"])
     for r in reqs.toPandas().itertuples():

@@ -295,3 +295,20 @@ def test_approximate_figures_keep_their_promises(spark, mid_dir):
     for m, n_rows, d in exact:
         assert months[m]["rows"] == n_rows
         assert abs(months[m]["distinct_urls"] - d) <= 0.05 * d
+
+
+def test_valuation_model_on_odd_rows_against_numpy(spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    table = A.analysis(spark, folder)
+    d = table.toPandas().dropna(subset=["price", "area", "rooms", "tier", "age_band"])
+    tiers, bands = sorted(d.tier.unique()), sorted(d.age_band.unique())
+    X = np.column_stack(
+        [np.ones(len(d)), d.area, d.rooms]
+        + [(d.tier == lv).astype(float) for lv in tiers[1:]]
+        + [(d.age_band == lv).astype(float) for lv in bands[1:]]
+    )
+    beta, *_ = np.linalg.lstsq(X, d.price.to_numpy(), rcond=None)
+    model = regression.fit_ols(table, "price", ["area", "rooms"], [A.TIER, A.AGE])
+    assert np.allclose(model.beta, beta, rtol=1e-7, atol=1e-6)
