@@ -56,11 +56,18 @@ def start_staging(
 
 def _first_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per partition, only the smallest-id row of each URL moves on (rows
-    without a URL all do)."""
+    without a URL all do). The running minimum spans every Arrow batch of
+    the partition, so it holds one row per URL of the partition."""
+    best = None
     for pdf in batches:
+        yield pdf[pdf["url"].isna()]
         keyed = pdf[pdf["url"].notna()]
-        firsts = keyed.loc[keyed.groupby("url", sort=False)["id"].idxmin()] if len(keyed) else keyed
-        yield pd.concat([firsts, pdf[pdf["url"].isna()]], ignore_index=True)
+        if not len(keyed):
+            continue
+        merged = keyed if best is None else pd.concat([best, keyed], ignore_index=True)
+        best = merged.loc[merged.groupby("url", sort=False)["id"].idxmin()].reset_index(drop=True)
+    if best is not None:
+        yield best
 
 
 def start_dedupe_staging(

@@ -111,3 +111,23 @@ def test_scheduled_job_stages_what_batch_ingest_makes(spark, mid_dir):
     raw = page_jobs.cards_to_raw(P.usable_cards(spark.read.parquet(f"{mid_dir}/result_pages.parquet")), 0)
     want = staging.stage_listings(raw.drop("page_id", "card_pos"), rules)
     assert _rows(got, STAGED_COLS) == _rows(want, STAGED_COLS)
+
+
+def test_stream_dedupe_with_small_arrow_batches(spark, mid_dir):
+    # Many Arrow batches per partition: the per-partition minimum must span them.
+    rules = spark.read.parquet(f"{mid_dir}/zone_rules.parquet")
+    raw = spark.read.parquet(f"{mid_dir}/raw_listings.parquet")
+    work = tempfile.mkdtemp(prefix="stream-dedupe-small-")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        _run(start_dedupe_staging(spark, mid_dir, rules, f"{work}/out", f"{work}/ckpt", available_now=True,
+                                  files="raw_listings.parquet"))
+    finally:
+        spark.conf.set(key, before)
+    got = {r["id"] for r in spark.read.parquet(f"{work}/out").select("id").collect()}
+    staged = staging.stage_listings(raw, rules)
+    want = {r["id"] for r in staged.filter(F.col("url").isNotNull()).groupBy("url").agg(F.min("id").alias("id")).collect()}
+    want |= {r["id"] for r in staged.filter(F.col("url").isNull()).select("id").collect()}
+    assert got == want
