@@ -255,6 +255,33 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     )
 
 
+def histogram_edges(df: DataFrame, col: str, edges: Sequence[float], closed: str = "right") -> DataFrame:
+    """Counts in bins between explicit edges e0 < e1 < … < ek, empty bins
+    included. closed="right" makes bins (e_{i-1}, e_i] with the first also
+    closed on the left; closed="left" makes [e_{i-1}, e_i) with the last
+    closed on the right. Values outside [e0, ek] are not counted."""
+    edges = [float(e) for e in edges]
+    if len(edges) < 2 or sorted(set(edges)) != edges:
+        raise ValueError("edges must be strictly increasing, at least two")
+    x = F.col(col).cast("double")
+    inner = F.array(*[F.lit(e) for e in edges[1:-1]])
+    if closed == "right":
+        position = F.size(F.filter(inner, lambda e: e < x)) + 1
+    elif closed == "left":
+        position = F.size(F.filter(inner, lambda e: e <= x)) + 1
+    else:
+        raise ValueError("closed must be 'right' or 'left'")
+    inside = x.between(edges[0], edges[-1])
+    counts = df.filter(inside).groupBy(position.alias("bin")).agg(F.count(F.lit(1)).alias("listings"))
+    spark = df.sparkSession
+    grid = spark.createDataFrame(
+        [(i + 1, edges[i], edges[i + 1]) for i in range(len(edges) - 1)], "bin int, lower double, upper double"
+    )
+    return grid.join(counts, "bin", "left").select(
+        "bin", "lower", "upper", F.coalesce("listings", F.lit(0).cast("bigint")).alias("listings")
+    )
+
+
 def box_stats(df: DataFrame, col: str, by: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the 1.5·IQR fences) and
     outlier counts per non-null group."""

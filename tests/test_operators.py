@@ -100,3 +100,13 @@ def test_csv_reader_skips_byte_order_mark(spark):
         f.write('7,Titlu,N/A,"a\nb",https://imobil.example/x,2026-03-01T10:00:00.000000Z\n')
     row = read_csv(spark, folder, RAW_LISTINGS_SCHEMA).first()
     assert row["id"] == 7 and row["price_raw"] is None and row["description_raw"] == "a\nb"
+
+
+def test_histogram_with_explicit_edges(spark):
+    from domusflow.operators.profiling import histogram_edges
+
+    df = spark.createDataFrame([(v,) for v in [0.0, 10.0, 10.5, 20.0, 25.0, 30.0, 31.0]], "price double")
+    right = {r["bin"]: r["listings"] for r in histogram_edges(df, "price", [0, 10, 20, 30]).collect()}
+    assert right == {1: 2, 2: 2, 3: 2}
+    left = {r["bin"]: r["listings"] for r in histogram_edges(df, "price", [0, 10, 20, 30], closed="left").collect()}
+    assert left == {1: 1, 2: 2, 3: 3}
