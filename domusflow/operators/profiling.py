@@ -282,22 +282,23 @@ def histogram_edges(df: DataFrame, col: str, edges: Sequence[float], closed: str
     )
 
 
-def box_stats(df: DataFrame, col: str, by: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def box_stats(df: DataFrame, col: str, by: str | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the 1.5·IQR fences) and
-    outlier counts per non-null group."""
-    vals = df.select(by, F.col(col).cast("double").alias("_x")).filter(
-        F.col(by).isNotNull() & F.col("_x").isNotNull()
+    outlier counts per non-null group, or over the whole table without `by`."""
+    keys = [by] if by else []
+    vals = df.select(*keys, F.col(col).cast("double").alias("_x")).filter(
+        F.col("_x").isNotNull() & (F.col(by).isNotNull() if by else F.lit(True))
     )
-    q = quantile_columns(vals, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, [by], accuracy)
+    q = quantile_columns(vals, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys, accuracy)
     iqr = F.col("q3") - F.col("q1")
     fences = q.withColumn("_lf", F.col("q1") - 1.5 * iqr).withColumn("_uf", F.col("q3") + 1.5 * iqr)
     # One fence row per group: a small side the planner broadcasts.
-    joined = vals.join(fences, by)
-    return joined.groupBy(by, "n", "q1", "median", "q3").agg(
+    joined = vals.join(fences, keys) if keys else vals.crossJoin(F.broadcast(fences))
+    return joined.groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(F.col("_x") >= F.col("_lf"), F.col("_x"))).alias("lower_whisker"),
         F.max(F.when(F.col("_x") <= F.col("_uf"), F.col("_x"))).alias("upper_whisker"),
         F.count_if((F.col("_x") < F.col("_lf")) | (F.col("_x") > F.col("_uf"))).alias("outliers"),
-    ).select(by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    ).select(*keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def scatter_cells(

@@ -85,9 +85,13 @@ class LinearModel:
                 )
         return cols
 
-    def predict(self) -> Column:
+    def predict(self, include_intercept: bool = True) -> Column:
+        """x'β as a Column. include_intercept=False leaves the constant out,
+        as a scorer that never sets the constant column would."""
         expr = None
-        for (_, x), b in zip(self.design(), self.beta):
+        for (term_name, x), b in zip(self.design(), self.beta):
+            if term_name == "const" and not include_intercept:
+                continue
             term = x * F.lit(float(b))
             expr = term if expr is None else expr + term
         return expr

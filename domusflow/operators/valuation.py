@@ -15,10 +15,13 @@ def distinct_requests(requests: DataFrame, key: str = "request_id") -> DataFrame
     return requests.dropDuplicates([key])
 
 
-def value_requests(requests: DataFrame, model: LinearModel, digits: int = 2) -> DataFrame:
+def value_requests(
+    requests: DataFrame, model: LinearModel, digits: int = 2, include_intercept: bool = True
+) -> DataFrame:
     """Score every request: x'β rounded half-even, with flags telling whether
     each categorical value is a level the model knows. Unknown or missing
-    levels score as the baseline; a missing numeric input gives no estimate."""
+    levels score as the baseline; a missing numeric input gives no estimate.
+    include_intercept=False reproduces scoring that leaves the constant out."""
     complete = F.lit(True)
     for c in model.numeric:
         complete = complete & F.col(c).isNotNull()
@@ -27,7 +30,7 @@ def value_requests(requests: DataFrame, model: LinearModel, digits: int = 2) ->
         known = F.coalesce(F.col(cat.column).isin(list(model.levels[cat.column])), F.lit(False))
         flags.append(known.alias(f"{cat.prefix.rstrip('_')}_known"))
     return requests.select(
-        "*", *flags, F.when(complete, F.bround(model.predict(), digits)).alias("estimate")
+        "*", *flags, F.when(complete, F.bround(model.predict(include_intercept), digits)).alias("estimate")
     )
 
 

@@ -110,3 +110,21 @@ def test_histogram_with_explicit_edges(spark):
     assert right == {1: 2, 2: 2, 3: 2}
     left = {r["bin"]: r["listings"] for r in histogram_edges(df, "price", [0, 10, 20, 30], closed="left").collect()}
     assert left == {1: 1, 2: 2, 3: 3}
+
+
+def test_overall_box_stats_and_scoring_without_constant(spark, mid_dir):
+    import numpy as np
+
+    from domusflow.operators import profiling, regression
+    from domusflow.plans import analysis_jobs as A
+
+    table = A.analysis(spark, mid_dir)
+    row = profiling.box_stats(table, "unit_price").first()
+    x = table.select("unit_price").dropna().toPandas().unit_price.to_numpy()
+    q1, q3 = np.quantile(x, [0.25, 0.75])
+    assert row["q1"] == pytest.approx(q1) and row["outliers"] == int(((x < q1 - 1.5 * (q3 - q1)) | (x > q3 + 1.5 * (q3 - q1))).sum())
+    model = regression.fit_ols(table, "price", ["area", "rooms"], [A.TIER])
+    req = spark.createDataFrame([(1, 50.0, 2, "Premium")], "request_id long, area double, rooms int, tier string")
+    with_c = valuation.value_requests(req, model).first()["estimate"]
+    without = valuation.value_requests(req, model, include_intercept=False).first()["estimate"]
+    assert with_c - without == pytest.approx(round(model.beta[0], 2), abs=0.02)
