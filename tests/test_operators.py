@@ -128,3 +128,12 @@ def test_overall_box_stats_and_scoring_without_constant(spark, mid_dir):
     with_c = valuation.value_requests(req, model).first()["estimate"]
     without = valuation.value_requests(req, model, include_intercept=False).first()["estimate"]
     assert with_c - without == pytest.approx(round(model.beta[0], 2), abs=0.02)
+
+
+def test_command_line_runner_writes_a_job_result(spark, small_dir, tmp_path):
+    from domusflow.__main__ import main
+
+    out = str(tmp_path / "zone_share")
+    main(["plans.analysis_jobs.zone_share", small_dir, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["zone", "listings", "proportion", "percent"] and written.count() > 0
