@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from domusflow.llm import exact_dedup, passage_dedup, quality, suffix_dedup, toxicity
+from domusflow.llm import byte_bpe, exact_dedup, passage_dedup, quality, suffix_dedup, token_shards, toxicity
 from domusflow.sources.tables import read_table
 
 
@@ -32,3 +34,21 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without 200-byte strings that recur?"""
     return suffix_dedup.drop_repeated_strings(read_table(spark, tables_dir, "documents"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How is each document encoded by a byte-level BPE, and does it decode?"""
+    docs = read_table(spark, tables_dir, "documents")
+    return byte_bpe.encode_corpus(docs, byte_bpe.read_ranks(docs, f"{tokenizer_folder(tokenizer_dir)}/byte_bpe_multi_50k.tiktoken"))
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where does each document lie in the token files, as read back?"""
+    docs = read_table(spark, tables_dir, "documents")
+    return token_shards.read_shards(token_shards.write_shards(docs, token_shards.read_tokenizer(docs, f"{tokenizer_folder(tokenizer_dir)}/byte_bpe_50k.json")))
+
+
+def tokenizer_folder(given: str | None) -> str:
+    """A local folder as a URI, since tokenizers lie beside the driver."""
+    folder = given or os.environ["TOKENIZER_DIR"]
+    return folder if "://" in folder else f"file://{os.path.abspath(folder)}"
