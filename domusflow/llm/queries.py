@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from domusflow.llm import byte_bpe, exact_dedup, passage_dedup, quality, suffix_dedup, token_shards, toxicity
+from domusflow.llm import byte_bpe, decontaminate, exact_dedup, near_copies, passage_dedup, quality, suffix_dedup, token_shards, toxicity
 from domusflow.sources.tables import read_table
 
 
@@ -52,3 +52,13 @@ def tokenizer_folder(given: str | None) -> str:
     """A local folder as a URI, since tokenizers lie beside the driver."""
     folder = given or os.environ["TOKENIZER_DIR"]
     return folder if "://" in folder else f"file://{os.path.abspath(folder)}"
+
+
+def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of one another?"""
+    return near_copies.mark_near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold a benchmark item?"""
+    return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
