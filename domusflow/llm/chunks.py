@@ -28,7 +28,7 @@ BUCKET_BYTES = 8 << 20
 
 _U = np.uint64
 ODD, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
-_BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=_U) | _U(1)
+BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=_U) | _U(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -80,7 +80,7 @@ class Chunk:
 
     @property
     def codes(self) -> np.ndarray:
-        return _BYTE_CODES[np.frombuffer(self.data, np.uint8)]
+        return BYTE_CODES[np.frombuffer(self.data, np.uint8)]
 
 
 def text_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -139,8 +139,8 @@ def ask(chunks: DataFrame, bits: int, send: Callable[..., tuple[np.ndarray, np.n
 
     send(chunk, *earlier answers) gives sorted 64-bit keys and a second column
     of the same length. judge(keys, second) sees those of all chunks in one
-    bucket and gives a byte for each. The chunks come back with their answers,
-    in the order of the keys, as the column answers_<name>.
+    bucket and gives a value for each. The chunks come back with the bytes of
+    their answers, in the order of the keys, as the column answers_<name>.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +157,8 @@ def ask(chunks: DataFrame, bits: int, send: Callable[..., tuple[np.ndarray, np.n
     def answer(table: pa.Table) -> pa.Table:
         keys = [_unplanes(k.as_py(), np.uint64) for k in table["keys"]]
         second = [_unplanes(s.as_py(), np.dtype(f"u{len(s.as_py()) // max(1, len(k))}")) for s, k in zip(table["second"], keys)]
-        codes = judge(np.concatenate(keys), np.concatenate(second)).astype(np.uint8)
+        codes = judge(np.concatenate(keys), np.concatenate(second))
+        codes = codes.astype(np.uint8) if codes.dtype == bool else codes
         cuts = np.cumsum([0] + [len(k) for k in keys])
         return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], "answer": pa.array([codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from domusflow.llm import byte_bpe, decontaminate, exact_dedup, near_copies, passage_dedup, quality, suffix_dedup, token_shards, toxicity
+from domusflow.llm import byte_bpe, decontaminate, exact_dedup, mixing_lm, near_copies, passage_dedup, quality, suffix_dedup, token_shards, toxicity
 from domusflow.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold a benchmark item?"""
     return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document's text, by a model of six sevenths of them?"""
+    return mixing_lm.score_corpus(read_table(spark, tables_dir, "documents"))

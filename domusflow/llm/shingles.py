@@ -13,11 +13,11 @@ SHINGLE = 5
 
 
 def portions(texts: list[str], most_bytes: int = 2 << 20) -> Iterator[tuple[int, Chunk]]:
-    """The lower-cased texts (A-Z only) in portions of bounded size, each with
+    """The lower-cased texts in portions of bounded size, each with
     the place of its first text."""
     first, held, data = 0, 0, []
     for k, text in enumerate(texts):
-        data.append(text.encode().lower())
+        data.append(text.lower().encode())
         held += len(data[-1])
         if held >= most_bytes or k + 1 == len(texts):
             yield first, Chunk([None] * len(data), np.array([len(t) for t in data], np.int64), b"".join(t + b"\n" for t in data))

@@ -53,10 +53,10 @@ def sort_runs(digits: np.ndarray, runs: np.ndarray) -> np.ndarray:
     _, times, place = distinct(mixed(digits) ^ whole)
     held = np.bincount(place, weights=1 + many)[place]
     _, alike, group = distinct(digits)
-    mixed_group = (alike[group] > times[place]) & True
+    mixed_group = alike[group] > times[place]
     first = np.zeros(len(digits), bool)
     first[np.unique(place, return_index=True)[1]] = True
-    return np.select([(held > 1) & mixed_group & first, held > 1, mixed_group], [EXAMPLE, REPEATED, MIXED], UNIQUE)
+    return np.select([(held > 1) & mixed_group & first, held > 1, mixed_group], [EXAMPLE, REPEATED, MIXED], UNIQUE).astype(np.uint8)
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = 64) -> DataFrame:
