@@ -25,6 +25,7 @@ from domusflow.llm.rows import packed, whole_text
 CATEGORIES = ("intense", "toxic")
 STEM_LENGTHS = (4, 5, 6)
 SAMPLE_ROWS = 12_000
+FEATURES = 1 << 21
 _EDGES = ".,;:!?\"'()[]<>*#|-"
 
 
@@ -33,7 +34,8 @@ def word_features(word: str) -> list[int]:
     word = word.strip(_EDGES)
     if len(word) < STEM_LENGTHS[0]:
         return []
-    return [zlib.crc32(word.encode()) >> 2] + [zlib.crc32(f"{word[:n]}*".encode()) >> 2 for n in STEM_LENGTHS if len(word) >= n]
+    parts = [word, *(f"{word[:n]}*" for n in STEM_LENGTHS if len(word) >= n)]
+    return [zlib.crc32(part.encode()) % FEATURES for part in parts]
 
 
 def text_features(text: str) -> set[int]:
@@ -44,7 +46,7 @@ def text_features(text: str) -> set[int]:
 def _train(x: np.ndarray, y: np.ndarray, steps: int = 300, decay: float = 2e-4) -> np.ndarray:
     """Logistic regression with an intercept, by accelerated gradient steps."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)]).astype(np.float32)
-    rate = 4 / max(1e-6, float((x * x).sum(axis=1).mean()))
+    rate = 4 / max(1e-6, float(np.einsum("nk,nk->", x, x)) / len(x))
     w = previous = np.zeros(x.shape[1], np.float32)
     for k in range(steps):
         ahead = w + k / (k + 3) * (w - previous)
@@ -101,23 +103,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
             found = [np.fromiter(text_features(t), np.int32).tobytes() for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.binary())], ["y", "f"])
 
-    sample = rows.select("text", F.col("y").cast("long").alias("y")).mapInArrow(extract, "y long, f binary").toPandas()
-    y = sample["y"].to_numpy(np.float32)
-    found = [np.frombuffer(f, np.int32) for f in sample["f"]]
-    row = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    ids, column = np.unique(np.concatenate([*found, np.zeros(0, np.int32)]), return_inverse=True)
-    toxic = np.bincount(column, weights=y[row], minlength=len(ids))
-    clean = np.bincount(column, minlength=len(ids)) - toxic
+    sample = rows.select("text", F.col("y").cast("long").alias("y")).mapInArrow(extract, "y long, f binary").toArrow()
+    y = sample["y"].to_numpy().astype(np.float32)
+    has = np.zeros((2, FEATURES), np.float32)
+    for label, f in zip(y.astype(int), sample["f"]):
+        has[label, np.frombuffer(f.as_buffer(), np.int32)] += 1
+    clean, toxic = has
     lift = np.log((toxic + 0.5) / (y.sum() + 1)) - np.log((clean + 0.5) / (len(y) - y.sum() + 1))
     best = np.argsort(-np.where(toxic >= 4, toxic * lift, -1), kind="stable")[:features]
     best = best[(toxic[best] >= 4) & (lift[best] > 1.5)]
-    place = np.full(len(ids), -1)
+    place = np.full(FEATURES, -1)
     place[best] = np.arange(len(best))
-    x = np.zeros((len(found), len(best)), np.float32)
-    x[row[place[column] >= 0], place[column][place[column] >= 0]] = 1
+    x = np.zeros((len(y), len(best)), np.float32)
+    for k, f in enumerate(sample["f"]):
+        at = place[np.frombuffer(f.as_buffer(), np.int32)]
+        x[k, at[at >= 0]] = 1
     terms = x.sum(axis=1)
     intense = y * (terms > np.median(terms[y == 1]))
-    return train_chain(x, [intense.astype(np.float32), y], {int(ids[b]): k for k, b in enumerate(best)})
+    return train_chain(x, [intense.astype(np.float32), y], {int(b): k for k, b in enumerate(best)})
 
 
 def _indicators(texts: pd.Series, columns: dict[int, int], known: dict[str, tuple[int, ...]]) -> np.ndarray:
