@@ -48,7 +48,6 @@ def omnibus(df: DataFrame, col: str) -> DataFrame:
     w2 = -1 + F.sqrt(2 * (beta2 - 1))
     delta = F.try_divide(F.lit(1.0), F.sqrt(0.5 * F.log(w2)))
     alpha = F.sqrt(F.try_divide(F.lit(2.0), w2 - 1))
-    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
     ya = F.try_divide(y, alpha)
     z_skew = delta * F.log(ya + F.sqrt(F.pow(ya, 2) + 1))
     # Kurtosis score.

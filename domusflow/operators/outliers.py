@@ -20,7 +20,7 @@ def fences_of(df: DataFrame, col: str, k: float = 1.5, accuracy: int = DEFAULT_A
     """(lower, upper) fences of the non-null values as Python floats, or
     None when the column has no value."""
     row = iqr_fences(df, col, k, accuracy=accuracy).first()
-    if row is None:
+    if row is None or row["lower_fence"] is None:
         return None
     return float(row["lower_fence"]), float(row["upper_fence"])
 

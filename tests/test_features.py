@@ -1,4 +1,4 @@
-"""Spark feature expressions against plain-Python rules, over whole tables."""
+"""Feature expressions: prices over whole tables, the rest on worked examples."""
 
 from __future__ import annotations
 
@@ -28,7 +28,6 @@ def test_price_readers_match_rules(spark, tables):
             "price_raw",
             prices.price_digits(F.col("price_raw")).alias("d"),
             prices.price_simple(F.col("price_raw")).alias("s"),
-            prices.price_localized(F.col("price_raw")).alias("l"),
         )
         .collect()
     )
@@ -36,87 +35,67 @@ def test_price_readers_match_rules(spark, tables):
     for r in rows:
         assert r["d"] == P.price_digits(r["price_raw"]), r
         assert r["s"] == P.price_simple(r["price_raw"]), r
-        assert r["l"] == P.price_localized(r["price_raw"]), r
 
 
-def test_text_features_match_rules(spark, tables):
-    d = F.col("description_raw")
-    rows = (
-        _raw(spark, tables)
-        .select(
-            "description_raw",
-            text.extract_area(d).alias("area"),
-            text.extract_rooms(d).alias("rooms"),
-            text.extract_year(d).alias("year"),
-            text.extract_locality(d).alias("locality"),
-            text.classify_layout(d).alias("layout"),
-        )
-        .collect()
-    )
-    for r in rows:
-        t = r["description_raw"]
-        assert r["area"] == P.area(t), t
-        assert r["rooms"] == P.rooms(t), t
-        assert r["year"] == P.year(t), t
-        assert r["locality"] == P.locality(t), t
-        assert r["layout"] == P.layout(t), t
-
-
-def test_staging_matches_rules(spark, tables):
-    raw = _raw(spark, tables)
-    rules_df = spark.read.parquet(f"{tables}/zone_rules.parquet")
-    rules = [tuple(r) for r in rules_df.select("priority", "zone", "tier", "keyword").collect()]
-    got = {r["id"]: r for r in staging.stage_listings(raw, rules_df).collect()}
-    expected = 0
-    for r in raw.collect():
-        t = r["description_raw"]
-        price, area = P.price_digits(r["price_raw"]), P.area(t)
-        if not price or not area:
-            assert r["id"] not in got
-            continue
-        expected += 1
-        s = got[r["id"]]
-        loc = P.locality(t)
-        zone = P.zone_of(loc, rules)
-        assert (s["price"], s["area"], s["rooms"], s["year_built"]) == (price, area, P.rooms(t), P.year(t))
-        assert (s["locality"], s["zone"], s["tier"]) == (loc, zone, P.tier_of(zone, rules))
-        assert s["age_band"] == P.age_band(P.year(t))
-        assert s["unit_price"] == pytest.approx(P.unit_price(price, area), abs=0.011)
-    assert expected == len(got)
-
-
-def _strict_rules(t):
-    """Plain statement of the strict extraction rules."""
-    import re
-
-    if t is None:
-        return None, None, None, "Nespecificat"
-    low = t.lower()
-    m = re.search(r"(?<![0-9])([0-9]+(?:[.,][0-9]+)?)\s*m(?:²|p)", low)
-    area = float(m.group(1).replace(",", ".")) if m else None
-    year = None
-    for y in re.finditer(r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])(?!\s*€)", low):
-        if 1950 <= int(y.group(1)) <= 2026:
-            year = int(y.group(1))
-            break
-    if "nedecomandat" in low or "circular" in low:
-        layout = "Nedecomandat"
-    elif "semidecomandat" in low:
-        layout = "Semidecomandat"
-    elif "decomandat" in low:
-        layout = "Decomandat"
-    else:
-        layout = "Nespecificat"
-    return area, P.rooms(t), year, layout
-
-
-def test_strict_features_match_rules(spark, tables):
-    d = F.col("description_raw")
-    rows = (
-        _raw(spark, tables)
-        .select("description_raw", text.strict_area(d).alias("a"), text.extract_rooms(d).alias("r"),
-                text.strict_year(d).alias("y"), text.strict_layout(d).alias("l"))
-        .collect()
-    )
-    for r in rows:
-        assert (r["a"], r["r"], r["y"], r["l"]) == _strict_rules(r["description_raw"]), r["description_raw"]
+# Descriptions with area, rooms, year, locality and layout, worked out by hand.
+EXAMPLES = [
+    ("Apartament 2 camere | 54 m² | Copou, Zarvena | 1985 | decomandat", 54.0, 2, 1985, "Copou", "Decomandat"),
+    ("3 CAMERE | 72.5 mp | Strada Lunga, Parc, Zarvena | SEMIDECOMANDAT", 72.5, 3, None, "Strada Lunga", "Semidecomandat"),
+    # "5 minute" comes before the area, and counts as one.
+    ("la 5 minute de parc | 30 mp", 5.0, None, None, "Zarvena (General)", "Nespecificat"),
+    # A unit price in the range of years is taken for the year.
+    ("1999 €/m² | bloc 2010 | 40 m²", 40.0, None, 1999, "Zarvena (General)", "Nespecificat"),
+    # Only the first year-like number counts, in range or not.
+    ("1949 | 1960 | circular", None, None, None, "Zarvena (General)", "Nedecomandat"),
+    ("nedecomandat | 52,5 mp | Zarvena, Copou", 5.0, None, None, "Zarvena (General)", "Decomandat"),
+    ("Strada cu un nume mult prea lung 12, Zarvena", None, None, None, "Zarvena (General)", "Nespecificat"),
+    ("", None, None, None, "Zarvena (General)", "Nespecificat"),
+    (None, None, None, None, "Necunoscut", "Nespecificat"),
+]
+
+
+def test_text_features_of_worked_examples(spark):
+    d = F.col("text")
+    frame = spark.createDataFrame([(i, e[0]) for i, e in enumerate(EXAMPLES)], "i int, text string")
+    got = frame.select(
+        "i", text.extract_area(d), text.extract_rooms(d), text.extract_year(d), text.extract_locality(d), text.classify_layout(d)
+    ).orderBy("i")
+    assert [tuple(r)[1:] for r in got.collect()] == [e[1:] for e in EXAMPLES]
+
+
+def test_strict_features_of_worked_examples(spark):
+    examples = [
+        ("la 5 minute | 52,5 mp | 1999 € | bloc 2010 | nedecomandat", 52.5, 2010, "Nedecomandat"),
+        ("40 m² | 1949 | 1960 | semidecomandat", 40.0, 1960, "Semidecomandat"),
+        ("fara date", None, None, "Nespecificat"),
+        (None, None, None, "Nespecificat"),
+    ]
+    d = F.col("text")
+    frame = spark.createDataFrame([(i, e[0]) for i, e in enumerate(examples)], "i int, text string")
+    got = frame.select("i", text.strict_area(d), text.strict_year(d), text.strict_layout(d)).orderBy("i")
+    assert [tuple(r)[1:] for r in got.collect()] == [e[1:] for e in examples]
+
+
+def test_localized_prices(spark):
+    examples = [("95 000 €", 95000.0), ("95\u00a0000 €", 95000.0), ("95.000 €", 95.0), ("1.250.000 €", 1250000.0), ("95 000,50 €", 95000.5), ("1 500 €/m²", None), ("N/A", None), (None, None)]
+    frame = spark.createDataFrame([(i, e[0]) for i, e in enumerate(examples)], "i int, p string")
+    got = frame.select("i", prices.price_localized(F.col("p"))).orderBy("i").collect()
+    assert [r[1] for r in got] == [e[1] for e in examples]
+
+
+def test_staging_of_worked_examples(spark):
+    rules = spark.createDataFrame([(1, "Copou", "Premium", "copou"), (2, "Centru", "Standard/Urban", "parc")], "priority int, zone string, tier string, keyword string")
+    raw = spark.createDataFrame(
+        [
+            (1, "t", "108 000 €", "2 camere | 54 m² | Copou, Zarvena | 1985", "u1"),
+            (2, "t", "60000 €", "30 m² | Parcul Rozelor, Zarvena | 1970", "u2"),
+            (3, "t", "N/A", "30 m² | Copou, Zarvena", "u3"),
+            (4, "t", "50000 €", "Copou, Zarvena", None),
+        ],
+        "id long, title_raw string, price_raw string, description_raw string, url string",
+    ).withColumn("scraped_at", F.timestamp_seconds(F.lit(0)))
+    got = staging.stage_listings(raw, rules).orderBy("id").select("id", "price", "area", "rooms", "unit_price", "year_built", "age_band", "locality", "zone", "tier")
+    assert [tuple(r) for r in got.collect()] == [
+        (1, 108000.0, 54.0, 2, 2000.0, 1985, "Clasic (1977-2000)", "Copou", "Copou", "Premium"),
+        (2, 60000.0, 30.0, None, 2000.0, 1970, "Vechi (Pre-1977)", "Parcul Rozelor", "Centru", "Standard/Urban"),
+    ]

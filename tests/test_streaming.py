@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from domusflow.operators import pages as P
 from domusflow.plans import page_jobs, staging
-from domusflow.streaming.pages_stream import start_page_ingest
+from domusflow.streaming import jobs
+from domusflow.streaming.pages_stream import release_crawls, start_page_landing
 from domusflow.streaming.staging_stream import start_dedupe_staging, start_staging
 
 STAGED_COLS = ["id", "url", "scraped_at", "price", "area", "rooms", "unit_price", "year_built", "age_band",
@@ -77,40 +78,48 @@ def test_stream_dedupe_keeps_first_landed_row_forever(spark, mid_dir):
     assert urls.count() == urls.select("url").distinct().count()
 
 
-def test_stream_page_ingest_any_order_equals_batch(spark, mid_dir):
-    pages = spark.read.parquet(f"{mid_dir}/result_pages.parquet")
+RAW_COLS = ["page_id", "card_pos", "title_raw", "price_raw", "description_raw", "url"]
+
+
+def _land_pages(pages, folder, name):
+    pages.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_pages_in_any_order_with_gaps_and_retries_equal_batch(spark):
+    # Markup made up for the test: crawl 1 lacks page 3 and fetched page 2
+    # twice; crawl 2 starts at page 0 and ends at an empty page that lands first.
+    card = "<article><h3>{0}</h3><a href='/{0}'>x</a><span>{0} €</span></article>"
+    rows = [(1, 1, 1, 200, card.format(1)), (2, 1, 2, 200, card.format(2)), (3, 1, 2, 503, None), (4, 1, 4, 200, card.format(4) * 2)]
+    rows += [(5, 2, 2, 200, "<p>none</p>"), (6, 2, 0, 200, card.format(6)), (7, 2, 1, 200, card.format(7)), (8, 2, 3, 200, card.format(8))]
+    pages = spark.createDataFrame(rows, "page_id long, crawl_id long, page_no int, status int, html string").withColumn("fetched_at", F.timestamp_seconds("page_id"))
     work = tempfile.mkdtemp(prefix="stream-pages-")
-    os.makedirs(f"{work}/in")
-    # Pages land in three files in reverse page order, with one run after
-    # each landing, all on one checkpoint.
-    from pyspark.sql import Window
-
-    ordered = pages.withColumn("_b", F.ntile(3).over(Window.orderBy(F.desc("page_id"))))
-    for b in (1, 2, 3):
-        ordered.filter(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(f"{work}/staged-{b}")
-        src = f"{work}/staged-{b}"
-        for name in os.listdir(src):
-            if name.endswith(".parquet"):
-                os.rename(os.path.join(src, name), os.path.join(f"{work}/in", f"landed-{b}.parquet"))
-        _run(start_page_ingest(spark, f"{work}/in", f"{work}/raw", f"{work}/ckpt", available_now=True))
+    for part in ([8, 5, 3], [4, 1, 6], [2, 7]):
+        _land_pages(pages.filter(F.col("page_id").isin(part)), f"{work}/in", f"p{part[0]}")
+        _run(start_page_landing(spark, f"{work}/in/*.parquet", f"{work}/cards", f"{work}/ckpt", available_now=True))
+    ended = spark.createDataFrame([(2,)], "crawl_id long")
+    for crawls in (ended, ended, None, None):
+        release_crawls(spark, f"{work}/cards", f"{work}/raw", crawls)
     got = spark.read.parquet(f"{work}/raw")
-    cols = ["page_id", "card_pos", "title_raw", "price_raw", "description_raw", "url"]
-    want = P.card_listing(P.usable_cards(pages))
-    assert _rows(got, cols) == _rows(want, cols)
-    ids = [r["id"] for r in got.select("id").collect()]
-    assert len(ids) == len(set(ids)) and min(ids) > 0
+    assert [tuple(r) for r in got.orderBy("page_id", "card_pos").select("page_id", "card_pos").collect()] == [(1, 1), (2, 1), (4, 1), (4, 2), (6, 1), (7, 1)]
+    assert _rows(got, RAW_COLS) == _rows(P.card_listing(P.usable_cards(pages)), RAW_COLS)
+    assert sorted(r["id"] for r in got.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_stream_jobs_read_files_and_folders_alike(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-folders-")
+    for name in ("raw_listings", "result_pages", "zone_rules"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{work}/{name}.parquet")
+    for job in (jobs.stream_staging, jobs.stream_dedupe_staging, jobs.scheduled_ingest_and_stage):
+        assert _rows(job(spark, work), STAGED_COLS) == _rows(job(spark, small_dir), STAGED_COLS)
+    want = _rows(page_jobs.ingest_result_pages(spark, small_dir), ["id", *RAW_COLS])
+    assert _rows(jobs.stream_ingest_pages(spark, work), ["id", *RAW_COLS]) == want
 
 
 def test_scheduled_job_stages_what_batch_ingest_makes(spark, mid_dir):
     rules = spark.read.parquet(f"{mid_dir}/zone_rules.parquet")
-    work = tempfile.mkdtemp(prefix="scheduled-")
-    for _ in range(2):
-        _run(start_page_ingest(spark, mid_dir, f"{work}/raw", f"{work}/ckpt", available_now=True, zone_rules=rules,
-                               staging_target=f"{work}/staging", files="result_pages.parquet"))
-    got = spark.read.parquet(f"{work}/staging").drop("batch_id")
     raw = page_jobs.cards_to_raw(P.usable_cards(spark.read.parquet(f"{mid_dir}/result_pages.parquet")), 0)
     want = staging.stage_listings(raw.drop("page_id", "card_pos"), rules)
-    assert _rows(got, STAGED_COLS) == _rows(want, STAGED_COLS)
+    assert _rows(jobs.scheduled_ingest_and_stage(spark, mid_dir), STAGED_COLS) == _rows(want, STAGED_COLS)
 
 
 def test_stream_dedupe_with_small_arrow_batches(spark, mid_dir):
