@@ -80,7 +80,7 @@ def content_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame
                 else:
                     over.append(i)
             if over:
-                yield batch.take(pa.array(over))
+                yield pa.RecordBatch.from_arrays(batch.take(pa.array(over)).columns, schema=_ENTRY)
         yield from _emit(table, False)
 
     spilled = docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text(docs).alias("text")).mapInArrow(combine, _ENTRY_DDL)
