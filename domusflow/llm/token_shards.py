@@ -24,6 +24,9 @@ from domusflow.session import cut_lineage
 
 SHARD_TOKENS = 1 << 19
 END = 2
+#: Words whose ids a Python worker remembers between tasks, by tokenizer.
+KNOWN_WORDS = 800_000
+_known: dict[int, dict[str, bytes]] = {}
 
 _SHARD = pa.schema([("part", pa.int64()), ("before", pa.int64()), ("tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.binary()), ("rounds", pa.list_(pa.int64())), ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
 _SHARD_DDL = "part long, before long, tokens long, doc_ids array<long>, starts binary, rounds array<long>, rules binary, lengths binary, symbols binary"
@@ -92,7 +95,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str, shard_tokens: int = SHARD
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
         encode = lambda texts: [np.array(x.ids, np.uint32).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        end, known = np.array([END], np.uint32).tobytes(), {}
+        end, known = np.array([END], np.uint32).tobytes(), _known.setdefault(hash(tokenizer_json), {})
         part, before, held, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
 
         def shard() -> pa.RecordBatch:
@@ -105,7 +108,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str, shard_tokens: int = SHARD
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 cuts = [at_spaces(t) or t for t in batch.column(1)[at : at + 1000].to_pylist()]
-                if len(known) > 400_000:
+                if len(known) > KNOWN_WORDS:
                     known.clear()
                 new = list({w for c in cuts if isinstance(c, list) for w in c[1:]} - known.keys())
                 known.update(zip(new, encode([" " + w for w in new])))
