@@ -126,6 +126,19 @@ def _unplanes(b: bytes, dtype: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(width, -1).T).view(np.dtype(dtype).newbyteorder(">")).ravel().astype(dtype)
 
 
+LETTERS = "bucket long, chunk long, keys binary, second binary"
+
+
+def letters(number: int | None, keys: np.ndarray, second: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Sorted keys and what goes with them, cut up by bucket; number: the
+    chunk that wants an answer, if any."""
+    edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=_U) << _U(64 - bits))
+    edges = np.concatenate([[0], edges, [len(keys)]])
+    rows = [(int(b), number, _planes(keys[edges[b] : edges[b + 1]]), _planes(second[edges[b] : edges[b + 1]])) for b in np.flatnonzero(np.diff(edges))]
+    columns = zip(*rows) if rows else ([], [], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))], ["bucket", "chunk", "keys", "second"])
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Chunk, list[np.ndarray]]]:
     for batch in batches:
         for r in range(batch.num_rows):
@@ -134,25 +147,19 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Chunk, list[
             yield row["chunk"].as_py(), Chunk(row["doc_ids"].as_py(), np.asarray(row["sizes"].values, np.int64), zstandard.decompress(row["data"].as_py())), answers
 
 
-def ask(chunks: DataFrame, bits: int, send: Callable[..., tuple[np.ndarray, np.ndarray]], judge: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
+def ask(chunks: DataFrame, bits: int, send: Callable[..., tuple[np.ndarray, np.ndarray]], judge: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str, more: DataFrame | None = None) -> DataFrame:
     """Let hash buckets answer for each chunk's hashes.
 
     send(chunk, *earlier answers) gives sorted 64-bit keys and a second column
     of the same length. judge(keys, second) sees those of all chunks in one
     bucket and gives a value for each. The chunks come back with the bytes of
     their answers, in the order of the keys, as the column answers_<name>.
+    more: letters (see letters()) of no chunk, which judge() sees too.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk, answers in _read(batches):
-            keys, second = send(chunk, *answers)
-            edges = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=_U) << _U(64 - bits))
-            edges = np.concatenate([[0], edges, [len(keys)]])
-            full = np.flatnonzero(np.diff(edges))
-            parts = [(int(b), number, _planes(keys[edges[b] : edges[b + 1]]), _planes(second[edges[b] : edges[b + 1]])) for b in full]
-            if parts:
-                b, n, k, s = zip(*parts)
-                yield pa.RecordBatch.from_arrays([pa.array(b, pa.int64()), pa.array(n, pa.int64()), pa.array(k, pa.binary()), pa.array(s, pa.binary())], ["bucket", "chunk", "keys", "second"])
+            yield letters(number, *send(chunk, *answers), bits)
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [_unplanes(k.as_py(), np.uint64) for k in table["keys"]]
@@ -160,11 +167,13 @@ def ask(chunks: DataFrame, bits: int, send: Callable[..., tuple[np.ndarray, np.n
         codes = judge(np.concatenate(keys), np.concatenate(second))
         codes = codes.astype(np.uint8) if codes.dtype == bool else codes
         cuts = np.cumsum([0] + [len(k) for k in keys])
-        return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], "answer": pa.array([codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+        answers = [codes[a:b].tobytes() if number.is_valid else b"" for a, b, number in zip(cuts, cuts[1:], table["chunk"])]
+        return pa.table({"bucket": table["bucket"], "chunk": table["chunk"], "answer": pa.array(answers, pa.binary())})
 
-    asked = chunks.mapInArrow(post, "bucket long, chunk long, keys binary, second binary")
+    asked = chunks.mapInArrow(post, LETTERS)
+    asked = asked if more is None else asked.unionAll(more)
     answered = asked.groupBy("bucket").applyInArrow(answer, "bucket long, chunk long, answer binary")
-    by_chunk = answered.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "answer")).alias(f"answers_{name}"))
+    by_chunk = answered.where("chunk is not null").groupBy("chunk").agg(F.collect_list(F.struct("bucket", "answer")).alias(f"answers_{name}"))
     return chunks.join(cut_lineage(by_chunk, "chunk-answers"), "chunk", "left")
 
 

@@ -181,6 +181,32 @@ def test_word_probabilities_add_up_to_less_than_one():
     assert 0.5 < (10 ** mixer.log_probability(words)).sum() <= 1.0001
 
 
+def test_adapting_to_a_document_equals_counting_word_by_word():
+    texts = [[0, 1, 0, 1, 2, 0, 1], [], [1, 1, 1, 3]]
+    p = {0: 0.2, 1: 0.1, 2: 0.05, 3: 0.01}
+    words, bounds = np.concatenate(texts).astype(int), np.cumsum([0] + [len(t) for t in texts])
+    want = []
+    for text in texts:
+        totals = []
+        for own, pair in mixing_lm.RATES:
+            total = 1.0
+            for i, w in enumerate(text):
+                q = (text[:i].count(w) + own * p[w]) / (i + own)
+                pairs = list(zip(text[:i], text[1:i]))
+                if i and pair < np.inf:
+                    q = (pairs.count((text[i - 1], w)) + pair * q) / (text[: i - 1].count(text[i - 1]) + pair)
+                total *= q
+            totals.append(total)
+        want.append(np.log10(np.mean(totals)))
+    assert np.allclose(mixing_lm.adapted(np.array([p[w] for w in words]), words, bounds), want)
+
+
+def test_scores_beat_single_word_counts_on_held_out_texts(spark, mid_dir):
+    # The counts charge one price for any word not seen, so only texts without such words compare.
+    scores = queries.language_scores(spark, mid_dir).where("held_out and n_known = n_tokens").agg({"score": "sum", "base_score": "sum"}).first()
+    assert scores["sum(score)"] > scores["sum(base_score)"]
+
+
 def test_held_out_quality_and_toxicity(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     rows = queries.quality_scores(spark, mid_dir).where("held_out").join(labels, "doc_id").collect()
