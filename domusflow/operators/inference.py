@@ -222,7 +222,9 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], segments: dict) -> DataFrame
             F.count(x).alias(f"n|{x}|{x}"),
             F.when((F.count(x) >= 2) & (F.var_pop(x) > 0), F.lit(1.0)).alias(f"r|{x}|{x}"),
         ]
-    wide = tagged.groupBy("segment").agg(*aggs)
+    names = df.sparkSession.createDataFrame([(s,) for s in segments], "segment string")
+    # A segment without rows has its pairs too.
+    wide = names.join(tagged.groupBy("segment").agg(*aggs), "segment", "left")
     pairs = []
     for x in cols:
         for y in cols:
@@ -231,7 +233,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], segments: dict) -> DataFrame
             r = F.col(f"`r|{a}|{b}`")
             pairs.append(
                 F.struct(
-                    F.lit(x).alias("x"), F.lit(y).alias("y"), n.cast("bigint").alias("n"),
+                    F.lit(x).alias("x"), F.lit(y).alias("y"), F.coalesce(n, F.lit(0)).cast("bigint").alias("n"),
                     F.when(n >= 2, r).alias("r"),
                 )
             )

@@ -94,12 +94,15 @@ def describe_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Non-null count, distinct values, most frequent value (ties: smallest)."""
     long = _unpivot(df, cols, "string").filter(F.col("value").isNotNull())
     freq = long.groupBy("column_name", "value").count()
-    return freq.groupBy("column_name").agg(
+    stats = freq.groupBy("column_name").agg(
         F.sum("count").cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("distinct_values"),
         F.min_by("value", F.struct(-F.col("count"), F.col("value"))).alias("top"),
         F.max("count").alias("freq"),
     )
+    # A column without any value has a row too.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").fillna(0, ["n", "distinct_values"])
 
 
 def segment_stats(

@@ -126,7 +126,9 @@ def _bracketed_quantiles(df, value_col, probs, by, accuracy):
         F.sum("_c").alias("_covered"),
     )
     missed = (F.col("_below") > F.col("r0")) | (F.col("_covered") <= F.col("r1"))
-    value = F.col("_v0") + F.col("frac") * (F.col("_v1") - F.col("_v0"))
+    # The same formula as `percentile`, so both plans agree to the last digit.
+    between = (F.col("r0") + 1 - pos) * F.col("_v0") + (pos - F.col("r0")) * F.col("_v1")
+    value = F.when(F.col("_v0") == F.col("_v1"), F.col("_v0")).otherwise(between)
     value = F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")).otherwise(
         value
     )

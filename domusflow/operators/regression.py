@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from domusflow.functions.distributions import f_sf, t_quantile, t_two_sided
+from domusflow.functions.distributions import f_sf, student_t_quantile, t_quantile, t_two_sided
 
 MAX_LEVELS = 200
 
@@ -134,10 +134,12 @@ def fit_ols(
     intercept: bool = True,
     levels: dict | None = None,
     allow_singular: bool = False,
+    weight: str | None = None,
 ) -> LinearModel | None:
     """Least squares of `response` on the design; rows with any null input
     drop out. A rank-deficient design raises unless `allow_singular`, which
-    returns None instead."""
+    returns None instead. weight: a column with how many equal rows each row
+    stands for."""
     rows = complete_rows(df, response, numeric, categoricals)
     if levels is None:
         levels = {c.column: category_levels(rows, c.column) for c in categoricals}
@@ -150,13 +152,14 @@ def fit_ols(
     model.terms = [t for t, _ in design]
     k = len(design)
     y = F.col(response).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
+    times = F.lit(1) if weight is None else F.col(weight)
+    aggs = [F.sum(times).alias("n"), F.sum(y * times).alias("sy")]
     for i in range(k):
-        aggs.append(F.sum(design[i][1] * y).alias(f"xy{i}"))
+        aggs.append(F.sum(design[i][1] * y * times).alias(f"xy{i}"))
         for j in range(i, k):
-            aggs.append(F.sum(design[i][1] * design[j][1]).alias(f"xx{i}_{j}"))
+            aggs.append(F.sum(design[i][1] * design[j][1] * times).alias(f"xx{i}_{j}"))
     r = rows.agg(*aggs).collect()[0]
-    n = int(r["n"])
+    n = int(r["n"] or 0)
     xtx = np.zeros((k, k))
     xty = np.zeros(k)
     for i in range(k):
@@ -174,7 +177,7 @@ def fit_ols(
     ybar = (r["sy"] or 0.0) / n
     resid = y - model.predict()
     ss = rows.agg(
-        F.sum(resid * resid).alias("sse"), F.sum((y - F.lit(ybar)) * (y - F.lit(ybar))).alias("sst")
+        F.sum(resid * resid * times).alias("sse"), F.sum((y - F.lit(ybar)) * (y - F.lit(ybar)) * times).alias("sst")
     ).collect()[0]
     model.sse, model.sst = float(ss["sse"]), float(ss["sst"])
     return model
@@ -236,7 +239,8 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
     """Adds leverage h, standardized residual e/(s·√(1−h)) and Cook's distance."""
     s = math.sqrt(model.s2)
     out = with_residuals(df, model).withColumn("leverage", model.leverage())
-    one_minus = 1 - F.col("leverage")
+    # A row that alone decides a term has leverage 1, up to rounding.
+    one_minus = F.when(F.col("leverage") < 1 - 1e-10, 1 - F.col("leverage")).otherwise(0.0)
     std = F.when(one_minus > 0, F.try_divide(F.col("residual"), F.lit(s) * F.sqrt(one_minus)))
     cooks = F.when(
         one_minus > 0,
@@ -248,14 +252,12 @@ def with_influence(df: DataFrame, model: LinearModel) -> DataFrame:
 def prediction_frame(requests: DataFrame, model: LinearModel, keep: Sequence[str]) -> DataFrame:
     """Estimate, mean and observation intervals (95%, and 99% observation)."""
     s = math.sqrt(model.s2)
-    dof = F.lit(model.dof_resid)
     complete = F.lit(True)
     for c in model.numeric:
         complete = complete & F.col(c).isNotNull()
     est = F.when(complete, model.predict())
     h = F.when(complete, model.leverage())
-    q95 = t_quantile(F.lit(0.975), dof)
-    q99 = t_quantile(F.lit(0.995), dof)
+    q95, q99 = (F.lit(student_t_quantile(p, model.dof_resid)) for p in (0.975, 0.995))
     base = requests.select(*keep, est.alias("estimate"), h.alias("_h"))
     mean_half = q95 * F.lit(s) * F.sqrt(F.col("_h"))
     obs_half = q95 * F.lit(s) * F.sqrt(1 + F.col("_h"))

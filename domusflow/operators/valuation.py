@@ -4,7 +4,7 @@ and the gaps between the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domusflow.operators.regression import LinearModel
@@ -87,11 +87,14 @@ def valuation_gaps(valued: DataFrame, comps: DataFrame) -> DataFrame:
     )
 
 
+def asking_ratio(price: Column, estimate: Column, margin: float = 0.2) -> tuple[Column, Column]:
+    """price / estimate, and whether that is 1 + margin or more. Both are null
+    for a missing price (null or NaN) or an estimate that isn't positive."""
+    ok = price.isNotNull() & ~F.isnan(price) & (estimate > 0)
+    return F.when(ok, F.try_divide(price, estimate)), F.when(ok, price >= (1 + margin) * estimate)
+
+
 def flag_overpriced(valued: DataFrame, margin: float = 0.2) -> DataFrame:
     """Asking price at least (1 + margin) times the estimate."""
-    ok = F.col("asking_price").isNotNull() & F.col("estimate").isNotNull() & (F.col("estimate") > 0)
-    return valued.select(
-        "request_id", "asking_price", "estimate",
-        F.when(ok, F.try_divide(F.col("asking_price"), F.col("estimate"))).alias("ratio"),
-        F.when(ok, F.col("asking_price") >= (1 + margin) * F.col("estimate")).alias("overpriced"),
-    )
+    ratio, overpriced = asking_ratio(F.col("asking_price"), F.col("estimate"), margin)
+    return valued.select("request_id", "asking_price", "estimate", ratio.alias("ratio"), overpriced.alias("overpriced"))

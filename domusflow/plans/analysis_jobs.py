@@ -301,7 +301,8 @@ def cooks_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     infl = regression.with_influence(df, model).select("id", "cooks_d")
     n = model.n
     ranked = ordering.global_row_number(
-        infl.withColumn("_neg", -F.col("cooks_d")), "_neg", tiebreak=["id"], name="rank"
+        # A row of leverage 1 has no distance; it keeps its place at the end.
+        infl.withColumn("_neg", F.coalesce(-F.col("cooks_d"), F.lit(float("inf")))), "_neg", tiebreak=["id"], name="rank"
     )
     return ranked.select(
         "id", "cooks_d", (F.col("cooks_d") > 4.0 / n).alias("above_4_over_n"), (F.col("cooks_d") > 1).alias("above_1"),
