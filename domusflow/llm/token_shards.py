@@ -10,7 +10,7 @@ without the rest. Pairs never span two documents.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +84,22 @@ def expand(symbols: np.ndarray, rules: np.ndarray, rounds: np.ndarray) -> np.nda
     return symbols
 
 
+def encode_words(words: list[str], encode: Callable[[list[str]], list[bytes]], sizes: np.ndarray) -> Iterator[bytes]:
+    """Each word's packed ids after a space. Words are encoded a hundred at a
+    time, as one text that is cut again by the ids' sizes in bytes, unless
+    white space at their edges would then run together."""
+    for at in range(0, len(words), 20_000):
+        groups = [words[k : k + 100] for k in range(at, min(at + 20_000, len(words)), 100)]
+        texts = ["".join([" " + w for w in group]) for group in groups]
+        for group, text, ids in zip(groups, texts, encode(texts)):
+            if at_spaces(text) is None:
+                yield from encode([" " + w for w in group])
+                continue
+            ends = np.cumsum([len(w.encode()) + 1 for w in group])
+            cuts = 4 * (np.searchsorted(np.cumsum(sizes[np.frombuffer(ids, np.uint32)]), ends) + 1)
+            yield from (ids[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist()))
+
+
 def write_shards(docs: DataFrame, tokenizer_json: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Tokenise all whole texts and store them, in doc_id order, each followed
     by the id END. Null texts are empty; a null doc_id comes first; rows that
@@ -95,6 +111,10 @@ def write_shards(docs: DataFrame, tokenizer_json: str, shard_tokens: int = SHARD
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.encode_special_tokens = True
         encode = lambda texts: [np.array(x.ids, np.uint32).tobytes() for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The vocabulary writes each byte of a token as one character.
+        vocabulary = tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         end, known = np.array([END], np.uint32).tobytes(), _known.setdefault(hash(tokenizer_json), {})
         part, before, held, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
 
@@ -111,7 +131,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str, shard_tokens: int = SHARD
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 new = list({w for c in cuts if isinstance(c, list) for w in c[1:]} - known.keys())
-                known.update(zip(new, encode([" " + w for w in new])))
+                known.update(zip(new, encode_words(new, encode, sizes)))
                 heads = encode([c[0] if isinstance(c, list) else c for c in cuts])
                 for doc_id, head, cut in zip(batch.column(0)[at : at + 1000].to_pylist(), heads, cuts):
                     ids.append(b"".join([head, *map(known.__getitem__, cut[1:] if isinstance(cut, list) else ()), end]))

@@ -181,6 +181,19 @@ def test_word_probabilities_add_up_to_less_than_one():
     assert 0.5 < (10 ** mixer.log_probability(words)).sum() <= 1.0001
 
 
+def test_words_encoded_together_equal_words_encoded_alone():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, k in tokenizer.get_vocab().items():
+        sizes[k] = len(token)
+    encode = lambda texts: [np.array(x.ids, np.uint32).tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    plain = [*prose(150).split(), "Ünï", "日本語", "🙂🙃", "it's", "a\nb", "", "12,5"]
+    for words in (plain, plain + ["x\n", "\ny", "\n", "\t\t"], []):
+        assert list(token_shards.encode_words(words, encode, sizes)) == encode([" " + w for w in words])
+
+
 def test_adapting_to_a_document_equals_counting_word_by_word():
     texts = [[0, 1, 0, 1, 2, 0, 1], [], [1, 1, 1, 3]]
     p = {0: 0.2, 1: 0.1, 2: 0.05, 3: 0.01}
