@@ -9,6 +9,7 @@ log-densities.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -31,10 +32,9 @@ def statistics(text: str) -> list[float]:
     words = text.split()
     n = max(1, len(words))
     chars = max(1, len(text))
-    different = set(words)
+    different = Counter(words)
     lines = [x for x in text.split("\n") if x]
     share = lambda part, whole: np.log(part / whole + 0.003)
-    sample_top = max(map(words.count, sorted(different)[:: max(1, len(different) // 8)]), default=0)
     return [
         np.log1p(len(words)),
         np.log(sum(map(len, words)) / n + 1),
@@ -48,7 +48,7 @@ def statistics(text: str) -> list[float]:
         share(text.count(".") + text.count(","), n),
         np.log(n / max(1, len(lines)) + 1),
         share(len(lines) - len(set(lines)), max(1, len(lines))),
-        share(sample_top, n),
+        share(max(different.values(), default=0), n),
     ]
 
 

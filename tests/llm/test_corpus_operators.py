@@ -220,6 +220,13 @@ def test_scores_beat_single_word_counts_on_held_out_texts(spark, mid_dir):
     assert scores["sum(score)"] > scores["sum(base_score)"]
 
 
+@pytest.mark.parametrize("others", [0, 10, 400])
+def test_the_commonest_word_is_found_among_any_number(others):
+    words = [f"w{k}" for k in range(others)] + ["middle"] * 50 + [f"a{k}" for k in range(others + 1)]
+    common = quality.statistics(" ".join(words))[quality.STATISTICS.index("common_word")]
+    assert np.isclose(common, np.log(50 / len(words) + 0.003))
+
+
 def test_held_out_quality_and_toxicity(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     rows = queries.quality_scores(spark, mid_dir).where("held_out").join(labels, "doc_id").collect()
