@@ -172,6 +172,15 @@ def test_language_scores_count_as_stated(docs):
     assert np.allclose([r[5] for r in got], [r[5] for r in want]) and all(r[6] < 0 for r in got)
 
 
+def test_every_part_of_a_long_word_costs_something(spark):
+    # Random letters, made up for the test, as in encoded data.
+    letters = np.random.default_rng(5).choice(list("abcdefghijklmnopqrstuvwxyz"), 20_000)
+    texts = [(k, "".join(letters[:n])) for k, n in enumerate((1000, 5000, 20_000), 1)]
+    # Without training texts, each letter costs the same.
+    scores = by_id(mixing_lm.score_corpus(spark.createDataFrame(texts, "doc_id long, text string"), folds=1, held_out=0), "score")
+    assert scores[1][1] < 4 * scores[0][1] and scores[2][1] < 3.5 * scores[1][1]
+
+
 def test_word_probabilities_add_up_to_less_than_one():
     words = [bytes([a, b]) for a in range(97, 123) for b in range(97, 123)] + [bytes([a]) for a in range(97, 123)]
     mixer = mixing_lm.Mixer(np.zeros((2, 5 * mixing_lm.SLOTS), np.float32), np.full((mixing_lm.GATES, 5), 0.3))
@@ -211,7 +220,7 @@ def test_adapting_to_a_document_equals_counting_word_by_word():
                 total *= q
             totals.append(total)
         want.append(np.log10(np.mean(totals)))
-    assert np.allclose(mixing_lm.adapted(np.array([p[w] for w in words]), words, bounds), want)
+    assert np.allclose(mixing_lm.adapted(np.log([p[w] for w in words]), words, bounds), want)
 
 
 def test_scores_beat_single_word_counts_on_held_out_texts(spark, mid_dir):
