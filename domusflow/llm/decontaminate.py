@@ -3,8 +3,9 @@
 Windows as long as the items are fingerprinted (SimHash). An index over blocks
 of the fingerprints' bits finds every item within the radius: with one block
 more than the radius, one block must agree. Candidates are then compared
-exactly, by the weighted Jaccard similarity of their shingles. Only windows
-that share a shingle with an item are looked at; all others have similarity 0.
+exactly, by the weighted Jaccard similarity of their shingles. Every window
+that holds enough of an item's shingles to be similar is looked at, wherever it
+starts.
 """
 
 from __future__ import annotations
@@ -40,6 +41,15 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return (one & other).total() / max(1, (one | other).total())
 
 
+def promising(hits: np.ndarray, length: int, first: int, stop: int, least: float) -> np.ndarray:
+    """Starts of all windows of one text that could reach the similarity `least`
+    with an item of `length` shingles; hits: where the text has any of them;
+    first, stop: where the text begins and ends."""
+    starts = np.arange(max(first, hits[0] - length + 1), hits[-1] + 1)
+    held = np.searchsorted(hits, starts + length) - np.searchsorted(hits, starts)
+    return starts[held * (1 + least) >= least * (np.minimum(length, stop - starts) + length) - 1e-9]
+
+
 class Items:
     """Benchmark items with their shingles and an index of their fingerprints."""
 
@@ -52,9 +62,8 @@ class Items:
         lengths = [len(s) if len(r[1].split()) >= SHINGLE else 0 for s, r in zip(self.shingles, rows)]
         owner = np.repeat(np.arange(len(rows)), lengths)
         every = np.concatenate([s[:n] for s, n in zip(self.shingles, lengths)] + [np.zeros(0, _U)])
-        offset = np.concatenate([np.arange(n) for n in lengths] + [np.zeros(0, np.int64)])
         order = np.argsort(every, kind="stable")
-        self.every, self.owner, self.offset = every[order], owner[order], offset[order]
+        self.every, self.owner, self.lengths = every[order], owner[order], np.array(lengths, np.int64)
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(every >> _U(44)).astype(np.int64)] = True
         self.edges = np.linspace(0, 64, radius + 2).astype(int)
@@ -84,10 +93,17 @@ class Items:
             hit, low, times = hit[high > low], low[high > low], (high - low)[high > low]
             entry = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
             text = np.searchsorted(bounds, np.repeat(hit, times), "right") - 1
-            start = np.maximum(np.repeat(hit, times) - self.offset[entry], bounds[text])
+            # A place counts once for an item, however often the item has its shingle.
+            places = np.unique((text * len(self.ids) + self.owner[entry]) * len(hashes) + np.repeat(hit, times))
+            pairs, at = np.divmod(places, max(1, len(hashes)))
+            edges = np.flatnonzero(np.diff(pairs, prepend=-1, append=-1))
+            lengths = self.lengths[pairs[edges[:-1]] % max(1, len(self.ids))]
+            windows: set[tuple[int, int, int]] = set()
+            for e in np.flatnonzero(np.diff(edges) >= least * lengths - 1e-9):
+                t, n = int(pairs[edges[e]]) // len(self.ids), int(lengths[e])
+                windows.update((t, s, n) for s in promising(at[edges[e] : edges[e + 1]], n, bounds[t], bounds[t + 1], least).tolist())
             best: dict[tuple[int, int], tuple[float, int]] = {}
-            lengths = np.array([len(s) for s in self.shingles], np.int64)[self.owner[entry]]
-            for t, s, n in np.unique(np.stack([text, start, lengths], axis=1), axis=0).tolist():
+            for t, s, n in sorted(windows):
                 window = hashes[s : min(s + n, bounds[t + 1])]
                 for k in self.near(window).tolist():
                     alike = similarity(window, self.shingles[k])

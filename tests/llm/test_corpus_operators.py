@@ -161,6 +161,18 @@ def test_benchmark_items_are_found(spark, docs):
     assert decontaminate.drop_leaks(docs, benchmark).count() == len(ROWS) - 1
 
 
+def test_a_leak_is_found_where_no_shingle_lines_up_with_the_best_window():
+    item = [f"w{k}" for k in range(100)]
+    leak = ["x1", "x2", "x3", *item[3:50], "y1", "y2", "y3", "y4", "y5", *item[50:97], "z1", "z2", "z3"]
+    text = [f"a{k}" for k in range(40)] + leak + [f"b{k}" for k in range(40)]
+    pieces = lambda words: {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+    alike = [len(pieces(item) & (w := pieces(text[k : k + 100]))) / len(pieces(item) | w) for k in range(len(text) - 99)]
+    least = max(alike) - 1e-9
+    assert alike[40] < least and alike[45] < least
+    found = list(decontaminate.Items([(7, " ".join(item))]).leaks(["", " ".join(text)], least))
+    assert [(t, i, s) for t, i, s, _ in found] == [(1, 7, alike.index(max(alike)))] and np.isclose(found[0][3], max(alike))
+
+
 def test_language_scores_count_as_stated(docs):
     words = [text_bytes(t).lower().split() + [None] for _, t in ROWS]
     learn = [zlib.crc32(b"" if i is None else str(i).encode()) % 7 != 2 for i, _ in ROWS]
