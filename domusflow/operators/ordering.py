@@ -2,21 +2,22 @@
 
 Spark keeps no row order, so each function takes the order column. A global
 rank never uses a window without partitions (which would pull every row
-into one task): rows are cut into value ranges from sketched boundaries, each
-range is numbered by its own window, and range offsets come from the small
-table of range counts.
+into one task): one distributed sort numbers the rows of each range where they
+lie, and only one row per range (its size, or its first and last value) meets
+on the driver.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 4096
+from domusflow.session import cut_lineage
 
 
 def first_rows(df: DataFrame, n: int, order: Sequence[str] = ("id",)) -> DataFrame:
@@ -42,49 +43,77 @@ def random_rows(df: DataFrame, n: int, seed: int, key: str = "id") -> DataFrame:
     return df.withColumn("_score", score).orderBy("_score", key).limit(n).drop("_score")
 
 
+def by_ranges(df: DataFrame, order: Sequence[str | Column], ranges: int | None = None) -> DataFrame:
+    """The rows sorted over the whole table: each partition holds one range of
+    `order` and is sorted inside."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    spread = df.repartitionByRange(ranges, *cols) if ranges else df.repartitionByRange(*cols)
+    return spread.sortWithinPartitions(*cols)
+
+
+def numbered(df: DataFrame, order: Sequence[str | Column], name: str = "rank", ranges: int | None = None) -> DataFrame:
+    """Add each row's 1-based position in `order` over the whole table.
+
+    One sort: every range numbers its own rows, and the sizes of the ranges
+    say where each begins. Rows that are equal in `order` share a range, in no
+    fixed order among themselves.
+    """
+    # A range's number and the place in it, in one 64-bit value.
+    placed = cut_lineage(by_ranges(df, order, ranges).withColumn("_at", F.monotonically_increasing_id()), "sorted")
+    number = F.shiftrightunsigned("_at", 33)
+    sizes = sorted(map(tuple, placed.groupBy(number.alias("range")).count().collect()))
+    before = np.cumsum([0] + [n for _, n in sizes]).tolist()
+    # One row per range: a broadcast side of proven size.
+    starts = df.sparkSession.createDataFrame([(r, b) for (r, _), b in zip(sizes, before)], "_range long, _before long")
+    joined = placed.join(F.broadcast(starts), number == F.col("_range"))
+    position = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return joined.withColumn(name, position).drop("_at", "_range", "_before")
+
+
 def global_row_number(
     df: DataFrame,
     order_col: str,
     by: Sequence[str] = (),
     tiebreak: Sequence[str] = (),
     name: str = "rank",
-    rows_per_range: int = ROWS_PER_RANGE,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add a 1-based row number within each `by` group in `order_col` order.
 
-    Rows with a null order value are dropped. Equal values always fall in
-    the same range, so ties are ordered by `tiebreak` inside one window.
+    Rows with a null order value are dropped; ties are ordered by `tiebreak`.
+    A group may span many ranges: its rows are numbered over the whole table,
+    less the rows before the group's first.
     """
     by = list(by)
-    src = df.filter(F.col(order_col).isNotNull())
-    total = src.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(total / rows_per_range)))
-    v = F.col(order_col)
-    if ranges == 1:
-        bucketed = src.withColumn("_bucket", F.lit(0))
-    else:
-        probs = [k / ranges for k in range(1, ranges)]
-        bounds = src.groupBy(*by).agg(F.percentile_approx(order_col, probs, 10_000).alias("_bounds"))
-        bucketed = src.join(bounds, by, "inner") if by else src.crossJoin(F.broadcast(bounds))
-        bucketed = bucketed.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop(
-            "_bounds"
-        )
-    counts = bucketed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per (group, range): small, so its window stays cheap.
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("_cnt").over(Window.partitionBy(*by).orderBy("_bucket")) - F.col("_cnt"),
-    ).drop("_cnt")
-    joined = bucketed.join(offsets, [*by, "_bucket"])
-    w = Window.partitionBy(*by, "_bucket").orderBy(v, *tiebreak)
-    return joined.withColumn(name, (F.row_number().over(w) + F.col("_offset")).cast("bigint")).drop(
-        "_bucket", "_offset"
-    )
-
-
-def lag_pairs(df: DataFrame, order_col: str, value_col: str) -> DataFrame:
-    """Consecutive pairs `(prev, value)` in `order_col` order, as a join of
-    each global position with the next; no single-task window."""
-    ranked = global_row_number(df.select(order_col, value_col), order_col, name="_pos")
-    prev = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col(value_col).alias("prev"))
-    return ranked.join(prev, "_pos").select("_pos", "prev", value_col)
+    ranked = numbered(df.filter(F.col(order_col).isNotNull()), [*by, order_col, *tiebreak], name, ranges)
+    if not by:
+        return ranked
+    first = ranked.groupBy(*[F.col(c).alias(f"_g{j}") for j, c in enumerate(by)]).agg((F.min(name) - 1).alias("_first"))
+    own = [ranked[c].eqNullSafe(first[f"_g{j}"]) for j, c in enumerate(by)]
+    return ranked.join(first, own).withColumn(name, F.col(name) - F.col("_first")).select(ranked.columns)
+
+
+def squared_steps(df: DataFrame, order: Sequence[str], value: str, ranges: int | None = None) -> tuple[int, float, float]:
+    """How many values there are, the sum of the squared steps from each to the
+    next in `order`, and the sum of their squares. Null values are left out.
+
+    The table is sorted once. Each range hands on its first and last value, so
+    the steps between ranges are added from one row per range.
+    """
+
+    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, first, last, steps, squares = 0, None, None, 0.0, 0.0
+        for batch in batches:
+            x = batch.column(0).to_numpy(zero_copy_only=False)
+            if len(x):
+                carried = np.diff(x, prepend=x[0] if last is None else last)
+                n, steps, squares = n + len(x), steps + float(carried @ carried), squares + float(x @ x)
+                first, last = x[0] if first is None else first, x[-1]
+        if n:
+            yield pa.RecordBatch.from_pydict({"first": [first], "last": [last], "n": [n], "steps": [steps], "squares": [squares]})
+
+    values = df.select(F.col(value).cast("double").alias("_value"), *order).filter(F.col("_value").isNotNull())
+    ordered = by_ranges(values, order, ranges).select("_value")
+    parts = ordered.mapInArrow(summary, "first double, last double, n long, steps double, squares double").collect()
+    between = sum((b["first"] - a["last"]) ** 2 for a, b in zip(parts, parts[1:]))
+    return sum(p["n"] for p in parts), between + sum(p["steps"] for p in parts), sum(p["squares"] for p in parts)

@@ -397,10 +397,9 @@ def _simple_residuals(df: DataFrame) -> DataFrame:
 def durbin_watson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Durbin–Watson statistic of price-on-area residuals in id order."""
     res = _simple_residuals(analysis(spark, tables_dir))
-    pairs = ordering.lag_pairs(res, "id", "e")
-    num = pairs.agg(F.sum(F.pow(F.col("e") - F.col("prev"), 2)).alias("_num"))
-    den = res.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("e") * F.col("e")).alias("_den"))
-    return den.crossJoin(num).select("n", F.try_divide(F.coalesce("_num", F.lit(0.0)), F.col("_den")).alias("durbin_watson"))
+    n, steps, squares = ordering.squared_steps(res, ["id"], "e")
+    row = (n, steps / squares if squares else None)
+    return spark.createDataFrame([row], "n bigint, durbin_watson double")
 
 
 def jarque_bera(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,12 +40,35 @@ def test_global_row_number_over_many_ranges(spark):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 200, 3000)
     df = spark.createDataFrame([(int(i), float(v)) for i, v in enumerate(vals)], "id long, v double").repartition(7)
-    ranked = ordering.global_row_number(df, "v", tiebreak=["id"], name="r", rows_per_range=150).toPandas()
+    ranked = ordering.global_row_number(df, "v", tiebreak=["id"], name="r", ranges=20).toPandas()
     want = pd.DataFrame({"id": range(3000), "v": vals}).sort_values(["v", "id"]).id.tolist()
     assert ranked.sort_values("r").id.tolist() == want
     assert ranked.r.tolist() and sorted(ranked.r) == list(range(1, 3001))
 
 
+def test_row_numbers_within_groups_that_span_ranges(spark):
+    rng = np.random.default_rng(5)
+    rows = [(None if g == 2 else int(g), int(v), i) for i, (g, v) in enumerate(zip(rng.integers(0, 3, 900), rng.integers(0, 50, 900)))]
+    df = spark.createDataFrame(rows, "g int, v int, id int").repartition(5)
+    ranked = ordering.global_row_number(df, "v", by=["g"], tiebreak=["id"], name="r", ranges=7)
+    assert ranked.columns == ["g", "v", "id", "r"]
+    for group in (0, 1, None):
+        own = sorted((v, i) for g, v, i in rows if g == group)
+        got = [(r["v"], r["id"]) for r in ranked.collect() if r["g"] == group]
+        places = [r["r"] for r in ranked.collect() if r["g"] == group]
+        assert sorted(places) == list(range(1, len(own) + 1)) and [x for _, x in sorted(zip(places, got))] == own
+
+
+@pytest.mark.parametrize("ranges", [1, 9, 64])
+def test_squared_steps_carry_over_between_ranges(spark, ranges):
+    values = np.random.default_rng(4).normal(size=500)
+    rows = [(i, float(v)) for i, v in enumerate(values)] + [(1000, None)]
+    df = spark.createDataFrame(rows, "id long, v double").repartition(6)
+    n, steps, squares = ordering.squared_steps(df, ["id"], "v", ranges=ranges)
+    assert n == 500 and np.allclose([steps, squares], [np.sum(np.diff(values) ** 2), values @ values])
+    assert ordering.squared_steps(df.limit(0), ["id"], "v") == (0, 0, 0)
+
+
 def test_random_rows_do_not_depend_on_partitioning(spark, mid_dir):
     raw = spark.read.parquet(f"{mid_dir}/raw_listings.parquet")
     a = {r["id"] for r in ordering.random_rows(raw, 5, 7).collect()}
