@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from domusflow.llm import byte_bpe, decontaminate, exact_dedup, mixing_lm, near_copies, passage_dedup, quality, suffix_dedup, token_shards, toxicity
+from domusflow.llm import byte_bpe, decontaminate, exact_dedup, filter_audit, mixing_lm, near_copies, packing, passage_dedup, quality, resampling, suffix_dedup, token_shards, toxicity
 from domusflow.sources.tables import read_table
 
 
@@ -67,3 +67,20 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document's text, by a model of six sevenths of them?"""
     return mixing_lm.score_corpus(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which training sequence holds each piece of each document?"""
+    docs = read_table(spark, tables_dir, "documents")
+    tokenizer = token_shards.read_tokenizer(docs, f"{tokenizer_folder(tokenizer_dir)}/word_bpe_49k.json")
+    return packing.pack(packing.token_pieces(docs, tokenizer))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What does each filter remove, in every order of the five?"""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which twentieth of the documents looks most like the benchmark?"""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

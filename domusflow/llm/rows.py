@@ -40,3 +40,8 @@ def to_batches(columns: dict[str, list], schema: pa.Schema, rows: int = 2000) ->
     n = len(next(iter(columns.values())))
     for at in range(0, n, rows):
         yield pa.RecordBatch.from_arrays([pa.array(columns[f.name][at : at + rows], f.type) for f in schema], schema=schema)
+
+
+def one_by_one(column: pa.Array) -> Iterator:
+    """A column's values, of which only one is a Python object at a time."""
+    return (value.as_py() for value in column)
