@@ -1,7 +1,8 @@
 """Quality scores from a regularised quadratic discriminant.
 
-Each class of labelled documents is described by the mean and covariance of
-transformed text statistics, gathered over all labelled rows in one pass. The
+Every text is measured once and its statistics are stored; only those small
+rows meet the labels. Each class of labelled documents is described by the mean
+and covariance of its transformed statistics, over all labelled rows. The
 covariances are shrunk towards a shared diagonal, factored once (Cholesky), and
 a document's score is the logistic function of the difference of the two
 log-densities.
@@ -19,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domusflow.llm.rows import fold, whole_text
+from domusflow.llm.rows import fold, one_by_one, whole_text
+from domusflow.session import cut_lineage
 
 STATISTICS = ("words", "word_length", "distinct", "stutter", "shouted", "bangs", "marks", "bare_marks", "digits", "stops", "line_words", "repeated_lines", "common_word")
 _MARKS = str.maketrans("", "", "#$%&*@^~=+<>_\\/{}[]")
@@ -69,19 +71,34 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: float = 0.05) -> Discriminant:
-    """Fit on every labelled document. Rows whose label is neither 0 nor 1 are
-    left out; a repeated label of a document counts as often as it stands.
-    With labels of one class only, that class gets all the weight."""
+def measure(docs: DataFrame) -> DataFrame:
+    """doc_id and the statistics of every whole text; null texts are empty ones."""
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = [np.array(statistics(t), np.float64) for t in one_by_one(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(x, pa.list_(pa.float64()))], ["doc_id", "statistics"])
+
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text(docs).alias("text"))
+    return cut_lineage(texts.mapInArrow(measured, "doc_id long, statistics array<double>"), "text-statistics")
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.asarray(column.flatten()).reshape(-1, len(STATISTICS))
+
+
+def fit(measured: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: float = 0.05) -> Discriminant:
+    """Fit on every labelled document of measure(). Rows whose label is neither
+    0 nor 1 are left out; a repeated label of a document counts as often as it
+    stands. With labels of one class only, that class gets all the weight."""
     d = len(STATISTICS)
     wanted = labels.select(labels["doc_id"].alias("label_id"), labels[label].cast("int").alias("y")).where("y in (0, 1)")
-    rows = docs.select(docs["doc_id"], whole_text(docs).alias("text")).join(wanted, F.col("doc_id") == F.col("label_id")).select("text", "y")
+    rows = measured.join(wanted, F.col("doc_id") == F.col("label_id")).select("statistics", "y")
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 + d + d * d))
         for batch in batches:
-            x = np.array([statistics(t) for t in batch.column(0).to_pylist()]).reshape(-1, d)
-            y = np.asarray(batch.column(1))
+            x, y = _matrix(batch.column(0)), np.asarray(batch.column(1))
             for k in (0, 1):
                 own = x[y == k]
                 total[k] += np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
@@ -100,21 +117,20 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", shrinkage: f
     return Discriminant(np.log((total[:, 0] + 1) / (total[:, 0].sum() + 2)), means, np.linalg.cholesky(np.array(covariances)))
 
 
-def score_quality(docs: DataFrame, model: Discriminant, threshold: float = 0.3) -> DataFrame:
+def score_quality(measured: DataFrame, model: Discriminant, threshold: float = 0.3) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 if score >= threshold) of every
-    document; null texts score as empty ones."""
+    document of measure()."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = np.array([statistics(t) for t in batch.column(1).to_pylist()]).reshape(-1, len(STATISTICS))
-            s = model.score(x)
+            s = model.score(_matrix(batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(s), pa.array((s >= threshold).astype(np.int32))], ["doc_id", "score", "predicted"])
 
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text(docs).alias("text")).mapInArrow(scored, "doc_id long, score double, predicted int")
+    return measured.select("doc_id", "statistics").mapInArrow(scored, "doc_id long, score double, predicted int")
 
 
 def held_out_quality(docs: DataFrame, labels: DataFrame, folds: int = 5) -> DataFrame:
     """Scores of all documents by a model that never saw the labels of fold 0."""
-    model = fit(docs, labels.where(fold(labels["doc_id"], folds) != 0))
-    scores = score_quality(docs, model)
+    measured = measure(docs)
+    scores = score_quality(measured, fit(measured, labels.where(fold(labels["doc_id"], folds) != 0)))
     return scores.select("doc_id", (fold(scores["doc_id"], folds) == 0).alias("held_out"), "score", "predicted")
