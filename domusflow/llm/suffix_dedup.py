@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from domusflow.llm.chunks import Chunk, Hashes, ask, bucket_bits, covered, distinct, mixed, read_chunks, recurring, text_chunks
 
 LENGTH = 200
+#: A chunk becomes some twenty arrays of eight bytes a position.
+SUFFIX_CHUNK_BYTES = 3 << 18
 _U = np.uint64
 UNIQUE, REPEATED, EXAMPLE, MIXED = 0, 1, 2, 3
 
@@ -107,7 +109,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = 64)
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
         return pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "kept_sha256" else pa.int64()) for n, c in zip(names, zip(*rows))], names)
 
-    chunks = text_chunks(docs)
+    chunks = text_chunks(docs, SUFFIX_CHUNK_BYTES)
     asked = ask(chunks, bucket_bits(chunks, 0.3), lambda c: digits(c)[:2], sort_runs, "1")
     asked = ask(asked, bucket_bits(chunks, 1.0), lambda c, s: suffixes(c, s)[:2], recurring, "2")
     return read_chunks(asked, kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
