@@ -24,17 +24,16 @@ from domusflow.session import cut_lineage
 
 SHARD_TOKENS = 1 << 19
 END = 2
-#: Words whose ids a Python worker remembers between tasks, by tokenizer.
-KNOWN_WORDS = 800_000
-_known: dict[int, dict[str, bytes]] = {}
+#: Bytes that a task may spend on the ids of words it has met.
+WORD_MEMORY = 96 << 20
 
 _SHARD = pa.schema([("part", pa.int64()), ("before", pa.int64()), ("tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.binary()), ("rounds", pa.list_(pa.int64())), ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
 _SHARD_DDL = "part long, before long, tokens long, doc_ids array<long>, starts binary, rounds array<long>, rules binary, lengths binary, symbols binary"
 
 
-def compress(ids: np.ndarray, starts: np.ndarray, least: int = 8, gain: float = 0.08) -> dict[str, np.ndarray]:
-    """Replace pairs that occur at least `least` times until a round shortens
-    the ids by less than the share `gain`.
+def compress(ids: np.ndarray, starts: np.ndarray, least: int = 4) -> dict[str, np.ndarray]:
+    """Replace pairs that occur at least `least` times until there are none.
+    A rule takes three numbers, so it pays from the fourth replacement on.
 
     starts: where documents begin. Gives the symbols, the documents' starts
     among them, the rules (pairs of symbols), the length of each rule's
@@ -56,7 +55,10 @@ def compress(ids: np.ndarray, starts: np.ndarray, least: int = 8, gain: float =
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         taken = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
         at, place = at[taken], place[taken]
-        if len(at) < gain * len(symbols):
+        # Some of a pair's places may have gone to an overlapping pair.
+        pays = np.bincount(place, minlength=len(kinds))[place] >= least if len(place) else np.zeros(0, bool)
+        at, place = at[pays], place[pays]
+        if not len(at):
             break
         used, name = np.unique(place, return_inverse=True)
         pair = np.stack([kinds[used] >> np.uint64(32), kinds[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
@@ -115,7 +117,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str, shard_tokens: int = SHARD
         vocabulary = tokenizer.get_vocab()
         sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        end, known = np.array([END], np.uint32).tobytes(), _known.setdefault(hash(tokenizer_json), {})
+        end, known, spent = np.array([END], np.uint32).tobytes(), {}, 0
         part, before, held, doc_ids, ids = TaskContext.get().partitionId(), 0, 0, [], []
 
         def shard() -> pa.RecordBatch:
@@ -128,10 +130,11 @@ def write_shards(docs: DataFrame, tokenizer_json: str, shard_tokens: int = SHARD
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 cuts = [at_spaces(t) or t for t in batch.column(1)[at : at + 1000].to_pylist()]
-                if len(known) > KNOWN_WORDS:
-                    known.clear()
+                if spent > WORD_MEMORY:
+                    known, spent = {}, 0
                 new = list({w for c in cuts if isinstance(c, list) for w in c[1:]} - known.keys())
                 known.update(zip(new, encode_words(new, encode, sizes)))
+                spent += 180 * len(new) + 5 * sum(map(len, new))
                 heads = encode([c[0] if isinstance(c, list) else c for c in cuts])
                 for doc_id, head, cut in zip(batch.column(0)[at : at + 1000].to_pylist(), heads, cuts):
                     ids.append(b"".join([head, *map(known.__getitem__, cut[1:] if isinstance(cut, list) else ()), end]))

@@ -274,3 +274,14 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     every = spark.read.parquet(f"{small_dir}/documents.parquet")
     assert 0.5 * every.count() < tokens.count() < every.count()
     assert tokens.select("doc_id").distinct().count() == tokens.count()
+
+
+def test_rules_hold_other_rules_and_always_pay():
+    phrase = np.random.default_rng(8).integers(0, 900, 40)
+    parts = [x for k in range(60) for x in (phrase, np.random.default_rng(k).integers(0, 900, 25))]
+    ids, starts = np.concatenate(parts).astype(np.uint32), np.cumsum([0] + [len(p) for p in parts])[:-1]
+    c = token_shards.compress(ids, starts)
+    assert token_shards.expand(c["symbols"], c["rules"], c["rounds"]).tolist() == ids.tolist()
+    assert c["lengths"].max() == 40 and len(c["rounds"]) > 4
+    uses = np.bincount(np.concatenate([c["symbols"], c["rules"].ravel()]))[c["rounds"][0] :]
+    assert len(c["symbols"]) + 3 * len(c["rules"]) < 0.6 * len(ids) and len(uses) == len(c["rules"])
