@@ -40,18 +40,25 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordIds(tokenizer_json), np.array([END], "<u4").tobytes()
+        encoder, end = WordIds(tokenizer_json), np.array([END], "<u4")
+
+        def hand_back(rows: list[tuple]) -> pa.RecordBatch:
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(rows[0])]
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
+
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows: dict[str, list] = {"doc_id": [], "piece": [], "start": [], "length": [], "ids_crc32": []} | ({"ids": []} if with_ids else {})
-                for doc_id, ids in zip(batch.column(0)[at : at + 500].to_pylist(), encoder.encode(batch.column(1)[at : at + 500].to_pylist())):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[start : start + 4 * capacity]
-                        for name, value in zip(rows, (doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own), np.frombuffer(own, "<u4").astype(np.int32) if with_ids else None)):
-                            rows[name].append(value)
-                kinds = {"piece": pa.int32(), "ids": pa.list_(pa.int32())}
-                yield pa.RecordBatch.from_arrays([pa.array(v, kinds.get(k, pa.int64())) for k, v in rows.items()], list(rows))
+            rows = []
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                ids = np.concatenate([ids, end], dtype="<u4")
+                for piece, start in enumerate(range(0, len(ids), capacity)):
+                    own = ids[start : start + capacity]
+                    rows.append((doc_id, piece, start, len(own), zlib.crc32(own)) + ((own.astype(np.int32),) if with_ids else ()))
+                if len(rows) >= 2000:
+                    yield hand_back(rows)
+                    rows = []
+            if rows:
+                yield hand_back(rows)
 
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text(docs).alias("text"))
     return texts.mapInArrow(cut, _PIECE + ", ids array<int>" * with_ids)

@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,17 +57,17 @@ def test_words_encoded_once_equal_whole_texts(tokenizer_json, mid_dir):
     import pyarrow.parquet as pq
 
     texts = [t or "" for t in TEXTS] + pq.read_table(f"{mid_dir}/documents.parquet")["text"].to_pylist()[:300]
-    plain, encoder = plain_tokenizer(tokenizer_json), word_ids.WordIds(tokenizer_json, memory=200_000)
-    for at in range(0, len(texts), 50):
-        got = encoder.encode(texts[at : at + 50])
-        assert [np.frombuffer(x, np.uint32).tolist() for x in got] == [plain(t) for t in texts[at : at + 50]]
+    plain, encoder = plain_tokenizer(tokenizer_json), word_ids.WordIds(tokenizer_json)
+    want = [plain(t) for t in texts]
+    for part, block in ((slice(None), 1 << 25), (slice(5, None), 30_000)):
+        assert [x.tolist() for x in encoder.encode(pa.array(texts)[part], block)] == want[part]
 
 
 def test_a_tokenizer_without_word_ends_is_refused():
     with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json") as file:
         encoder = word_ids.WordIds(file.read())
     with pytest.raises(ValueError):
-        encoder.encode(["one two"])
+        list(encoder.encode(pa.array(["one two"])))
 
 
 @settings(max_examples=60, deadline=None)
