@@ -4,70 +4,49 @@ The rules are a table `(priority, zone, tier, keyword)`: a locality maps to
 the zone of smallest priority (then smallest zone name) having a keyword that
 its lower-cased text contains. Keywords match inside words on purpose.
 
-Two plans give the same answer:
-
-* a compiled `CASE WHEN` chain, when the rule table is small enough to become
-  an expression (the usual case: tens of keywords). No shuffle, no join; the
-  chain runs in generated code inside the scan's stage.
-* a join of the distinct localities with the broadcast rules, for rule
-  tables too large for one expression. Only distinct locality texts meet the
-  rules, then the result joins back on the locality.
+All keywords are looked for in one pass over the text (`operators.keywords`),
+so there is one plan for any number of rules: no join and no shuffle, in batch
+jobs and on streams.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domusflow.config import DEFAULT_RULES, ListingRules
-
-# Largest rule table compiled into one expression; larger ones use the join.
-MAX_INLINE_KEYWORDS = 2000
+from domusflow.operators.keywords import KeywordAutomaton
 
 
 @dataclass(frozen=True)
 class ZoneRules:
-    """Ordered zones with their tier and keywords, read from a rule table."""
+    """Zones in match order, each with its tier and keywords."""
 
-    zones: tuple  # ((zone, tier, (keyword, ...)), ...) in match order
+    zones: tuple  # ((zone, tier, (keyword, ...)), ...)
 
     @classmethod
-    def from_table(cls, rules: DataFrame, limit: int = MAX_INLINE_KEYWORDS) -> "ZoneRules | None":
-        """Collect a bounded rule table; None when it has more rows than `limit`."""
-        rows = (
-            rules.select("priority", "zone", "tier", F.lower("keyword").alias("keyword"))
-            .distinct()
-            .orderBy("priority", "zone", "keyword")
-            .limit(limit + 1)
-            .collect()
-        )
-        if len(rows) > limit:
-            return None
+    def from_table(cls, rules: DataFrame) -> ZoneRules:
+        """Read the keyword dictionary, which the driver and each task hold."""
+        rows = rules.select("priority", "zone", "tier", F.lower("keyword").alias("keyword")).distinct().orderBy("priority", "zone", "tier", "keyword").collect()
         ordered: dict = {}
         for r in rows:
             entry = ordered.setdefault((r["priority"], r["zone"]), [r["tier"], []])
             entry[1].append(r["keyword"])
         return cls(tuple((z, t, tuple(k)) for (_, z), (t, k) in ordered.items()))
 
-    def zone_expr(self, locality: Column, unmapped: str) -> Column:
-        low = F.lower(locality)
-        expr = None
-        for zone, _, keywords in self.zones:
-            hit = None
-            for k in keywords:
-                term = low.contains(F.lit(k))
-                hit = term if hit is None else (hit | term)
-            expr = F.when(hit, F.lit(zone)) if expr is None else expr.when(hit, F.lit(zone))
-        return F.lit(unmapped) if expr is None else expr.otherwise(F.lit(unmapped))
-
-    def tier_expr(self, zone: Column, default: str) -> Column:
-        expr = None
-        for z, tier, _ in self.zones:
-            cond = zone == F.lit(z)
-            expr = F.when(cond, F.lit(tier)) if expr is None else expr.when(cond, F.lit(tier))
-        return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+    @cached_property
+    def automaton(self) -> KeywordAutomaton:
+        return KeywordAutomaton.build([(k, place) for place, (_, _, keywords) in enumerate(self.zones) for k in keywords])
+
+    def place(self, locality: Column) -> Column:
+        """The place of the locality's zone among `zones`; null if none fits."""
+        return self.automaton.best_rank(F.lower(locality))
+
+    def _named(self, field: int) -> Column:
+        return F.array(*[F.lit(zone[field]) for zone in self.zones]) if self.zones else F.array().cast("array<string>")
 
 
 def map_zones(
@@ -78,35 +57,20 @@ def map_zones(
     zone_col: str = "zone",
     tier_col: str = "tier",
 ) -> DataFrame:
-    """Add zone and tier columns for the locality column of `df`."""
+    """Add zone and tier columns for the locality column of `df`; a null
+    locality and one without a keyword are unmapped."""
     compiled = ZoneRules.from_table(rules)
-    if compiled is not None:
-        zone = compiled.zone_expr(F.col(locality_col), settings.unmapped_zone)
-        return df.withColumn(zone_col, zone).withColumn(
-            tier_col, compiled.tier_expr(F.col(zone_col), settings.default_tier)
-        )
-    return _map_zones_by_join(df, locality_col, rules, settings, zone_col, tier_col)
-
-
-def _map_zones_by_join(df, locality_col, rules, settings, zone_col, tier_col):
-    localities = df.select(F.col(locality_col).alias("_loc")).distinct()
-    kw = rules.select(
-        "priority", F.col("zone").alias("_zone"), F.col("tier").alias("_tier"),
-        F.lower("keyword").alias("_kw"),
-    )
-    hits = localities.join(kw, F.lower(F.col("_loc")).contains(F.col("_kw")), "inner")
-    best = Window.partitionBy("_loc").orderBy("priority", "_zone")
-    mapped = (
-        hits.withColumn("_rn", F.row_number().over(best))
-        .filter("_rn = 1")
-        .select("_loc", "_zone", "_tier")
-    )
-    out = df.join(mapped, df[locality_col].eqNullSafe(mapped["_loc"]), "left")
-    return out.withColumn(zone_col, F.coalesce("_zone", F.lit(settings.unmapped_zone))).withColumn(
-        tier_col, F.coalesce("_tier", F.lit(settings.default_tier))
-    ).drop("_loc", "_zone", "_tier")
+    # A one-element generator, so that both columns share one search.
+    found = F.inline(F.array(F.struct(F.coalesce(compiled.place(F.col(locality_col)), F.lit(-1)).alias("_place"))))
+    searched = df.select(*df.columns, found)
+    place = F.when(F.col("_place") >= 0, F.col("_place"))
+    return searched.withColumns({
+        zone_col: F.coalesce(F.get(compiled._named(0), place), F.lit(settings.unmapped_zone)),
+        tier_col: F.coalesce(F.get(compiled._named(1), place), F.lit(settings.default_tier)),
+    }).drop("_place")
 
 
 def zone_tier(zone: Column, rules: ZoneRules, default: str = DEFAULT_RULES.default_tier) -> Column:
     """Tier of a zone name; a zone the rules don't list gets the default tier."""
-    return rules.tier_expr(zone, default)
+    place = F.array_position(rules._named(0), zone) - 1
+    return F.coalesce(F.get(rules._named(1), F.when(place >= 0, place).cast("int")), F.lit(default))
