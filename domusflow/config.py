@@ -66,6 +66,10 @@ class ListingRules:
 
 DEFAULT_RULES = ListingRules()
 
+# The levels of the categories that regressions use, in code-point order.
+TIER_LEVELS = ("Accesibil/Rezidential", "Periferie", "Premium", "Standard/Urban")
+AGE_LEVELS = (DEFAULT_RULES.band_classic, DEFAULT_RULES.band_new, DEFAULT_RULES.band_old)
+
 # Layout labels, as they appear in the analysis table.
 LAYOUT_SEMI = "Semidecomandat"
 LAYOUT_DETACHED = "Decomandat"

@@ -4,20 +4,17 @@ Tails call the special functions of Apache Commons Math, which ships with
 Spark, through `reflect`: they run in the JVM on aggregated rows. Tails are
 computed directly (never `1 - cdf`) so tiny p-values keep their digits.
 
-Student's t quantile has no static Commons Math entry, so `t_quantile` is a
-vectorised pandas UDF over a small pure-Python inversion of the incomplete
-beta function; it runs once per aggregated row, never per data row.
+Student's t quantile has no static entry there, so it is found by halving a
+bracket of the distribution function.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 _SPECIAL = "org.apache.commons.math3.special."
 
@@ -62,93 +59,26 @@ def normal_quantile(p) -> Column:
     return F.lit(math.sqrt(2.0)) * _call("Erf", "erfInv", 2 * p - 1)
 
 
-# ------------------------------------------------------------ t quantile
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
-
-
-def t_upper_tail(t: float, dof: float) -> float:
-    """P(T > t) for Student's t with `dof` degrees of freedom."""
-    tail = 0.5 * regularized_beta(dof / (dof + t * t), dof / 2.0, 0.5)
-    return tail if t >= 0 else 1.0 - tail
-
-
-def student_t_quantile(p: float, dof: float) -> float:
-    """Inverse of Student's t distribution function, by bisection."""
-    if p is None or dof is None or not (0.0 < p < 1.0) or not dof > 0:
-        return float("nan")
-    if p == 0.5:
-        return 0.0
-    target = 1.0 - p if p > 0.5 else p
-    lo, hi = 0.0, 1.0
-    while t_upper_tail(hi, dof) > target:
-        hi *= 2.0
-        if hi > 1e300:
-            break
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_upper_tail(mid, dof) > target:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, hi):
-            break
-    q = 0.5 * (lo + hi)
-    return q if p > 0.5 else -q
-
-
-@pandas_udf(T.DoubleType())
-def _t_quantile_udf(p: pd.Series, dof: pd.Series) -> pd.Series:
-    cache: dict = {}
-    out = []
-    for a, b in zip(p, dof):
-        if pd.isna(a) or pd.isna(b):
-            out.append(None)
-            continue
-        key = (float(a), float(b))
-        if key not in cache:
-            cache[key] = student_t_quantile(*key)
-        out.append(cache[key])
-    return pd.Series(out, dtype="float64")
-
-
 def t_quantile(p, dof) -> Column:
-    """Quantile of Student's t with `dof` degrees of freedom."""
+    """Quantile of Student's t with `dof` degrees of freedom.
+
+    P(|T| <= q) = I_{q²/(dof+q²)}(1/2, dof/2) grows with q. With q = (1-v)/v,
+    v lies between 0 and 1, and a hundred halvings find it. For aggregated rows.
+    """
     p, dof = _c(p), _c(dof)
-    return F.when(p.isNotNull() & (dof > 0), _t_quantile_udf(p.cast("double"), dof.cast("double")))
+    inside = F.abs(2 * p - 1)
+
+    def halve(bracket: Column, _: Column) -> Column:
+        v = (bracket["low"] + bracket["high"]) / 2
+        square = F.pow((1 - v) / v, 2)
+        beyond = _call("Beta", "regularizedBeta", square / (dof + square), F.lit(0.5), dof / 2) > inside
+        return F.struct(F.when(beyond, v).otherwise(bracket["low"]).alias("low"), F.when(beyond, bracket["high"]).otherwise(v).alias("high"))
+
+    start = F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(100)), start, halve, lambda b: 2 / (b["low"] + b["high"]) - 1)
+    return F.when((dof > 0) & (p > 0) & (p < 1), F.when(p == 0.5, 0.0).otherwise(F.signum(p - 0.5) * found))
+
+
+def t_quantiles(spark: SparkSession, probabilities: Sequence[float], dof: float) -> list[float]:
+    """Quantiles as numbers, for literals in jobs over many rows."""
+    return list(spark.range(1).select(*[t_quantile(p, dof).alias(f"q{k}") for k, p in enumerate(probabilities)]).first())

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domusflow.functions.distributions import chi2_sf, normal_quantile
@@ -35,38 +35,34 @@ def jarque_bera(df: DataFrame, col: str) -> DataFrame:
     )
 
 
+def _skewness_score(skewness: Column, n: Column) -> Column:
+    """D'Agostino (1970): a normal sample's skewness follows Johnson's S_U
+    curve, whose shape comes from its variance and excess kurtosis."""
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    excess = 36 * (n - 7) * (n * n + 2 * n - 5) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w = F.sqrt(F.sqrt(2 * excess + 4) - 1)
+    return F.asinh(skewness * F.sqrt((w * w - 1) / (2 * variance))) / F.sqrt(F.log(w))
+
+
+def _kurtosis_score(excess: Column, n: Column) -> Column:
+    """Anscombe and Glynn (1983): the cube root of a sample's standardized
+    kurtosis is nearly normal, by the skewness of its distribution."""
+    mean = -6 / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
+    skew = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    shape = 6 + 8 / skew * (2 / skew + F.sqrt(1 + 4 / (skew * skew)))
+    scaled = 1 + (excess - mean) / F.sqrt(variance) * F.sqrt(2 / (shape - 4))
+    root = F.cbrt(F.try_divide(1 - 2 / shape, scaled))
+    return (1 - 2 / (9 * shape) - root) * F.sqrt(9 * shape / 2)
+
+
 def omnibus(df: DataFrame, col: str) -> DataFrame:
-    """D'Agostino (1970) skewness score and Anscombe–Glynn (1983) kurtosis
-    score, squared and summed; chi-square tail with 2 degrees of freedom."""
+    """The squared scores of skewness and kurtosis, summed, with the
+    chi-square tail of 2 degrees of freedom. Null for fewer than 8 values."""
     m = moment_stats(df, col)
-    n = F.col("n").cast("double")
-    g1 = F.col("skewness")
-    b2 = F.col("excess_kurtosis") + 3.0
-    # Skewness score.
-    y = g1 * F.sqrt(F.try_divide((n + 1) * (n + 3), 6.0 * (n - 2)))
-    beta2 = F.try_divide(3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3), (n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + F.sqrt(2 * (beta2 - 1))
-    delta = F.try_divide(F.lit(1.0), F.sqrt(0.5 * F.log(w2)))
-    alpha = F.sqrt(F.try_divide(F.lit(2.0), w2 - 1))
-    ya = F.try_divide(y, alpha)
-    z_skew = delta * F.log(ya + F.sqrt(F.pow(ya, 2) + 1))
-    # Kurtosis score.
-    e = F.try_divide(3.0 * (n - 1), n + 1)
-    varb2 = F.try_divide(24.0 * n * (n - 2) * (n - 3), (n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = F.try_divide(b2 - e, F.sqrt(varb2))
-    sqrtbeta1 = F.try_divide(6.0 * (n * n - 5 * n + 2), (n + 7) * (n + 9)) * F.sqrt(
-        F.try_divide(6.0 * (n + 3) * (n + 5), n * (n - 2) * (n - 3))
-    )
-    inv = F.try_divide(F.lit(1.0), sqrtbeta1)
-    a = 6.0 + 8.0 * inv * (2.0 * inv + F.sqrt(1 + 4.0 * inv * inv))
-    term1 = 1 - F.try_divide(F.lit(2.0), 9 * a)
-    denom = 1 + x * F.sqrt(F.try_divide(F.lit(2.0), a - 4.0))
-    term2 = F.signum(denom) * F.pow(F.try_divide(1 - F.try_divide(F.lit(2.0), a), F.abs(denom)), 1 / 3.0)
-    z_kurt = F.try_divide(term1 - term2, F.sqrt(F.try_divide(F.lit(2.0), 9 * a)))
-    ok = F.col("n") >= 8
-    out = m.select(
-        "n", F.when(ok, z_skew).alias("z_skew"), F.when(ok, z_kurt).alias("z_kurt")
-    ).withColumn("statistic", F.pow("z_skew", 2) + F.pow("z_kurt", 2))
+    n = F.when(F.col("n") >= 8, F.col("n").cast("double"))
+    scores = m.select("n", _skewness_score(F.col("skewness"), n).alias("z_skew"), _kurtosis_score(F.col("excess_kurtosis"), n).alias("z_kurt"))
+    out = scores.withColumn("statistic", F.pow("z_skew", 2) + F.pow("z_kurt", 2))
     return out.withColumn("p_value", F.exp(-F.col("statistic") / 2.0))
 
 

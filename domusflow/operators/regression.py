@@ -1,8 +1,9 @@
 """Ordinary least squares on Spark, with inference and diagnostics.
 
-A fit is two aggregates over the rows: the k×k cross-product matrix X'X and
-X'y (k ≤ a few dozen terms), then the exact residual and total sums of
-squares for the solved coefficients. Only the k×k matrix reaches the driver;
+A fit is three aggregates over the rows: the means, the cross-products around
+them (k×k, k ≤ a few dozen terms; without the means, a column of large numbers
+would drown in its own squares), then the exact residual sum of squares for the
+solved coefficients. Only the k×k matrix reaches the driver;
 coefficients return to the cluster as literals inside Column expressions, so
 fitted values, residuals, leverage and intervals score any table in one
 projection.
@@ -20,19 +21,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from domusflow.functions.distributions import f_sf, student_t_quantile, t_quantile, t_two_sided
-
-MAX_LEVELS = 200
+from domusflow.functions.distributions import f_sf, t_quantile, t_quantiles, t_two_sided
 
 
 @dataclass(frozen=True)
 class Categorical:
-    """A categorical regressor: 0/1 columns for every level but the first in
-    code-point order. Term names are `prefix` + a slug of the level, cut to
-    its first `words` words when given."""
+    """A categorical regressor: 0/1 columns for every declared level but the
+    first. Term names are `prefix` + a slug of the level, cut to its first
+    `words` words when given. The levels are declared, so a model's terms never
+    depend on which levels its rows happen to hold."""
 
     column: str
     prefix: str
+    levels: tuple = ()
     words: int | None = None
 
     def term(self, level: str) -> str:
@@ -97,10 +98,14 @@ class LinearModel:
         return expr
 
     def leverage(self) -> Column:
-        """h = x'(X'X)⁻¹x, as a quadratic form of literal coefficients."""
-        xs = [x for _, x in self.design()]
-        a = self.xtx_inv
-        expr = None
+        """h = x'(X'X)⁻¹x, as a quadratic form of literal coefficients.
+
+        With a constant, h = 1/n + (x−m)'S⁻¹(x−m) for the means m, and S⁻¹ is
+        the rest of (X'X)⁻¹: no large numbers cancel."""
+        xs, a, expr = [x for _, x in self.design()], self.xtx_inv, None
+        if self.intercept:
+            means = self.xtx[0, 1:] / self.n
+            xs, a, expr = [x - F.lit(float(m)) for x, m in zip(xs[1:], means)], a[1:, 1:], F.lit(1.0 / self.n)
         for i in range(len(xs)):
             for j in range(i, len(xs)):
                 coef = float(a[i, j] if i == j else 2.0 * a[i, j])
@@ -109,20 +114,13 @@ class LinearModel:
         return expr
 
 
-def category_levels(df: DataFrame, column: str, limit: int = MAX_LEVELS) -> list:
-    """Distinct non-null levels in code-point order (bounded collect)."""
-    rows = (
-        df.select(column).filter(F.col(column).isNotNull()).distinct().orderBy(column).limit(limit + 1).collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} levels")
-    return [r[0] for r in rows]
-
-
 def complete_rows(df: DataFrame, response: str, numeric: Sequence[str], categoricals: Sequence[Categorical]) -> DataFrame:
+    """Rows with every input; a level that isn't declared counts as missing."""
     cond = F.col(response).isNotNull()
-    for c in list(numeric) + [c.column for c in categoricals]:
+    for c in numeric:
         cond = cond & F.col(c).isNotNull()
+    for c in categoricals:
+        cond = cond & (F.col(c.column).isin(list(c.levels)) if c.levels else F.col(c.column).isNotNull())
     return df.filter(cond)
 
 
@@ -132,54 +130,55 @@ def fit_ols(
     numeric: Sequence[str],
     categoricals: Sequence[Categorical] = (),
     intercept: bool = True,
-    levels: dict | None = None,
     allow_singular: bool = False,
     weight: str | None = None,
 ) -> LinearModel | None:
     """Least squares of `response` on the design; rows with any null input
-    drop out. A rank-deficient design raises unless `allow_singular`, which
-    returns None instead. weight: a column with how many equal rows each row
-    stands for."""
+    drop out. A rank-deficient design, such as one without any row of a declared
+    level, raises unless `allow_singular`, which returns None instead. weight: a
+    column with how many equal rows each row stands for."""
     rows = complete_rows(df, response, numeric, categoricals)
-    if levels is None:
-        levels = {c.column: category_levels(rows, c.column) for c in categoricals}
     model = LinearModel(
         response=response, terms=[], beta=np.zeros(0), xtx_inv=np.zeros((0, 0)), xtx=np.zeros((0, 0)),
-        n=0, sse=0.0, sst=0.0, numeric=list(numeric), levels=levels, categoricals=list(categoricals),
-        intercept=intercept,
+        n=0, sse=0.0, sst=0.0, numeric=list(numeric), levels={c.column: list(c.levels) for c in categoricals},
+        categoricals=list(categoricals), intercept=intercept,
     )
     design = model.design()
-    model.terms = [t for t, _ in design]
-    k = len(design)
-    y = F.col(response).cast("double")
+    model.terms, k = [t for t, _ in design], len(design)
+    # The columns of the design but the constant, then the response.
+    columns = [x for _, x in design[int(intercept) :]] + [F.col(response).cast("double")]
+    m = len(columns) - 1
     times = F.lit(1) if weight is None else F.col(weight)
-    aggs = [F.sum(times).alias("n"), F.sum(y * times).alias("sy")]
-    for i in range(k):
-        aggs.append(F.sum(design[i][1] * y * times).alias(f"xy{i}"))
-        for j in range(i, k):
-            aggs.append(F.sum(design[i][1] * design[j][1] * times).alias(f"xx{i}_{j}"))
-    r = rows.agg(*aggs).collect()[0]
-    n = int(r["n"] or 0)
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for i in range(k):
-        xty[i] = r[f"xy{i}"] or 0.0
-        for j in range(i, k):
-            xtx[i, j] = xtx[j, i] = r[f"xx{i}_{j}"] or 0.0
-    singular = n <= k or np.linalg.matrix_rank(xtx) < k
-    if singular:
+
+    sums = rows.agg(F.sum(times), *[F.sum(c * times) for c in columns]).first()
+    n = int(sums[0] or 0)
+    means = np.array([s or 0.0 for s in sums[1:]]) / max(n, 1)
+    center = means if intercept else np.zeros(m + 1)
+    around = [c - F.lit(float(x)) for c, x in zip(columns, center)]
+    pairs = [(i, j) for i in range(m + 1) for j in range(i, m + 1)]
+    products = rows.agg(*[F.sum(around[i] * around[j] * times) for i, j in pairs]).first()
+    moments = np.zeros((m + 1, m + 1))
+    for (i, j), product in zip(pairs, products):
+        moments[i, j] = moments[j, i] = product or 0.0
+
+    spread = np.sqrt(np.diag(moments)[:m])
+    if n <= k or not spread.all() or np.linalg.matrix_rank(moments[:m, :m] / np.outer(spread, spread)) < m:
         if allow_singular:
             return None
         raise ValueError(f"rank-deficient design for {response}: n={n}, k={k}")
-    xtx_inv = np.linalg.inv(xtx)
-    beta = np.linalg.solve(xtx, xty)
-    model.beta, model.xtx, model.xtx_inv, model.n = beta, xtx, xtx_inv, n
-    ybar = (r["sy"] or 0.0) / n
-    resid = y - model.predict()
-    ss = rows.agg(
-        F.sum(resid * resid * times).alias("sse"), F.sum((y - F.lit(ybar)) * (y - F.lit(ybar)) * times).alias("sst")
-    ).collect()[0]
-    model.sse, model.sst = float(ss["sse"]), float(ss["sst"])
+    inverse = np.linalg.inv(moments[:m, :m] / np.outer(spread, spread)) / np.outer(spread, spread)
+    slopes = inverse @ moments[:m, m]
+    if intercept:
+        x = means[:m]
+        model.beta = np.concatenate([[means[m] - x @ slopes], slopes])
+        model.xtx = np.block([[np.array([[n]]), n * x[None]], [n * x[:, None], moments[:m, :m] + n * np.outer(x, x)]])
+        model.xtx_inv = np.block([[np.array([[1 / n + x @ inverse @ x]]), -(inverse @ x)[None]], [-(inverse @ x)[:, None], inverse]])
+    else:
+        model.beta, model.xtx, model.xtx_inv = slopes, moments[:m, :m], inverse
+    model.n = n
+    residual = around[m] - sum((a * F.lit(float(b)) for a, b in zip(around, slopes)), F.lit(0.0))
+    model.sse = float(rows.agg(F.sum(residual * residual * times)).first()[0])
+    model.sst = float(moments[m, m] - (0 if intercept else n * means[m] ** 2))
     return model
 
 
@@ -257,7 +256,7 @@ def prediction_frame(requests: DataFrame, model: LinearModel, keep: Sequence[str
         complete = complete & F.col(c).isNotNull()
     est = F.when(complete, model.predict())
     h = F.when(complete, model.leverage())
-    q95, q99 = (F.lit(student_t_quantile(p, model.dof_resid)) for p in (0.975, 0.995))
+    q95, q99 = (F.lit(q) for q in t_quantiles(requests.sparkSession, (0.975, 0.995), model.dof_resid))
     base = requests.select(*keep, est.alias("estimate"), h.alias("_h"))
     mean_half = q95 * F.lit(s) * F.sqrt(F.col("_h"))
     obs_half = q95 * F.lit(s) * F.sqrt(1 + F.col("_h"))
@@ -300,7 +299,7 @@ def _encode_categorical(c: Categorical) -> str:
 
 def _decode_categorical(s: str) -> Categorical:
     column, prefix, words = s.split("|")
-    return Categorical(column, prefix, int(words) if words else None)
+    return Categorical(column, prefix, words=int(words) if words else None)
 
 
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:

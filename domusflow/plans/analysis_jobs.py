@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domusflow.config import DEFAULT_RULES
+from domusflow.config import AGE_LEVELS, DEFAULT_RULES, TIER_LEVELS
 from domusflow.operators import inference, normality, ordering, profiling, regression
 from domusflow.operators.outliers import iqr_cascade_steps, iqr_outliers_of, max_ties, rule_violations
 from domusflow.sources.tables import read_table
 
 NUMERIC = ["price", "area", "rooms", "unit_price"]
 TEXT = ["zone", "age_band", "layout", "tier"]
-TIER = regression.Categorical("tier", "tier_")
-AGE = regression.Categorical("age_band", "age_", words=1)
+TIER = regression.Categorical("tier", "tier_", TIER_LEVELS)
+AGE = regression.Categorical("age_band", "age_", AGE_LEVELS, words=1)
 BAND_NEW, BAND_OLD = DEFAULT_RULES.band_new, DEFAULT_RULES.band_old
 AFFORDABLE, STANDARD = "Accesibil/Rezidential", "Standard/Urban"
 
@@ -233,11 +233,10 @@ def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regression design: constant, area, rooms and tier dummies."""
     df = analysis(spark, tables_dir)
     rows = df.filter(F.col("area").isNotNull() & F.col("rooms").isNotNull() & F.col("tier").isNotNull())
-    levels = regression.category_levels(rows, "tier")
     return rows.select(
         "id", F.lit(1.0).alias("const"), F.col("area").cast("double").alias("area"),
         F.col("rooms").cast("double").alias("rooms"),
-        *[(F.col("tier") == F.lit(lv)).cast("double").alias(TIER.term(lv)) for lv in levels[1:]],
+        *[(F.col("tier") == F.lit(lv)).cast("double").alias(TIER.term(lv)) for lv in TIER_LEVELS[1:]],
     )
 
 

@@ -2,39 +2,27 @@
 
 from __future__ import annotations
 
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
 from domusflow.functions import prices, text
 from domusflow.plans import staging
-from tests import plain_rules as P
-
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def tables(request, data_root):
-    return os.path.join(data_root, request.param)
 
-
-def _raw(spark, folder):
-    return spark.read.parquet(f"{folder}/raw_listings.parquet")
+# Price texts with what the digit reader and the simple reader make of them.
+PRICES = [
+    ("95 000 €", 95000.0, 95000.0), ("95000€", 95000.0, 95000.0), ("1 500 €/m²", 1500.0, None),
+    # Cents become digits for one reader and a fraction for the other.
+    ("95 000,50 €", 9500050.0, 95000.5), ("95.000 €", 95000.0, 95.0), ("1.250.000 €", 1250000.0, None),
+    # An inner non-breaking or narrow space stops the simple reader only.
+    ("95\u00a0000 €", 95000.0, None), ("95\u202f000 €", 95000.0, None),
+    ("N/A", None, None), ("", None, None), ("€", None, None), ("pret la cerere", None, None), (None, None, None),
+]
 
 
-def test_price_readers_match_rules(spark, tables):
-    rows = (
-        _raw(spark, tables)
-        .select(
-            "price_raw",
-            prices.price_digits(F.col("price_raw")).alias("d"),
-            prices.price_simple(F.col("price_raw")).alias("s"),
-        )
-        .collect()
-    )
-    assert rows
-    for r in rows:
-        assert r["d"] == P.price_digits(r["price_raw"]), r
-        assert r["s"] == P.price_simple(r["price_raw"]), r
+def test_price_readers_on_worked_examples(spark):
+    frame = spark.createDataFrame([(i, e[0]) for i, e in enumerate(PRICES)], "i int, p string")
+    got = frame.select("i", prices.price_digits(F.col("p")), prices.price_simple(F.col("p"))).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == [e[1:] for e in PRICES]
 
 
 # Descriptions with area, rooms, year, locality and layout, worked out by hand.

@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 
 from domusflow.plans import feed_jobs
-from tests import plain_rules as P
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -34,7 +33,7 @@ def test_listing_price_history(spark, folder):
     got = feed_jobs.listing_price_history(spark, folder).toPandas().set_index("url")
     raw = pd.read_parquet(f"{folder}/raw_listings.parquet")
     raw = raw[raw.url.notna()].copy()
-    raw["price"] = raw.price_raw.map(P.price_digits)
+    raw["price"] = pd.to_numeric(raw.price_raw.str.findall(r"\d").str.join(""), errors="coerce")
     for url, grp in raw.groupby("url"):
         row = got.loc[url]
         g = grp.sort_values(["scraped_at", "id"])

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from domusflow.config import TIER_LEVELS
 from domusflow.functions import distributions as D
 from domusflow.operators import inference, normality, regression
 from domusflow.plans import analysis_jobs as A
@@ -23,19 +24,29 @@ def pdf(table):
     return table.toPandas()
 
 
-def test_t_quantiles_known_values():
-    assert D.student_t_quantile(0.975, 519) == pytest.approx(1.96454, abs=1e-4)
-    assert D.student_t_quantile(0.975, 1) == pytest.approx(12.7062, abs=1e-3)
-    assert D.student_t_quantile(0.995, 10) == pytest.approx(3.16927, abs=1e-4)
-    assert D.student_t_quantile(0.025, 5) == pytest.approx(-2.57058, abs=1e-4)
+def t_tail(t, dof):
+    """P(T > t), by Simpson's rule over the angle whose tangent is t/√dof."""
+    angle = np.linspace(math.atan(t / math.sqrt(dof)), math.pi / 2, 200_001)
+    height = np.cos(angle) ** (dof - 1)
+    weights = np.ones(len(angle))
+    weights[1:-1:2], weights[2:-1:2] = 4, 2
+    area = (angle[1] - angle[0]) / 3 * (weights @ height)
+    return area * math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(math.pi)
 
 
-def test_jvm_tails_agree_with_python_incomplete_beta(spark):
+@pytest.mark.parametrize("p, dof", [(0.975, 519), (0.975, 1), (0.995, 10), (0.9999, 3), (0.6, 40_000)])
+def test_t_quantiles_invert_the_tail(spark, p, dof):
+    q, opposite, middle = D.t_quantiles(spark, [p, 1 - p, 0.5], dof)
+    assert t_tail(q, dof) == pytest.approx(1 - p, rel=1e-8) and opposite == pytest.approx(-q) and middle == 0
+    assert D.t_quantiles(spark, [0.0, 1.0], dof) == [None, None]
+
+
+def test_jvm_tails_agree_with_integration(spark):
     pts = [(0.3, 3.0), (1.96, 519.0), (2.5, 7.5), (8.0, 40.0), (0.0, 12.0)]
     df = spark.createDataFrame(pts, "t double, dof double")
     got = df.select(D.t_two_sided(F.col("t"), F.col("dof")).alias("p")).collect()
     for (t, dof), r in zip(pts, got):
-        assert r["p"] == pytest.approx(2 * D.t_upper_tail(t, dof), rel=1e-9)
+        assert r["p"] == pytest.approx(2 * t_tail(t, dof), rel=1e-8)
     # chi-square with 2 dof has the closed form exp(-x/2).
     x = spark.createDataFrame([(3.0,)], "x double").select(D.chi2_sf(F.col("x"), F.lit(2.0)).alias("p")).first()
     assert x["p"] == pytest.approx(math.exp(-1.5), rel=1e-12)
@@ -62,7 +73,7 @@ def test_welch_anova_levene_against_numpy(table, pdf):
     dof = (va + vb) ** 2 / (va**2 / (len(a) - 1) + vb**2 / (len(b) - 1))
     w = inference.welch(table, "unit_price", "age_band", A.BAND_NEW, A.BAND_OLD, "x").first()
     assert w["t"] == pytest.approx(t, rel=1e-9) and w["dof"] == pytest.approx(dof, rel=1e-9)
-    assert w["p_value"] == pytest.approx(2 * D.t_upper_tail(abs(t), dof), rel=1e-6)
+    assert w["p_value"] == pytest.approx(2 * t_tail(abs(t), dof), rel=1e-6)
 
     g = v.dropna(subset=["tier"])
     groups = [grp.unit_price.to_numpy() for _, grp in g.groupby("tier")]
@@ -250,7 +261,7 @@ def test_simple_regression_and_prediction_intervals_against_numpy(spark, mid_dir
     r = m.price.to_numpy() - X @ beta
     s = math.sqrt(r @ r / (len(m) - X.shape[1]))
     inv = np.linalg.inv(X.T @ X)
-    q = D.student_t_quantile(0.975, len(m) - X.shape[1])
+    (q,) = D.t_quantiles(spark, [0.975], len(m) - X.shape[1])
     reqs = spark.read.parquet(f"{mid_dir}/valuation_requests.parquet").dropDuplicates(["request_id"]).toPandas()
     got = V.prediction_intervals(spark, mid_dir).toPandas().set_index("request_id")
     for row in reqs.head(50).itertuples():
@@ -312,3 +323,24 @@ def test_valuation_model_on_odd_rows_against_numpy(spark, data_root):
     beta, *_ = np.linalg.lstsq(X, d.price.to_numpy(), rcond=None)
     model = regression.fit_ols(table, "price", ["area", "rooms"], [A.TIER, A.AGE])
     assert np.allclose(model.beta, beta, rtol=1e-7, atol=1e-6)
+
+
+def test_a_fit_is_the_same_far_from_zero(spark):
+    rng = np.random.default_rng(2)
+    rows = [(float(a), int(r), float(900 * a + 5000 * r + e), t) for a, r, e, t in zip(rng.uniform(20, 120, 400), rng.integers(1, 6, 400), rng.normal(0, 3000, 400), rng.choice(TIER_LEVELS, 400))]
+    near = spark.createDataFrame(rows, "area double, rooms int, price double, tier string")
+    far = near.withColumn("area", F.col("area") + 1e7)
+    a, b = (regression.fit_ols(df, "price", ["area", "rooms"], [A.TIER]) for df in (near, far))
+    assert np.allclose(a.beta[1:], b.beta[1:], rtol=1e-6) and not np.isclose(a.beta[0], b.beta[0])
+    assert np.isclose(a.sse, b.sse, rtol=1e-7) and np.allclose(np.diag(a.xtx_inv)[1:], np.diag(b.xtx_inv)[1:], rtol=1e-5)
+    leverages = [[r["leverage"] for r in regression.with_influence(df, m).orderBy("price").select("leverage").collect()] for df, m in ((near, a), (far, b))]
+    assert np.allclose(*leverages, rtol=1e-5) and np.isclose(sum(leverages[0]), 6)
+
+
+def test_declared_levels_fix_the_terms(spark):
+    rows = [(k, 50.0 + k % 9, 1 + k % 4, 60000.0 + 977 * (k % 31), TIER_LEVELS[k % 3]) for k in range(60)]
+    df = spark.createDataFrame(rows, "id int, area double, rooms int, price double, tier string")
+    with pytest.raises(ValueError, match="rank-deficient"):
+        regression.fit_ols(df, "price", ["area", "rooms"], [A.TIER])
+    other = df.withColumn("tier", F.lit("elsewhere"))
+    assert regression.complete_rows(other, "price", ["area"], [A.TIER]).count() == 0
