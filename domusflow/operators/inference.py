@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from domusflow.functions.distributions import chi2_sf, f_sf, t_quantile, t_two_sided
 from domusflow.operators.profiling import crosstab
-from domusflow.operators.quantiles import DEFAULT_ACCURACY, quantile_columns
+from domusflow.operators.quantiles import quantile_columns
 
 ALPHA = 0.05
 
@@ -168,15 +168,14 @@ def anova(df: DataFrame, col: str, group_col: str) -> DataFrame:
 
 
 def levene(
-    df: DataFrame, col: str, group_col: str, levels: Sequence[str] | None, test: str,
-    accuracy: int = DEFAULT_ACCURACY,
+    df: DataFrame, col: str, group_col: str, levels: Sequence[str] | None, test: str
 ) -> DataFrame:
     """Levene's test centred on group medians (Brown–Forsythe): ANOVA of
     |x − median of its group|."""
-    return levene_tests(df, col, [(test, group_col, levels)], accuracy)
+    return levene_tests(df, col, [(test, group_col, levels)])
 
 
-def levene_tests(df: DataFrame, col: str, specs: Sequence[tuple], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def levene_tests(df: DataFrame, col: str, specs: Sequence[tuple]) -> DataFrame:
     """Several Levene tests in one scan. specs: (test, group column, levels or
     None for every non-null level). Each row is tagged with every
     (test, group) it belongs to; medians, deviations and group moments are
@@ -188,7 +187,7 @@ def levene_tests(df: DataFrame, col: str, specs: Sequence[tuple], accuracy: int
         member = g.isNotNull() if levels is None else g.isin([str(v) for v in levels])
         tags.append(F.when(member & x.isNotNull(), F.struct(F.lit(test).alias("test"), g.alias("_g"))))
     vals = df.select(F.explode(F.array_compact(F.array(*tags))).alias("_t"), x.alias("_x")).select("_t.*", "_x")
-    med = quantile_columns(vals, "_x", {"_med": 0.5}, ["test", "_g"], accuracy).drop("n")
+    med = quantile_columns(vals, "_x", {"_med": 0.5}, ["test", "_g"]).drop("n")
     # One median per (test, group): a small side, joined back to the rows.
     z = vals.join(med, ["test", "_g"]).select("test", "_g", F.abs(F.col("_x") - F.col("_med")).alias("_z"))
     moments = z.groupBy("test", "_g").agg(

@@ -13,13 +13,13 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from domusflow.operators.quantiles import DEFAULT_ACCURACY, iqr_fences, within
+from domusflow.operators.quantiles import iqr_fences, within
 
 
-def fences_of(df: DataFrame, col: str, k: float = 1.5, accuracy: int = DEFAULT_ACCURACY):
+def fences_of(df: DataFrame, col: str, k: float = 1.5):
     """(lower, upper) fences of the non-null values as Python floats, or
     None when the column has no value."""
-    row = iqr_fences(df, col, k, accuracy=accuracy).first()
+    row = iqr_fences(df, col, k).first()
     if row is None or row["lower_fence"] is None:
         return None
     return float(row["lower_fence"]), float(row["upper_fence"])

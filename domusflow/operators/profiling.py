@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from domusflow.operators.quantiles import DEFAULT_ACCURACY, quantile_columns
+from domusflow.operators.quantiles import quantile_columns
 
 
 def _unpivot(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
@@ -72,7 +72,7 @@ def duplicate_count(df: DataFrame, ignore: Sequence[str] = ("id",)) -> DataFrame
     )
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample sd, min, interpolated quartiles and max per column."""
     long = _unpivot(df, cols, "double").filter(F.col("value").isNotNull())
     moments = long.groupBy("column_name").agg(
@@ -83,7 +83,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT
         F.max("value").alias("max"),
     )
     quarts = quantile_columns(
-        long, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["column_name"], accuracy
+        long, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, ["column_name"]
     ).drop("n")
     out = moments.join(quarts, "column_name", "left")
     sd = F.when(F.col("n") >= 2, F.col("sd"))
@@ -106,7 +106,7 @@ def describe_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def segment_stats(
-    df: DataFrame, value_col: str, segment_col: str, all_label: str = "All", accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame, value_col: str, segment_col: str, all_label: str = "All"
 ) -> DataFrame:
     """n, mean, median, sample sd and max overall and per segment value."""
     tagged = df.select(
@@ -125,7 +125,7 @@ def segment_stats(
         F.stddev_samp("_x").alias("sd"),
         F.max("_x").alias("max"),
     )
-    med = quantile_columns(vals, "_x", {"median": 0.5}, ["segment"], accuracy).drop("n")
+    med = quantile_columns(vals, "_x", {"median": 0.5}, ["segment"]).drop("n")
     out = moments.join(med, "segment", "left")
     return out.select(
         "segment", "n", "mean", "median", F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "max"
@@ -285,14 +285,14 @@ def histogram_edges(df: DataFrame, col: str, edges: Sequence[float], closed: str
     )
 
 
-def box_stats(df: DataFrame, col: str, by: str | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def box_stats(df: DataFrame, col: str, by: str | None = None) -> DataFrame:
     """Quartiles, whiskers (furthest values inside the 1.5·IQR fences) and
     outlier counts per non-null group, or over the whole table without `by`."""
     keys = [by] if by else []
     vals = df.select(*keys, F.col(col).cast("double").alias("_x")).filter(
         F.col("_x").isNotNull() & (F.col(by).isNotNull() if by else F.lit(True))
     )
-    q = quantile_columns(vals, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys, accuracy)
+    q = quantile_columns(vals, "_x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys)
     iqr = F.col("q3") - F.col("q1")
     fences = q.withColumn("_lf", F.col("q1") - 1.5 * iqr).withColumn("_uf", F.col("q3") + 1.5 * iqr)
     # One fence row per group: a small side the planner broadcasts.

@@ -1,21 +1,11 @@
 """Exact, distributed quantiles with linear interpolation.
 
-`percentile` keeps every distinct value of a group in one unspillable
-buffer: fine for groups of bounded size, which use it, but not for a whole
-large table. Larger groups get the exact answer from three bounded steps:
-
-1. one aggregate per group: the count, min, max and a mergeable
-   `percentile_approx` sketch of a narrow probability bracket around each
-   requested p (rank error n/accuracy);
-2. one pass that counts the values below each bracket and the distinct
-   values inside it (a partial aggregate, so hot values collapse map-side);
-3. a window over the bracket's distinct values only, per (group, p), that
-   finds the values at ranks floor(p(n-1)) and floor(p(n-1)) + 1.
-
-A bracket holds about 12·n/accuracy rows; groups smaller than `accuracy`
-use their whole value range, so the window never sees more than
-max(accuracy, 12·n/accuracy) distinct values per (group, p). A bracket that
-missed its rank would raise an error rather than return a wrong value.
+The value at a rank is found digit by digit, as in a radix sort. A double turns
+into a 64-bit integer of the same order, and each of three passes counts rows by
+the next 20 or 22 bits of it, keeping only rows that still share their leading
+bits with a wanted rank. The last pass has all bits, so the value is exact. The
+plan is the same for any table size: three aggregates for all groups and
+probabilities at once, none of which holds more than 2^22 counts per rank.
 """
 
 from __future__ import annotations
@@ -25,114 +15,64 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 20_000
+# Bits still unread after each pass.
+UNREAD = (44, 22, 0)
 
-# Largest group whose quantiles one task may compute with Spark's exact
-# `percentile` (its buffer holds every value of the group).
-SINGLE_TASK_VALUES = 200_000
 
+def ordered_bits(x: Column) -> Column:
+    """A 64-bit integer that orders doubles as they are: the sign times the
+    bits of exponent and fraction. Both zeros give 0; NaN has no place."""
+    size = F.when(F.abs(x) < float("inf"), F.abs(x))
+    guess = F.greatest(F.floor(F.log2(F.when(size > 0, size))), F.lit(-1022))
+    # The logarithm may round across a power of two.
+    scaled = size / F.pow(F.lit(2.0), guess)
+    exponent = guess + F.when(scaled >= 2, 1).when((scaled < 1) & (guess > -1022), -1).otherwise(0)
+    bits = F.shiftleft((exponent + 1022).cast("long"), 52) + (size / F.pow(F.lit(2.0), exponent) * float(1 << 52)).cast("long")
+    return F.signum(x).cast("long") * F.coalesce(bits, F.lit(2047 << 52))
 
-def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
-    single_task_values: int = SINGLE_TASK_VALUES,
-) -> DataFrame:
+
+def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and probability: `by..., p, n, value`.
 
     value is the linear interpolation between order statistics at position
     p·(n−1) (0-based) of the group's non-null values; groups with no value
-    are absent.
-
-    The largest group size picks the plan (one small aggregate decides it):
-    when every group has at most `single_task_values` values, Spark's exact
-    `percentile` runs as one grouped aggregate with buffers of proven size;
-    otherwise the bracketed, distributed plan below runs.
+    are absent. A null group is a group of its own. `by` holds categories: the
+    open ranks, at most two rows per group and probability, are broadcast to
+    the rows. `df` is read three times.
     """
-    by = list(by)
-    probs = [float(p) for p in probs]
-    values = df.select(*by, F.col(value_col).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    largest = values.groupBy(*by).count().agg(F.max("count")).first()[0]
-    if largest is not None and largest <= single_task_values:
-        exact = values.groupBy(*by).agg(F.count("*").alias("n"), F.percentile("_v", probs).alias("_q"))
-        return exact.select(
-            *by, F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("_q").alias("value"))), "n"
-        ).select(*by, "p", "n", "value")
-    return _bracketed_quantiles(values.withColumnRenamed("_v", "_value"), "_value", probs, by, accuracy)
-
-
-def _bracketed_quantiles(df, value_col, probs, by, accuracy):
-    delta = 5.0 / accuracy
-    bracket = []
-    for p in probs:
-        bracket += [max(0.0, p - delta), min(1.0, p + delta)]
-
-    vals = df.select(*by, F.col(value_col).cast("double").alias("_v")).filter(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
-    stats = vals.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-        F.percentile_approx("_v", bracket, accuracy).alias("_br"),
-    )
-    small = F.col("n") < accuracy
-    targets = stats.select(
-        *by,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("i"),
-                        F.lit(p).alias("p"),
-                        F.when(small, F.col("_min")).otherwise(F.col("_br")[2 * i]).alias("lo"),
-                        F.when(small, F.col("_max")).otherwise(F.col("_br")[2 * i + 1]).alias("hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("_t"),
-    ).select(*by, "n", "_t.*")
-    pos = F.col("p") * (F.col("n") - 1)
-    targets = targets.withColumn("r0", F.floor(pos)).withColumn(
-        "r1", F.least(F.col("r0") + 1, F.col("n") - 1)
-    ).withColumn("frac", pos - F.col("r0"))
-
-    # Group keys compare null-safe so a null group is a group of its own.
-    keyed = targets.select(*[F.col(c).alias(f"_g{j}") for j, c in enumerate(by)], *targets.columns[len(by):])
-    cond = [vals[c].eqNullSafe(keyed[f"_g{j}"]) for j, c in enumerate(by)]
-    joined = vals.join(keyed, cond, "inner") if by else vals.crossJoin(keyed)
-    meta = ["i", "p", "n", "frac", "r0", "r1"]
-    joined = joined.select(*[vals[c] for c in by], *meta, "_v", "lo", "hi").filter(
-        F.col("_v") <= F.col("hi")
-    )
-    # Values below the bracket collapse into one null-keyed cell per group.
-    key = F.when(F.col("_v") >= F.col("lo"), F.col("_v")).alias("_k")
-    cells = joined.groupBy(*by, *meta, key).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*by, "i").orderBy(F.col("_k").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cum = cells.withColumn("_cum", F.sum("_c").over(w))
-    in_bracket = F.col("_k").isNotNull()
-    picked = cum.groupBy(*by, *meta).agg(
-        F.min(F.when(in_bracket & (F.col("_cum") > F.col("r0")), F.col("_k"))).alias("_v0"),
-        F.min(F.when(in_bracket & (F.col("_cum") > F.col("r1")), F.col("_k"))).alias("_v1"),
-        F.sum(F.when(~in_bracket, F.col("_c")).otherwise(0)).alias("_below"),
-        F.sum("_c").alias("_covered"),
-    )
-    missed = (F.col("_below") > F.col("r0")) | (F.col("_covered") <= F.col("r1"))
-    # The same formula as `percentile`, so both plans agree to the last digit.
-    between = (F.col("r0") + 1 - pos) * F.col("_v0") + (pos - F.col("r0")) * F.col("_v1")
-    value = F.when(F.col("_v0") == F.col("_v1"), F.col("_v0")).otherwise(between)
-    value = F.when(missed, F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")).otherwise(
-        value
+    groups = [f"_g{j}" for j in range(len(by))]
+    value = F.col(value_col).cast("double")
+    rows = df.select(*[F.col(c).alias(g) for c, g in zip(by, groups)], value.alias("_v")).where("_v is not null and not isnan(_v)")
+    rows = rows.withColumn("_bits", ordered_bits(F.col("_v")))
+
+    # The two order statistics around each probability's position among n values.
+    places = [(repr(float(p)), f"least(floor({float(p)!r}D * (n - 1)) + {side}, n - 1)", side) for p in probs for side in (0, 1)]
+    ends = ", ".join(f"struct({p}D as p, n, {side} as side, {rank} as rank)" for p, rank, side in places)
+
+    def narrow(part: DataFrame, keys: list[str], unread: int, ranks: str) -> DataFrame:
+        """The cells of the next digit that hold a wanted rank, with the ranks
+        counted from the cell's first row. At most two rows per group and
+        probability, so the next pass starts from them as a small table."""
+        sums = ["count(1) as _in", "min(_v) as _value"] + ["first(_ranks) as _ranks"] * ("_lead" in keys)
+        cells = part.groupBy(*keys, F.expr(f"shiftright(_bits, {unread}) as _cell")).agg(*map(F.expr, sums))
+        own = f"partition by {', '.join(keys)}" if keys else ""
+        cells = cells.selectExpr("*", f"sum(_in) over ({own} order by _cell) - _in as _before", f"sum(_in) over ({own}) as n")
+        cells = cells.selectExpr(*groups, "_cell as _lead", "_value", "_before", f"filter({ranks}, r -> r.rank >= _before and r.rank < _before + _in) as _ranks")
+        found = cells.where("size(_ranks) > 0").selectExpr(*groups, "_lead", "_value", "transform(_ranks, r -> struct(r.p, r.n, r.side, r.rank - _before as rank)) as _ranks")
+        return df.sparkSession.createDataFrame(found.collect(), found.schema)
+
+    wanted = narrow(rows, groups, UNREAD[0], f"array({ends})")
+    for read, unread in zip(UNREAD, UNREAD[1:]):
+        leads = wanted.selectExpr(*[f"{g} as {g}_" for g in groups], "_lead", "_ranks")
+        same = " and ".join([f"shiftright(_bits, {read}) = _lead", *[f"{g} <=> {g}_" for g in groups]])
+        wanted = narrow(rows.join(F.broadcast(leads), F.expr(same)), [*groups, "_lead"], unread, "_ranks")
+
+    found = wanted.selectExpr(*groups, "_value", "inline(_ranks)").groupBy(*groups, "p", "n").agg(
+        F.expr("max(if(side = 0, _value, null)) as low"), F.expr("max(if(side = 1, _value, null)) as high")
     )
-    return picked.select(*by, "p", "n", value.alias("value"))
+    at = "p * (n - 1)"
+    between = f"if(low = high, low, (floor({at}) + 1 - {at}) * low + ({at} - floor({at})) * high) as value"
+    return found.select(*[F.col(g).alias(c) for c, g in zip(by, groups)], "p", "n", F.expr(between))
 
 
 def quantile_columns(
@@ -140,11 +80,10 @@ def quantile_columns(
     value_col: str,
     named_probs: dict,
     by: Sequence[str] = (),
-    accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """Wide form: `by..., n, <name>...` with one column per named probability."""
     names = list(named_probs)
-    long = exact_quantiles(df, value_col, [named_probs[k] for k in names], by, accuracy)
+    long = exact_quantiles(df, value_col, [named_probs[k] for k in names], by)
     aggs = [F.first("n").alias("n")] + [
         F.first(F.when(F.col("p") == float(named_probs[k]), F.col("value")), ignorenulls=True).alias(k)
         for k in names
@@ -153,10 +92,10 @@ def quantile_columns(
 
 
 def iqr_fences(
-    df: DataFrame, value_col: str, k: float = 1.5, by: Sequence[str] = (), accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame, value_col: str, k: float = 1.5, by: Sequence[str] = ()
 ) -> DataFrame:
     """`by..., n, q1, q3, lower_fence, upper_fence` of the non-null values."""
-    q = quantile_columns(df, value_col, {"q1": 0.25, "q3": 0.75}, by, accuracy)
+    q = quantile_columns(df, value_col, {"q1": 0.25, "q3": 0.75}, by)
     iqr = F.col("q3") - F.col("q1")
     return q.withColumn("lower_fence", F.col("q1") - k * iqr).withColumn(
         "upper_fence", F.col("q3") + k * iqr

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from domusflow.operators import ordering, valuation
-from domusflow.operators.quantiles import exact_quantiles
+from domusflow.operators.quantiles import exact_quantiles, ordered_bits
 from domusflow.sources.files import read_csv, write_csv
 from domusflow.sources.tables import RAW_LISTINGS_SCHEMA
 
@@ -22,20 +22,38 @@ from domusflow.sources.tables import RAW_LISTINGS_SCHEMA
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     values=st.lists(st.integers(min_value=-50, max_value=50), min_size=1, max_size=400),
-    accuracy=st.sampled_from([10, 100, 100_000]),
-    single_task=st.sampled_from([0, 200_000]),
 )
-def test_exact_quantiles_match_numpy(spark, values, accuracy, single_task):
+def test_exact_quantiles_match_numpy(spark, values):
     groups = [i % 3 for i in range(len(values))]
     df = spark.createDataFrame(list(zip(groups, [float(v) for v in values])), "g int, x double")
-    got = exact_quantiles(
-        df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], by=["g"], accuracy=accuracy, single_task_values=single_task
-    ).collect()
+    got = exact_quantiles(df, "x", [0.0, 0.25, 0.5, 0.9, 1.0], by=["g"]).collect()
+    assert len(got) == 5 * len(set(groups))
     arr, grp = np.array(values, float), np.array(groups)
     for r in got:
         assert r["value"] == pytest.approx(np.quantile(arr[grp == r["g"]], r["p"]), abs=1e-9)
 
 
+# Zeros, neighbours of powers of two, the smallest and largest doubles.
+EDGES = [0.0, 1.0, 2.0, 3.0, 0.1, 5e-324, 2.2250738585072014e-308, 1.7976931348623157e308, 1e-310, 1e22, float("inf")]
+EDGES += [float(np.nextafter(x, y)) for x in (1.0, 2.0, 8.0, 2.0**52, 2.0**-500) for y in (0, np.inf)]
+
+
+def test_ordered_bits_are_those_of_the_double(spark):
+    values = EDGES + [-x for x in EDGES] + np.random.default_rng(1).lognormal(0, 50, 2000).tolist()
+    frame = spark.createDataFrame([(v,) for v in values], "v double")
+    for r in frame.select("v", ordered_bits(F.col("v")).alias("b")).collect():
+        assert r["b"] == int(np.abs(np.float64(r["v"])).view(np.int64)) * (-1 if r["v"] < 0 else 1), r
+
+
+def test_quantiles_of_a_whole_table_to_the_last_digit(spark):
+    values = np.random.default_rng(6).lognormal(11, 0.7, 5000)
+    frame = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double").repartition(5)
+    ranks = [k / 4999 for k in (0, 1, 1234, 2500, 4998, 4999)]
+    got = {r["p"]: r["value"] for r in exact_quantiles(frame, "v", ranks).collect()}
+    assert [got[p] for p in ranks] == pytest.approx(np.sort(values)[[0, 1, 1234, 2500, 4998, 4999]], rel=1e-12)
+    assert exact_quantiles(frame, "v", [0.5]).first()["value"] == np.median(values)
+
+
 def test_global_row_number_over_many_ranges(spark):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 200, 3000)
