@@ -9,6 +9,8 @@ after the features are computed once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,9 +90,9 @@ def stage_with_counts(
     return conform(counted.filter(keep), STAGING_SCHEMA), observation
 
 
-def dedupe_staging(staged: DataFrame) -> DataFrame:
-    """One row per non-null URL, the earliest scrape (then smallest id);
-    rows without a URL all pass through.
+def first_per_url(staged: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first row of each non-null URL by `order`; rows without a URL all
+    pass through.
 
     One `min_by` aggregate of the whole row, keyed by the URL, or by the row's
     own id when the URL is missing: a single shuffle whose map-side partial
@@ -100,12 +102,15 @@ def dedupe_staging(staged: DataFrame) -> DataFrame:
     """
     cols = [f.name for f in STAGING_SCHEMA.fields]
     key = F.struct(F.col("url"), F.when(F.col("url").isNull(), F.col("id")).alias("_own"))
-    first = staged.groupBy(key.alias("_key")).agg(
-        F.min_by(F.struct(*cols), F.struct("scraped_at", "id")).alias("_row")
-    )
+    first = staged.groupBy(key.alias("_key")).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_row"))
     return conform(first.select("_row.*"), STAGING_SCHEMA)
 
 
+def dedupe_staging(staged: DataFrame) -> DataFrame:
+    """One row per non-null URL, the earliest scrape (then smallest id)."""
+    return first_per_url(staged, ["scraped_at", "id"])
+
+
 def impute_year_by_zone(staged: DataFrame, rules: ListingRules = DEFAULT_RULES) -> DataFrame:
     """Fill a missing year with the zone's mean year, rounded, and re-band it.
 

@@ -83,7 +83,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def sql_over_frame(df: DataFrame, query: str, name: str = "listings") -> DataFrame:
-    """Run Spark SQL over a DataFrame registered as the temporary view `name`
-    (spot-check and sampling queries written as SQL)."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(query)
+    """Run any Spark SQL text over a DataFrame, which the text calls `{listings}`
+    (or whatever `name` says). No view stays behind."""
+    return df.sparkSession.sql(query, **{name: df})

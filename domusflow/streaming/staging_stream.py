@@ -6,23 +6,22 @@ file sink commits each micro-batch once, so every raw row is staged exactly
 once across batches and restarts, late rows included (staging needs no
 event-time state, so nothing is dropped for lateness).
 
-The deduplicating variant keeps the first landed row per URL forever: the
-streaming deduplication's state store (keyed by URL, so it spreads across
-tasks and checkpoints with the query) remembers every URL already written.
+The deduplicating variant keeps the first landed row per URL forever. The table
+that it writes is its memory, so it survives a new checkpoint too.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import zlib
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from domusflow.config import DEFAULT_RULES, ListingRules
 from domusflow.plans import staging
-from domusflow.sources.tables import RAW_LISTINGS_SCHEMA, STAGING_SCHEMA
+from domusflow.sources.files import table_exists, write_run
+from domusflow.sources.tables import RAW_LISTINGS_SCHEMA, STAGING_SCHEMA, conform
 
 DEFAULT_TRIGGER = "5 minutes"
 
@@ -54,22 +53,6 @@ def start_staging(
     return _trigger(writer.outputMode("append"), available_now, interval).start()
 
 
-def _first_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per partition, only the smallest-id row of each URL moves on (rows
-    without a URL all do). The running minimum spans every Arrow batch of
-    the partition, so it holds one row per URL of the partition."""
-    best = None
-    for pdf in batches:
-        yield pdf[pdf["url"].isna()]
-        keyed = pdf[pdf["url"].notna()]
-        if not len(keyed):
-            continue
-        merged = keyed if best is None else pd.concat([best, keyed], ignore_index=True)
-        best = merged.loc[merged.groupby("url", sort=False)["id"].idxmin()].reset_index(drop=True)
-    if best is not None:
-        yield best
-
-
 def start_dedupe_staging(
     spark: SparkSession,
     source: str,
@@ -82,20 +65,23 @@ def start_dedupe_staging(
     files: str = "*.parquet",
 ) -> StreamingQuery:
     """Stage raw rows and keep only the first landed row per URL, forever;
-    rows without a URL all pass through."""
+    rows without a URL all pass through.
+
+    Each micro-batch keeps the smallest id of every URL in it, less the URLs
+    that other batches have written to `target`, and becomes one partition
+    `run` of that table. A batch repeated after a stop replaces its partition.
+    """
     staged = staging.stage_listings(read_raw_stream(spark, source, files), zone_rules, rules)
-    # Map-side combine, then one shuffle by URL and a second combine: each
-    # URL now has exactly one row (its smallest id) in the micro-batch, so the
-    # built-in deduplication, whose state remembers every URL ever written,
-    # keeps the first landed row. A URL repeated by every poll moves at most
-    # once per input partition.
-    keyed = (
-        staged.filter(F.col("url").isNotNull())
-        .mapInPandas(_first_in_partition, STAGING_SCHEMA)
-        .repartition("url")
-        .mapInPandas(_first_in_partition, STAGING_SCHEMA)
-        .dropDuplicates(["url"])
-    )
-    out = keyed.unionByName(staged.filter(F.col("url").isNull()))
-    writer = out.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), available_now, interval).start()
+    # Batches are numbered from 0 for each checkpoint.
+    stream = f"{zlib.crc32(checkpoint.encode()):08x}"
+
+    def add(batch: DataFrame, number: int) -> None:
+        run = f"{stream}-{number}"
+        new = staging.first_per_url(batch, ["id"])
+        if table_exists(batch.sparkSession, target):
+            written = batch.sparkSession.read.parquet(target).where((F.col("run") != run) & F.col("url").isNotNull())
+            new = new.join(written.select("url"), "url", "left_anti")
+        write_run(conform(new, STAGING_SCHEMA), target, run)
+
+    writer = staged.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
