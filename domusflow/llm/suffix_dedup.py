@@ -73,7 +73,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = 64)
     def digits(chunk: Chunk) -> tuple[np.ndarray, ...]:
         hashes = Hashes(chunk.codes)
         first, last, at = _runs(chunk, hashes, length, gram)
-        digit = hashes.of(at, at + gram)
+        # The least hashes are all small: mixed again, they fill all buckets alike.
+        digit = mixed(hashes.of(at, at + gram))
         # Equal runs have equal bytes and the same place of the digit in them.
         whole = hashes.of(first, last + length) + (at - first).astype(_U) * _U(0x9E3779B97F4A7C15)
         _, times, place = distinct(mixed(digit) ^ (whole | _U(1)))
