@@ -4,7 +4,7 @@ and the gaps between the two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domusflow.operators.regression import LinearModel
@@ -34,45 +34,44 @@ def value_requests(
     )
 
 
+def _steps_up_to(steps: Column, area: Column, inclusive: bool) -> Column:
+    """The last step of a sorted array whose area is at most `area` (or below
+    it), found by halving; null if there is none."""
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
+        at = F.get(steps, middle)["area"]
+        fits = (span["low"] < span["high"]) & ((at <= area) if inclusive else (at < area))
+        return F.struct(F.when(fits, middle + 1).otherwise(span["low"]).alias("low"), F.when(fits, span["high"]).otherwise(F.least(middle, span["high"])).alias("high"))
+
+    whole = F.struct(F.lit(0).alias("low"), F.size(steps).alias("high"))
+    halvings = F.sequence(F.lit(0), F.ceil(F.log2(F.size(steps) + 1)).cast("int"))
+    return F.get(steps, F.aggregate(halvings, whole, halve, lambda span: span["low"] - 1))
+
+
 def comparables(listings: DataFrame, requests: DataFrame, half_width: float = 5.0) -> DataFrame:
     """Per request: count and mean price of listings with the same tier and
     rooms and an area within ±half_width (inclusive).
 
-    Listings are first reduced to (tier, rooms, area) sums, so repeated
-    listings cost nothing extra. Each request then meets only the area bands
-    its window touches (at most three bands of width half_width), an
-    equi-join on (tier, rooms, band) followed by the exact area test: work per
-    request is bounded by the distinct areas of three bands, never by rows.
+    Listings become running totals over their sorted areas, one array for each
+    tier and room count. The totals up to the upper end of a request's window,
+    less those below its lower end, are its comparables: two look-ups, however
+    many listings the window holds. The arrays, a step for each different area
+    in square metres, are broadcast, so requests never move.
     """
-    w = float(half_width)
-    cells = (
-        listings.filter(
-            F.col("price").isNotNull() & F.col("tier").isNotNull() & F.col("rooms").isNotNull()
-            & F.col("area").isNotNull()
-        )
-        .groupBy("tier", "rooms", "area")
-        .agg(F.count(F.lit(1)).alias("_cnt"), F.sum("price").alias("_sum"))
-        .withColumn("_band", F.floor(F.col("area") / w))
-        .select(F.col("tier").alias("_tier"), F.col("rooms").alias("_rooms"), F.col("area").alias("_area"), "_band", "_cnt", "_sum")
-    )
-    req = requests.select("request_id", "tier", "rooms", "area")
-    usable = req.filter(F.col("tier").isNotNull() & F.col("rooms").isNotNull() & F.col("area").isNotNull())
-    probes = usable.withColumn(
-        "_band", F.explode(F.sequence(F.floor((F.col("area") - w) / w), F.floor((F.col("area") + w) / w)))
-    )
-    cond = (
-        (probes["tier"] == cells["_tier"]) & (probes["rooms"] == cells["_rooms"]) & (probes["_band"] == cells["_band"])
-        & cells["_area"].between(probes["area"] - w, probes["area"] + w)
-    )
-    matched = probes.join(cells, cond, "inner").groupBy("request_id").agg(
-        F.sum("_cnt").alias("comparables"), F.sum("_sum").alias("_total")
-    )
-    out = req.select("request_id").join(matched, "request_id", "left")
-    return out.select(
-        "request_id",
-        F.coalesce("comparables", F.lit(0)).cast("bigint").alias("comparables"),
-        F.try_divide(F.col("_total"), F.col("comparables")).alias("mean_price"),
-    )
+    usable = listings.where("price is not null and tier is not null and rooms is not null and area is not null and not isnan(area)")
+    # Exact sums, since large running totals are subtracted.
+    cells = usable.groupBy("tier", "rooms", "area").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast("decimal(20,4)")).alias("total"))
+    upto = Window.partitionBy("tier", "rooms").orderBy("area")
+    running = cells.select("tier", "rooms", F.struct("area", F.sum("n").over(upto).alias("n"), F.sum("total").over(upto).alias("total")).alias("step"))
+    steps = running.groupBy(F.col("tier").alias("_tier"), F.col("rooms").alias("_rooms")).agg(F.array_sort(F.collect_list("step")).alias("_steps"))
+
+    asked = requests.select("request_id", "tier", "rooms", F.col("area").cast("double").alias("area"))
+    met = asked.join(F.broadcast(steps), (F.col("tier") == F.col("_tier")) & (F.col("rooms") == F.col("_rooms")), "left")
+    ends = met.select("request_id", _steps_up_to(F.col("_steps"), F.col("area") + half_width, True).alias("_in"), _steps_up_to(F.col("_steps"), F.col("area") - half_width, False).alias("_below"))
+    between = lambda name: F.coalesce(F.col("_in")[name], F.lit(0)) - F.coalesce(F.col("_below")[name], F.lit(0))
+    found = ends.select("request_id", between("n").cast("bigint").alias("comparables"), between("total").cast("double").alias("_total"))
+    return found.select("request_id", "comparables", F.when(F.col("comparables") > 0, F.try_divide("_total", "comparables")).alias("mean_price"))
 
 
 def valuation_gaps(valued: DataFrame, comps: DataFrame) -> DataFrame:
