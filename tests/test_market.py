@@ -116,7 +116,7 @@ def test_appraise_market(spark, folder, raw):
 
 
 def test_rows_for_columns_segments_and_listings_without_figures(spark, tmp_path):
-    rows = [(k, 50_000.0 + 900 * k + 500 * (k % 3), 30.0 + k, 1 + k % 4, "z", None, "l", "Premium" if k else "Periferie") for k in range(30)]
+    rows = [(k, 50_000.0 + 900 * k + 500 * (k % 3), 30.0 + k, 1 + k % 4, "z", None, "l", ("Accesibil/Rezidential", "Premium", "Standard/Urban")[k % 3] if k else "Periferie") for k in range(30)]
     df = spark.createDataFrame(rows, "id long, price double, area double, rooms int, zone string, age_band string, layout string, tier string")
     df = df.withColumn("unit_price", F.col("price") / F.col("area"))
     df.write.parquet(f"{tmp_path}/analysis_listings.parquet")
