@@ -22,10 +22,10 @@ from domusflow.llm.byte_bpe import at_spaces
 from domusflow.llm.rows import whole_text
 from domusflow.session import cut_lineage
 
-SHARD_TOKENS = 1 << 19
+SHARD_TOKENS = 1 << 18
 END = 2
 #: Bytes that a task may spend on the ids of words it has met.
-WORD_MEMORY = 96 << 20
+WORD_MEMORY = 32 << 20
 
 _SHARD = pa.schema([("part", pa.int64()), ("before", pa.int64()), ("tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.binary()), ("rounds", pa.list_(pa.int64())), ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
 _SHARD_DDL = "part long, before long, tokens long, doc_ids array<long>, starts binary, rounds array<long>, rules binary, lengths binary, symbols binary"

@@ -90,6 +90,19 @@ def test_a_repeated_backfill_changes_nothing(spark, mid_dir, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/all/staging"), "id") == rows(staging.stage_listings(raw.drop("page_id", "card_pos"), rules), "id")
 
 
+def test_a_backfill_of_pages_without_cards_logs_empty_runs(spark, tmp_path):
+    # Markup made up for the test: the first month has no usable page.
+    rows_ = [(1, 1, 1, 200, "<p>none</p>", datetime(2026, 2, 3)), (2, 2, 1, 200, "<article><a href='/x'>x</a><span>9 €</span></article>", datetime(2026, 3, 3))]
+    pages = spark.createDataFrame(rows_, "page_id long, crawl_id long, page_no int, status int, html string, fetched_at timestamp")
+    rules = spark.createDataFrame([], "priority int, zone string, tier string, keyword string")
+    for name, part in (("one", "page_id = 1"), ("both", "true"), ("none", "false")):
+        pages.where(part).write.parquet(f"{tmp_path}/{name}/result_pages.parquet")
+        rules.write.parquet(f"{tmp_path}/{name}/zone_rules.parquet")
+    log = {name: [tuple(r)[1:] for r in page_jobs.backfill_crawls(spark, f"{tmp_path}/{name}").orderBy("month").collect()] for name in ("one", "both", "none")}
+    empty = (1, 1, 0, None, None, 0, 0)
+    assert log == {"one": [empty], "both": [empty, (1, 1, 1, 1, 1, 0, 1)], "none": []}
+
+
 def test_spot_checks_draw_the_same_rows_for_a_seed(spark, small_dir):
     every = page_jobs.enriched_listings(page_jobs.result_pages(spark, small_dir), page_jobs.detail_pages(spark, small_dir))
     known = {tuple(r) for r in every.collect()}
