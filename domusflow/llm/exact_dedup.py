@@ -4,13 +4,15 @@ Records are dealt to buckets by a hash of their content. Each bucket is read
 into an open-addressing hash table (Python's dict) that compares complete
 texts. Texts that no longer fit the table's memory are written to a spill table
 in the shared checkpoint folder and dealt again by another hash, until every
-bucket has fitted. Before the first deal each task folds the copies it sees, so
+bucket has fitted. Each deal makes as many buckets as the measured size of its
+texts asks for, so few texts are dealt twice, however large the corpus. Before the first deal each task folds the copies it sees, so
 a text that fills a third of the corpus sends one record per task.
 """
 
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ from domusflow.llm.rows import ascii_lower, packed, whole_text
 from domusflow.session import cut_lineage
 
 TABLE_BYTES = 64 << 20
+#: What an entry of the table takes beside its text.
+ENTRY_BYTES = 300
 
 _ENTRY = pa.schema([("digest", pa.string()), ("text", pa.string()), ("top_id", pa.int64()), ("ties", pa.int64()), ("copies", pa.int64())])
 _ENTRY_DDL = "digest string, text string, top_id long, ties long, copies long"
@@ -36,6 +40,12 @@ def _join(entry: list, top_id: int | None, ties: int, copies: int) -> None:
     entry[2] += copies
 
 
+def _buckets(texts: DataFrame, table_bytes: int) -> int:
+    """How many buckets leave each table half empty; 0 without texts."""
+    size = texts.agg(F.sum(F.octet_length("text") + ENTRY_BYTES)).first()[0] or 0
+    return -(-2 * size // table_bytes)
+
+
 def _emit(table: dict[str, list], with_text: bool) -> Iterator[pa.RecordBatch]:
     items, held, out = iter(table.items()), 0, []
     for text, entry in items:
@@ -59,7 +69,7 @@ def content_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame
             for text, doc_id in zip(pc.ascii_lower(batch.column(1)).to_pylist(), batch.column(0).to_pylist()):
                 entry = table.get(text)
                 if entry is None:
-                    table[text], held = [doc_id, 1, 1], held + len(text)
+                    table[text], held = [doc_id, 1, 1], held + sys.getsizeof(text) + ENTRY_BYTES
                 else:
                     _join(entry, doc_id, 1, 1)
             if held > table_bytes:
@@ -76,21 +86,23 @@ def content_groups(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame
                 if text in table:
                     _join(table[text], *entry)
                 elif held <= table_bytes:
-                    table[text], held = entry, held + len(text)
+                    table[text], held = entry, held + sys.getsizeof(text) + ENTRY_BYTES
                 else:
                     over.append(i)
             if over:
                 yield pa.RecordBatch.from_arrays(batch.take(pa.array(over)).columns, schema=_ENTRY)
         yield from _emit(table, False)
 
-    spilled = docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text(docs).alias("text")).mapInArrow(combine, _ENTRY_DDL)
-    done, level = None, 0
-    while level == 0 or not spilled.isEmpty():
-        dealt = spilled.repartition(F.xxhash64("digest", F.lit(level)))
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), whole_text(docs).alias("text"))
+    spilled, buckets, done, level = texts.mapInArrow(combine, _ENTRY_DDL), _buckets(texts, table_bytes), None, 0
+    while done is None or buckets:
+        # A small table is still spread over all cores.
+        dealt = spilled.repartition(max(buckets, docs.sparkSession.sparkContext.defaultParallelism), F.xxhash64("digest", F.lit(level)))
         table = cut_lineage(dealt.mapInArrow(build, _ENTRY_DDL), "exact-dedup")
         fitted = table.where("text is null").drop("text")
         done = fitted if done is None else done.unionAll(fitted)
         spilled, level = table.where("text is not null"), level + 1
+        buckets = _buckets(spilled, table_bytes)
     return done
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from domusflow import session
 from domusflow.llm import byte_bpe, components, decontaminate, exact_dedup, mixing_lm, near_copies, passage_dedup, quality, queries, suffix_dedup, token_shards, toxicity
 
 RNG = np.random.default_rng(3)
@@ -69,6 +70,18 @@ def test_exact_copies(docs, table_bytes):
     assert exact_dedup.drop_copies(twice).count() == exact_dedup.mark_copies(twice).where("kept").count() == 1
 
 
+def test_four_times_the_texts_are_dealt_no_more_often(spark, monkeypatch):
+    deals = []
+    monkeypatch.setattr(exact_dedup, "cut_lineage", lambda df, name: deals.append(name) or session.cut_lineage(df, name))
+    often = []
+    for n in (300, 1200):
+        texts = spark.range(n).selectExpr("id AS doc_id", "repeat(sha2(string(id), 256), 5) AS text")
+        assert exact_dedup.content_groups(texts, table_bytes=25_000).count() == n
+        often.append(len(deals))
+        deals.clear()
+    assert max(often) <= 2
+
+
 def covered(sequences, length):
     times = Counter(x[i : i + length] for x in sequences for i in range(len(x) - length + 1))
     for x in sequences:
