@@ -115,6 +115,36 @@ def test_comparables_against_brute_force(spark, data_root, folder_name):
             assert g["mean_price"] is None
 
 
+def test_overpriced_requests_and_gaps_to_comparables(spark):
+    rows = [(1, 120.0, 100.0), (2, 119.0, 100.0), (3, None, 100.0), (4, float("nan"), 100.0), (5, 50.0, 0.0), (6, 50.0, None)]
+    valued = spark.createDataFrame(rows, "request_id int, asking_price double, estimate double")
+    flags = {r["request_id"]: (r["ratio"], r["overpriced"]) for r in valuation.flag_overpriced(valued).collect()}
+    assert flags == {1: (1.2, True), 2: (1.19, False)} | {k: (None, None) for k in (3, 4, 5, 6)}
+    comparables = spark.createDataFrame([(1, 3, 80.0), (2, 0, None), (5, 1, 50.0)], "request_id int, comparables long, mean_price double")
+    gaps = {r["request_id"]: (r["abs_gap"], r["pct_gap"]) for r in valuation.valuation_gaps(valued, comparables).collect()}
+    assert gaps == {1: (20.0, 25.0), 5: (50.0, 100.0)} | {k: (None, None) for k in (2, 3, 4, 6)}
+
+
+def test_profile_counts_nulls_and_not_a_number(spark):
+    from domusflow.operators import profiling
+
+    frame = spark.createDataFrame([(1, None, float("nan")), (2, "a", 1.0), (3, "", None)], "id int, `a b` string, v double")
+    assert [tuple(r) for r in profiling.table_profile(frame).collect()] == [(1, "id", "int", 3, 3), (2, "a b", "string", 3, 2), (3, "v", "double", 3, 2)]
+    assert [tuple(r) for r in profiling.null_counts(frame).collect()] == [("id", 0), ("a b", 1), ("v", 2)]
+
+
+def test_staging_counts_what_it_keeps_and_skips(spark):
+    from domusflow.plans import staging
+
+    # Made-up cards: one whole, one without a price, one at no price, one without an area.
+    cards = [("85 000 €", "2 camere | 50 mp"), ("N/A", "50 mp"), ("0 €", "50 mp"), ("90 000 €", "garsoniera")]
+    raw = spark.createDataFrame([(k, None, p, d, None, None) for k, (p, d) in enumerate(cards)], RAW_LISTINGS_SCHEMA)
+    rules = spark.createDataFrame([], "priority int, zone string, tier string, keyword string")
+    staged, counts = staging.stage_with_counts(raw, rules)
+    assert [(r["id"], r["price"], r["area"]) for r in staged.collect()] == [(0, 85000, 50)]
+    assert counts.get == {"kept": 1, "skipped": 3}
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up rows: quotes, commas, line breaks, outer and non-breaking
     # spaces, multi-byte text, an empty string and the missing-price marker.

@@ -337,6 +337,69 @@ def test_a_fit_is_the_same_far_from_zero(spark):
     assert np.allclose(*leverages, rtol=1e-5) and np.isclose(sum(leverages[0]), 6)
 
 
+def test_mean_intervals_and_one_sample_tests_against_numpy(spark, table, pdf):
+    x = pdf.unit_price.dropna().to_numpy()
+    groups = {"All": x} | {tier: own.dropna().to_numpy() for tier, own in pdf.groupby("tier").unit_price}
+    got = {r["segment"]: r for r in inference.mean_interval(table, "unit_price", "tier").collect()}
+    assert got.keys() == groups.keys()
+    for name, own in groups.items():
+        (q,) = D.t_quantiles(spark, [0.975], len(own) - 1)
+        half = q * own.std(ddof=1) / math.sqrt(len(own))
+        assert [got[name][c] for c in ("n", "mean", "lower", "upper")] == pytest.approx([len(own), own.mean(), own.mean() - half, own.mean() + half], rel=1e-8)
+    near = float(x.mean() + x.std() / math.sqrt(len(x)))
+    for r in inference.t_test_one(table, "unit_price", [1700.0, near]).collect():
+        t = (x.mean() - r["mu"]) / (x.std(ddof=1) / math.sqrt(len(x)))
+        assert r["t"] == pytest.approx(t, rel=1e-6) and r["p_value"] == pytest.approx(2 * t_tail(abs(t), len(x) - 1), rel=1e-5, abs=1e-12)
+        assert r["significant"] == (r["p_value"] < 0.05)
+
+
+def test_correlation_tests_against_numpy(table, pdf):
+    for r in inference.corr_test(table, [("price", "area"), ("area", "rooms")]).collect():
+        d = pdf[[r["x"], r["y"]]].dropna()
+        n, c = len(d), np.corrcoef(d[r["x"]], d[r["y"]])[0, 1]
+        low, high = np.tanh(np.arctanh(c) + np.array([-1, 1]) * 1.959964 / math.sqrt(n - 3))
+        want = [n, c, c * math.sqrt((n - 2) / (1 - c * c)), n - 2, low, high]
+        assert [r[k] for k in ("n", "r", "t", "dof", "ci_low", "ci_high")] == pytest.approx(want, rel=1e-8)
+
+
+def test_compared_models_their_errors_and_curves_against_numpy(spark, mid_dir, pdf):
+    d = pdf.dropna(subset=["price", "area"])
+    pos = d[(d.price > 0) & (d.area > 0)]
+    m = pdf.dropna(subset=["price", "area", "rooms", "tier"])
+    designs = {
+        "simple": ([d.area], d.price),
+        "multiple": ([m.area, m.rooms, *[(m.tier == level).astype(float) for level in TIER_LEVELS[1:]]], m.price),
+        "loglog": ([np.log(pos.area)], np.log(pos.price)),
+    }
+    models, fits = {r["model"]: r for r in A.compare_models(spark, mid_dir).collect()}, {}
+    for name, (columns, y) in designs.items():
+        X, y = np.column_stack([np.ones(len(y)), *columns]), y.to_numpy()
+        beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+        e, (n, k) = y - X @ beta, X.shape
+        fits[name] = beta, e, X @ beta
+        r2 = 1 - e @ e / ((y - y.mean()) ** 2).sum()
+        want = [n, k, r2, 1 - (1 - r2) * (n - 1) / (n - k), r2 / (k - 1) / ((1 - r2) / (n - k)), n * (math.log(2 * math.pi * (e @ e) / n) + 1) + 2 * k]
+        assert [models[name][c] for c in ("n", "k", "r_squared", "adj_r_squared", "f_stat", "aic")] == pytest.approx(want, rel=1e-7)
+
+    _, e, fitted = fits["multiple"]
+    assert list(A.error_metrics(spark, mid_dir).first()) == pytest.approx([len(e), np.abs(e).mean(), (e * e).mean()], rel=1e-8)
+
+    curves = A.fitted_curve(spark, mid_dir).toPandas().sort_values("j")
+    for name, model, rows in (("linear", "simple", d), ("loglog", "loglog", pos)):
+        (a, b), own = fits[model][0], curves[curves.model == name]
+        grid = np.linspace(rows.area.min(), rows.area.max(), 100)
+        assert np.allclose(own.area, grid) and np.allclose(own.fitted, a + b * grid if name == "linear" else np.exp(a + b * np.log(grid)))
+
+    low, width = fitted.min(), (fitted.max() - fitted.min()) / 10
+    place = np.minimum((fitted - low) // width, 9).astype(int) + 1
+    spread = A.residual_spread(spark, mid_dir).orderBy("bin").toPandas()
+    assert spread.bin.tolist() == sorted(set(place))
+    for r in spread.itertuples():
+        own = e[place == r.bin]
+        assert [r.n, r.mean_residual, r.fitted_from] == pytest.approx([len(own), own.mean(), low + (r.bin - 1) * width], rel=1e-6)
+        assert len(own) < 2 or r.sd_residual == pytest.approx(own.std(ddof=1), rel=1e-6)
+
+
 def test_declared_levels_fix_the_terms(spark):
     rows = [(k, 50.0 + k % 9, 1 + k % 4, 60000.0 + 977 * (k % 31), TIER_LEVELS[k % 3]) for k in range(60)]
     df = spark.createDataFrame(rows, "id int, area double, rooms int, price double, tier string")
