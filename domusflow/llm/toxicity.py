@@ -32,7 +32,7 @@ _EDGES = ".,;:!?\"'()[]<>*#|-"
 def word_features(word: str) -> list[int]:
     """Hashed features of a lower-case word: itself and its stems."""
     word = word.strip(_EDGES)
-    if len(word) < STEM_LENGTHS[0]:
+    if not word:
         return []
     parts = [word, *(f"{word[:n]}*" for n in STEM_LENGTHS if len(word) >= n)]
     return [zlib.crc32(part.encode()) % FEATURES for part in parts]

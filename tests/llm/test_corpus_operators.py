@@ -271,6 +271,30 @@ def test_held_out_quality_and_toxicity(spark, mid_dir):
     assert np.mean([r["rejected"] == (r["label"] == 1) for r in unseen]) > 0.9
 
 
+def test_toxicity_and_quality_of_odd_rows(spark, docs):
+    ids = [i for i, _ in ROWS if i is not None]
+    labels = spark.createDataFrame([(i, i % 2, int(i >= 20)) for i in sorted(set(ids))] + [(None, 1, 1), (4, None, None)], "doc_id long, quality int, toxic int")
+    chain = toxicity.fit_toxicity(docs, labels)
+    scored = toxicity.score_toxicity(docs, chain)
+    assert by_id(scored, "rejected") == sorted(((i, i is not None and i >= 20) for i, _ in ROWS), key=str)
+    kept = toxicity.drop_toxic(docs, chain)
+    assert kept.columns == docs.columns and kept.count() == len(ROWS) - 5
+    scores = by_id(quality.held_out_quality(docs, labels), "score", "predicted")
+    assert sorted((r[0] for r in scores), key=str) == sorted((i for i, _ in ROWS), key=str)
+    assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted in scores)
+    assert len({r[1] for r in scores if r[0] == 4}) == 1
+
+
+def test_short_words_are_features():
+    assert len(toxicity.word_features("ab,")) == 1 and len(toxicity.word_features("abcde")) == 3 and toxicity.word_features("--") == []
+
+
+def test_the_pipeline_and_token_files_of_empty_tables(spark, empty, tmp_path):
+    for name, columns in (("documents", DDL), ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == queries.token_files(spark, str(tmp_path)).count() == 0
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
