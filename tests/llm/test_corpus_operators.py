@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from domusflow import session
@@ -206,6 +207,23 @@ def test_every_part_of_a_long_word_costs_something(spark):
     assert scores[1][1] < 4 * scores[0][1] and scores[2][1] < 3.5 * scores[1][1]
 
 
+def test_weights_learn_from_every_word(spark, monkeypatch):
+    """Each task learns from all its words, and the tasks' weights are averaged."""
+    monkeypatch.setattr(mixing_lm, "WEIGHT_WORDS", 1000)
+    # Made-up words.
+    words = spark.createDataFrame([(f"w{k * k}x{k % 7}",) for k in range(3000)], "word string")
+    counts = mixing_lm._count_bits(words, 3000)
+    parts = words.repartition(3, "word").sortWithinPartitions(F.xxhash64("word", F.lit(1))).select("word", F.spark_partition_id().alias("part")).collect()
+    total, weighed = np.zeros((mixing_lm.GATES, 1)), np.zeros((mixing_lm.GATES, 5))
+    for part in range(3):
+        mixer = mixing_lm.Mixer(counts, mixing_lm.first_weights())
+        learnt = mixer.refine([r["word"].encode() for r in parts if r["part"] == part])[:, None]
+        total, weighed = total + learnt, weighed + learnt * mixer.weights
+    want = np.where(total > 0, weighed / np.maximum(total, 1), mixing_lm.first_weights())
+    assert (total > 0).sum() > 3
+    assert np.allclose(mixing_lm.learn_weights(words, 3000, spark.sparkContext.broadcast(counts)), want)
+
+
 def test_word_probabilities_add_up_to_less_than_one():
     words = [bytes([a, b]) for a in range(97, 123) for b in range(97, 123)] + [bytes([a]) for a in range(97, 123)]
     mixer = mixing_lm.Mixer(np.zeros((2, 5 * mixing_lm.SLOTS), np.float32), np.full((mixing_lm.GATES, 5), 0.3))
