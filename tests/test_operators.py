@@ -163,6 +163,13 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert back[2]["scraped_at"] == orig[2]["scraped_at"]
 
 
+def test_long_tables_become_many_csv_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("domusflow.sources.files.CSV_FILE_ROWS", 40)
+    write_csv(spark.range(100, numPartitions=1), f"{tmp_path}/t")
+    back = spark.read.csv(f"{tmp_path}/t", header=True)
+    assert len(back.inputFiles()) == 3 and sorted(int(r["id"]) for r in back.collect()) == list(range(100))
+
+
 def test_csv_reader_skips_byte_order_mark(spark):
     folder = tempfile.mkdtemp(prefix="csv-bom-")
     # Made-up export with a UTF-8 byte-order mark and a quoted multi-line field.
