@@ -7,8 +7,10 @@ import os
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -246,6 +248,21 @@ def test_words_encoded_together_equal_words_encoded_alone():
         assert list(token_shards.encode_words(words, encode, sizes)) == encode([" " + w for w in words])
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
+def test_each_piece_of_a_block_is_encoded_once(block_bytes):
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json") as file:
+        encoder = token_shards.ByteIds(file.read())
+    # Made up for the test: every kind of character and white space next to every other.
+    parts = [" ", " ", " ", "  ", "   ", "\n", "\n\n", "\t", "\x85", "\xa0", "\u3000", "\x1c", "\0", "'s", "'", "a", "The", "é", "Ö", "×", "ª", "²", "9", "12", "_", "!!", "日本", "🙂", "<|endoftext|>"]
+    texts = ["", " ", "  ", " a", "a ", *["".join(RNG.choice(parts, 12)) for _ in range(3000)]]
+    want = [x.ids for x in encoder.whole.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts), block_bytes)] == want
+    met, encode = [], encoder.bare.encode_batch_fast
+    encoder.bare = SimpleNamespace(encode_batch_fast=lambda texts, **options: met.extend(" ".join(texts).split()) or encode(texts, **options))
+    list(encoder.encode(pa.array(["one two, two. Two", "x two\ntwo one"] * 50)))
+    assert sorted(met) == sorted(["two", "Ġone", "Ġtwo", "ĠTwo", "Ġx", ",", ".", "Ċ"])
+
+
 def test_adapting_to_a_document_equals_counting_word_by_word():
     texts = [[0, 1, 0, 1, 2, 0, 1], [], [1, 1, 1, 3]]
     p = {0: 0.2, 1: 0.1, 2: 0.05, 3: 0.01}
