@@ -226,6 +226,19 @@ def test_weights_learn_from_every_word(spark, monkeypatch):
     assert np.allclose(mixing_lm.learn_weights(words, 3000, spark.sparkContext.broadcast(counts)), want)
 
 
+def test_counts_take_room_by_words_not_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(mixing_lm, "TABLE_WORDS", 25)
+    # Made-up words.
+    texts = [f"w{k * k}x{k % 7}" for k in range(200)]
+    words = spark.createDataFrame([(w,) for w in texts], "word string")
+    sent = mixing_lm.task_counts(words, 200)
+    tasks, size = sent.agg(F.count_if(F.col("slice") == 0), F.sum(F.length("used") + F.length("counts"))).first()
+    assert tasks == 8 and size < 8 << 20
+    slots, bits, _ = mixing_lm.bit_contexts([w.encode() for w in texts])
+    want = [np.bincount(slots[:, bits == bit].ravel(), minlength=5 * mixing_lm.SLOTS) for bit in (0, 1)]
+    assert np.array_equal(mixing_lm._count_bits(words, 200), want)
+
+
 def test_word_probabilities_add_up_to_less_than_one():
     words = [bytes([a, b]) for a in range(97, 123) for b in range(97, 123)] + [bytes([a]) for a in range(97, 123)]
     mixer = mixing_lm.Mixer(np.zeros((2, 5 * mixing_lm.SLOTS), np.float32), np.full((mixing_lm.GATES, 5), 0.3))
